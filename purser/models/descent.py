@@ -20,6 +20,7 @@ from purser.models.base import NO_FOLD, Candidates, Classifier, Patterns, batche
 from purser.models.bayes import weighted_moments
 from purser.models.linear import LinearModel, held_out_margins, linear_model, penalty_shares
 from purser.models.shards import Block, Shards
+from purser.operators.splits import FOLD
 from purser.stages import Setting
 
 SCHEDULES = ("constant", "optimal", "invscaling", "adaptive")
@@ -50,45 +51,65 @@ class _Run(NamedTuple):
         decay, power = {"optimal": (s.alpha * s.rate, 1.0), "invscaling": (1.0, s.power)}.get(s.schedule, (0.0, 0.0))
         return cls(s.alpha * l1, s.alpha * l2, s.schedule, s.rate, decay, power, held_out)
 
+    def subset(self, models: np.ndarray) -> _Run:
+        """Of a run whose fields are arrays with an entry per model, the entries of some models."""
+        return _Run(*(field[models] for field in self))
+
 
 @dataclass(frozen=True)
 class _Pass:
-    """One pass of several models over a shard. Weights refer to centred and scaled features."""
+    """One pass of several models over a shard. Each has a row of weights for centred and scaled features."""
 
     runs: _Run
     weights: np.ndarray
     steps_taken: np.ndarray
-    centre: np.ndarray
-    scale: np.ndarray
+    centres: np.ndarray
+    scales: np.ndarray
     wanted_margin: float
     seed: Sequence[int]
 
     def __call__(self, block: Block) -> np.ndarray:
-        """Per model: rows, loss at the start, and rows times each of steps taken and averaged weights."""
-        n = np.r_[block.positives, block.n - block.positives]
-        design = np.c_[np.ones(len(block.x)), (block.x - self.centre) / self.scale]
-        signed, fold = np.r_[design, -design], np.tile(block.fold, 2)
+        """Per model, the fitted rows times each of: 1, the mean loss before, the steps, the averaged weights."""
+        sums = np.zeros((len(self.weights), 3 + self.weights.shape[1]))
+        for held_out in np.unique(self.runs.held_out):
+            models, fitted = np.flatnonzero(self.runs.held_out == held_out), block.without(held_out)
+            if len(fitted.x):
+                sums[models] = fitted.n.sum() * self._visit(fitted, models)
+        return sums
+
+    def _visit(self, block: Block, models: np.ndarray) -> np.ndarray:
+        runs, scale = self.runs.subset(models), self.scales[models[0]]
+        design = np.c_[np.ones(len(block.x)), (block.x - self.centres[models[0]]) / scale]
+        signed, share = np.r_[design, -design], np.r_[block.positives, block.n - block.positives] / block.n.sum()
 
         # Frequent patterns are cut into pieces of like weight, so that a pass visits every row once.
-        pieces = np.ceil(n * max(len(block.x), BATCH_SIZE * MIN_STEPS_PER_PASS) / n.sum()).astype(int)
-        order = np.random.default_rng([*self.seed, block.number]).permutation(np.repeat(np.arange(len(n)), pieces))
+        pieces = np.ceil(share * max(len(block.x), BATCH_SIZE * MIN_STEPS_PER_PASS)).astype(int)
+        order = np.random.default_rng([*self.seed, block.number]).permutation(np.repeat(np.arange(len(share)), pieces))
         batches = np.array_split(order, len(order) // BATCH_SIZE)
 
-        runs, weights = self.runs, self.weights.copy()
-        l1, l2 = np.outer(runs.l1, np.r_[0, 1 / self.scale]), np.outer(runs.l2, np.r_[0, self.scale**-2.0])
-        fitted_rows, loss, summed = np.zeros(len(weights)), np.zeros(len(weights)), np.zeros_like(weights)
+        l1, l2 = np.outer(runs.l1, np.r_[0, 1 / scale]), np.outer(runs.l2, np.r_[0, 1 / scale**2])
+        before = weights = self.weights[models]
+        loss, averaged = np.zeros(len(models)), np.zeros_like(weights)
         for step, batch in enumerate(batches):
-            rows = (n[batch] / pieces[batch]) * (fold[batch] != runs.held_out[:, None])
-            shortfall = self.wanted_margin - self.weights @ signed[batch].T
-            fitted_rows += rows.sum(axis=1)
-            loss += (rows * (np.maximum(shortfall, 0) if self.wanted_margin else shortfall >= 0)).sum(axis=1)
-
-            rate = (runs.rate * (1 + runs.decay * (self.steps_taken + step)) ** -runs.power)[:, None]
-            pull = (rows * (weights @ signed[batch].T <= self.wanted_margin)) @ signed[batch]
-            weights += rate * pull * (len(batches) / n.sum())
+            rows, row_shares = signed[batch], share[batch] / pieces[batch]
+            shortfall = self.wanted_margin - before @ rows.T
+            loss += (np.maximum(shortfall, 0) if self.wanted_margin else shortfall >= 0) @ row_shares
+
+            rate = (runs.rate * (1 + runs.decay * (self.steps_taken[models] + step)) ** -runs.power)[:, None]
+            pull = (weights @ rows.T <= self.wanted_margin) @ (rows * row_shares[:, None] * len(batches))
+            weights = weights + rate * pull
             weights = (weights - np.clip(weights, -rate * l1, rate * l1)) / (1 + rate * l2)
-            summed += weights
-        return np.c_[fitted_rows, loss, fitted_rows * len(batches), fitted_rows[:, None] * summed / len(batches)]
+            averaged += weights / len(batches)
+        return np.c_[np.ones(len(models)), loss, np.full(len(models), len(batches)), averaged]
+
+
+def _standardisation(patterns: Patterns, features: Sequence[str], held_out: np.ndarray) -> np.ndarray:
+    """The mean and deviation of every feature in each model's fitted rows. They make the steps even."""
+    folds, own = np.unique(held_out, return_inverse=True)
+    fitted = ["n" if fold == NO_FOLD else f"if({FOLD} = {fold}, 0, n)" for fold in folds]
+    means, variances = weighted_moments(patterns, features, fitted)
+    # Single precision hides the order in which Spark happened to add the moments up.
+    return np.float32([means, np.sqrt(np.where(variances > 0, variances, 1.0))]).astype(float)[:, own]
 
 
 class _StochasticClassifier(Classifier):
@@ -123,9 +144,8 @@ class _StochasticClassifier(Classifier):
     def _descend(self, patterns: Patterns, listed: Sequence[_Run], pass_limits: set[int]) -> dict[int, np.ndarray]:
         """For each pass limit, the best intercept and weights that every run reached within it."""
         s = self.settings
-        (centre,), (variance,) = weighted_moments(patterns, s.features, ["n"])
-        scale = np.sqrt(np.where(variance > 0, variance, 1.0))
         runs = _Run(*map(np.array, zip(*listed)))
+        centres, scales = _standardisation(patterns, s.features, runs.held_out)
         weights = np.zeros((len(listed), len(s.features) + 1))
         best, lowest = weights.copy(), np.full(len(listed), np.inf)
         steps_taken, stalled, slowdowns = np.zeros((3, len(listed)))
@@ -133,18 +153,18 @@ class _StochasticClassifier(Classifier):
 
         with Shards(patterns, self.input_array(), SHARD_PATTERNS) as shards:
             for pass_no in range(max(pass_limits) + 1):
-                current = _Run(*(field[live] for field in runs._replace(rate=runs.rate / _SLOWDOWN**slowdowns)))
-                work = _Pass(current, weights[live], steps_taken[live], centre, scale, self.wanted_margin, (s.seed, pass_no))
-                sums = shards.total(work)
-                means = sums[:, 1:] / np.maximum(sums[:, :1], 1)
+                current = runs._replace(rate=runs.rate / _SLOWDOWN**slowdowns).subset(live)
+                progress = (part[live] for part in (weights, steps_taken, centres, scales))
+                sums = shards.total(_Pass(current, *progress, self.wanted_margin, (s.seed, pass_no)))
+                means = sums[:, 1:] / sums[:, :1]
 
-                slopes = weights[live, 1:] / scale
+                slopes = weights[live, 1:] / scales[live]
                 penalty = current.l1 * np.abs(slopes).sum(axis=1) + current.l2 * (slopes**2).sum(axis=1) / 2
                 objective = means[:, 0] + self.wanted_margin * penalty
                 stalled[live] = np.where(objective < lowest[live] - s.tolerance, 0, stalled[live] + 1)
                 better = objective < lowest[live]
                 lowest[live[better]] = objective[better]
-                best[live[better]] = np.c_[weights[live, 0] - slopes @ centre, slopes][better]
+                best[live[better]] = np.c_[weights[live, 0] - (slopes * centres[live]).sum(axis=1), slopes][better]
                 if pass_no in pass_limits:
                     best_within[pass_no] = best.copy()
 

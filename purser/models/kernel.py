@@ -39,7 +39,7 @@ from purser.operators.splits import FOLD
 from purser.stages import Setting
 
 _SCORING_ROWS = 256
-_MAX_ITERATIONS = 100
+_MAX_ITERATIONS = 60
 _GAP_TOLERANCE = 1e-6
 # Beyond this summed cost the penalty no longer moves the solution, while rounding errors would.
 _MAX_TOTAL_COST = 1e9
@@ -89,20 +89,23 @@ def solve_machine(gram: np.ndarray, positive_cost: np.ndarray, negative_cost: np
     cost = cost[cases] * min(1.0, _MAX_TOTAL_COST / cost.sum())
 
     # Per case: the multipliers of its margin and of its slack, and the surplus and slack that they price.
-    machine, prices, amounts = np.zeros(size + 1), np.tile(cost / 2, (2, 1)), np.outer([1.0, 2.0], np.ones(len(cost)))
-    system = np.block([[np.zeros((1, 1)), np.ones((1, size))], [np.ones((size, 1)), gram]])
-    diagonal, centring = np.diag(gram) * (1 + 1e-12) + 1e-14, 0.3
+    prices, amounts = np.tile(cost / 2, (2, 1)), np.outer([1.0, 2.0], np.ones(len(cost)))
+    machine, system, centring = np.zeros(size + 1), gram.copy(), 0.3
+    # A slight pull towards the current weights keeps the system solvable when the kernel has low rank.
+    damping = 1e-12 * np.diag(gram) + 1e-14
     for _ in range(_MAX_ITERATIONS):
         gap = (prices * amounts).sum()
-        if gap < _GAP_TOLERANCE * len(cost):
+        if gap < _GAP_TOLERANCE * min(len(cost), cost.sum()):
             break
-        target = centring * gap / (2 * cost.sum()) * cost / prices
+        target = centring * gap / prices.size / prices
         stiffness = 1 / (amounts / prices).sum(axis=0)
         shortfall = 1 + target[0] - target[1]
         point_stiffness = np.bincount(point, stiffness, size)
-        np.fill_diagonal(system[1:, 1:], diagonal + 1 / point_stiffness)
+        np.fill_diagonal(system, np.diag(gram) + damping + 1 / point_stiffness)
         wanted = np.bincount(point, sign * (prices[0] + stiffness * shortfall), size) / point_stiffness
-        proposal = np.linalg.solve(system, np.r_[0.0, wanted])
+        free, per_intercept = np.linalg.solve(system, np.c_[wanted + damping * machine[1:], np.ones(size)]).T
+        intercept = free.sum() / per_intercept.sum()
+        proposal = np.r_[intercept, free - intercept * per_intercept]
 
         margin = wanted - proposal[1:] / point_stiffness
         price_step = np.outer([1, -1], stiffness * (shortfall - sign * margin[point]))
@@ -110,16 +113,16 @@ def solve_machine(gram: np.ndarray, positive_cost: np.ndarray, negative_cost: np
         length = 0.99 / max(0.99, (-price_step / prices).max(), (-amount_step / amounts).max())
         machine += length * (proposal - machine)
         prices, amounts = prices + length * price_step, amounts + length * amount_step
-        centring = np.clip((1 - length) ** 2, 0.02, 0.5)
+        centring = np.clip((1 - length) ** 2, 0.1, 0.3)
     return machine
 
 
 def _fit_machines(task: tuple[Kernel, int, Sequence[float]], block: Block) -> tuple[np.ndarray, np.ndarray]:
     """The support points and one machine per value of c, fitted without the held-out fold."""
     kernel, held_out, c_values = task
-    fitted = block.fold != held_out
-    support, point = np.unique(block.x[fitted], axis=0, return_inverse=True)
-    positives, n = (np.bincount(point.ravel(), counts[fitted]) for counts in (block.positives, block.n))
+    fitted = block.without(held_out)
+    support, point = np.unique(fitted.x, axis=0, return_inverse=True)
+    positives, n = (np.bincount(point.ravel(), counts) for counts in (fitted.positives, fitted.n))
     gram = kernel(support, support)
     gram[np.abs(gram) < 1e-20] = 0
     return support, np.array([solve_machine(gram, c * positives, c * (n - positives)) for c in c_values])

@@ -46,6 +46,11 @@ class Block:
         counts = (rows[name].to_numpy() for name in ("n", "positives", FOLD))
         return cls(rows["shard"][0].as_py(), as_matrix(rows["x"]), *counts)
 
+    def without(self, fold: int) -> Block:
+        """The patterns of the other folds."""
+        kept = self.fold != fold
+        return Block(self.number, self.x[kept], self.n[kept], self.positives[kept], self.fold[kept])
+
 
 def block_columns(frame: DataFrame, inputs: Column) -> DataFrame:
     """Patterns under the names that a :class:`Block` reads. Without folds, all are in fold 0."""

@@ -6,12 +6,13 @@ A passenger with an unknown feature gets null scores.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purser.functions.numeric import as_percent
 from purser.functions.recode import flag
+from purser.models.base import Classifier
 from purser.models.bayes import NaiveBayes
 from purser.models.descent import HingeSgd, Perceptron
 from purser.models.kernel import KernelSvm
@@ -25,7 +26,7 @@ from purser.recipes.codes import LABEL
 from purser.recipes.ordinal import ORDINAL_FEATURES, recipe_ordinal
 from purser.runtime import checkpoint, measure, output_folder
 from purser.sources import files
-from purser.sources.csv import write_predictions
+from purser.sources.csv import write_numbered_predictions, write_predictions
 from purser.sources.lines import LINE_KEY, accepted_records, read_lines, rejected_lines, validate_lines
 from purser.sources.saved_models import load_model, save_model
 from purser.sources.stored import append_new
@@ -109,7 +110,7 @@ def decision_tree_classifier(spark: SparkSession, input_dir: str) -> DataFrame:
     scored = lookup(tree.fit_patterns(patterns).transform(passengers), measure(patterns.frame), ORDINAL_FEATURES)
     return scored.select(
         *ROW_KEY,
-        F.coalesce("n", F.lit(0)).alias("n_alike"),
+        F.when(F.isnotnull("prediction"), F.coalesce("n", F.lit(0))).alias("n_alike"),
         F.when(F.col("n") > 0, F.col("probability")).alias("seen_probability"),
         "prediction",
     )
@@ -130,6 +131,24 @@ def classifier_leaderboard(spark: SparkSession, input_dir: str, output_dir: str
     return ranking.select("model_name", "n_rows", "n_correct", as_percent("n_correct", "n_rows").alias("score"), "place")
 
 
+def _numbered_submission(spark: SparkSession, input_dir: str, folder: str, classifier: Classifier) -> DataFrame:
+    passengers = ordinal_passengers(spark, input_dir)
+    scored = classifier.fit(passengers).transform(passengers.where(IS_SCORE))
+    return write_numbered_predictions(scored, files.join(folder, "predictions"))
+
+
+def tuned_svm_submission(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the numbered ``predictions`` of a radial machine with gamma 0.1, without searching again."""
+    folder = output_folder(spark, output_dir, "tuned_svm_submission")
+    return _numbered_submission(spark, input_dir, folder, CLASSIFIERS["rbf_svm"].changed(gamma=0.1))
+
+
+def tuned_knn_submission(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the numbered ``predictions`` of five neighbours by Manhattan distance, without searching again."""
+    folder = output_folder(spark, output_dir, "tuned_knn_submission")
+    return _numbered_submission(spark, input_dir, folder, CLASSIFIERS["knn"].changed(k=5, p=1))
+
+
 def baseline_submission(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The yardstick for every model, in which exactly the women survive. Writes ``predictions``."""
     folder = output_folder(spark, output_dir, "baseline_submission")
@@ -153,11 +172,11 @@ def csv_to_predictions(spark: SparkSession, input_dir: str, output_dir: str | No
     return scored
 
 
-def fit_and_save_model(spark: SparkSession, input_dir: str, model_dir: str) -> PipelineModel:
-    """Fit the ordinal recipe and the logistic model on the training manifest and save them as one."""
+def fit_and_save_model(spark: SparkSession, input_dir: str, model_dir: str) -> DataFrame:
+    """Fit the ordinal recipe and the logistic model, save them as one model, and return its coefficients."""
     model = Pipeline(stages=[recipe_ordinal(), CLASSIFIERS["logistic"]]).fit(read_manifest(spark, input_dir, "train"))
     save_model(spark, model, model_dir)
-    return model
+    return model.stages[-1].coefficient_table(spark)
 
 
 def score_with_saved_model(spark: SparkSession, input_dir: str, model_dir: str) -> DataFrame:

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purser.operators.binning import BinQuantile
-from purser.operators.encode import LabelEncoder
+from purser.operators.encode import LabelEncoder, OneHot
 from purser.operators.impute import FillMean, FillMedian
 from purser.operators.joins import lookup
-from purser.operators.relational import update_where
+from purser.operators.relational import replace_everywhere, update_where
 from purser.operators.scale import ScaleMinMax, ScaleStandard
 from purser.recipes.banded import random_age_fill
-from purser.recipes.codes import port_fill
+from purser.recipes.codes import PORT_CODES, SEX_CODES, port_fill
 from purser.recipes.ordinal import age_fill_by_sex_and_class
 from purser.recipes.titles import with_field_title, with_word_title
 from purser.recipes.wide import age_fill_by_family_and_class, segment_fare_fill
@@ -83,6 +83,18 @@ def label_encoded_columns(spark: SparkSession, input_dir: str) -> DataFrame:
     return fit_transform(encoder, read_manifests(spark, input_dir)).select(*ROW_KEY, *ENCODED_COLUMNS.values())
 
 
+def coded_sex_and_port(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Sex and port as their fixed codes, by one table for both columns; any other spelling gives null."""
+    texts = read_manifests(spark, input_dir).select(*ROW_KEY, "sex", "embarked")
+    return replace_everywhere(texts, SEX_CODES | PORT_CODES, cast={"sex": "int", "embarked": "int"})
+
+
+def class_and_port_dummies(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One 0/1 column for every class and port that occurs in training, in the same layout for both manifests."""
+    passengers = read_manifests(spark, input_dir).select(*ROW_KEY, "pclass", "embarked")
+    return fit_transform(OneHot(columns=["pclass", "embarked"], fit_where=IS_TRAIN), passengers)
+
+
 def approx_fare_bins(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every passenger's fifth of the manifest's fares, from estimated quantiles. Writes ``fare_bin_edges``."""
     folder = output_folder(spark, output_dir, "approx_fare_bins")

@@ -66,3 +66,9 @@ SELECT dataset, passenger_id,
        (SELECT code FROM codes WHERE name = 'ticket' AND cell = ticket) AS ticket_code
 FROM ({PASSENGERS})
 """
+
+CODED_SEX_AND_PORT_SQL = f"""
+SELECT dataset, passenger_id, coalesce(codes[sex], try_cast(sex AS INT)) AS sex,
+       coalesce(codes[embarked], try_cast(embarked AS INT)) AS embarked
+FROM (SELECT *, map(['male', 'female', 'S', 'C', 'Q'], [0, 1, 0, 1, 2]) AS codes FROM ({PASSENGERS}))
+"""

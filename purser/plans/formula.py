@@ -16,11 +16,12 @@ from purser.recipes.codes import LABEL
 from purser.recipes.formula import DESIGN_COLUMNS, LOGIT_TERMS, recipe_formula
 from purser.runtime import concurrently, output_folder
 from purser.sources import files
-from purser.sources.csv import as_submission, write_csv, write_indexed_csv
+from purser.sources.csv import write_csv, write_indexed_csv, write_numbered_predictions
 from purser.sources.tables import IS_SCORE, IS_TRAIN, ROW_KEY, read_manifest, read_manifests
 from purser.stages import fit_transform
 
 LOGIT = Logit(features=LOGIT_TERMS, label=LABEL)
+PLOTTED_TERMS = ["class_3", "male", "age"]
 MACHINE = KernelSvm(features=["class_3", "male"], label=LABEL, gamma=3.0)
 KERNELS = ["linear", "rbf", "poly"]
 MACHINE_HOLDOUT = 0.1
@@ -45,6 +46,23 @@ def logit_residuals(spark: SparkSession, input_dir: str) -> DataFrame:
     return fitted.select("passenger_id", LABEL, "probability", deviance_residual(LABEL, "margin").alias("residual"))
 
 
+def logit_probability_density(spark: SparkSession, input_dir: str) -> DataFrame:
+    """A smooth distribution of the logit's fitted probabilities, which shows how decided the model is."""
+    return distributions.score_density(fit_transform(LOGIT, _training_design(spark, input_dir)), "probability")
+
+
+def logit_probability_by_term(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The logit's fitted probabilities against third class, sex and age, each counted on a 20 by 20 grid."""
+    fitted = fit_transform(LOGIT, _training_design(spark, input_dir))
+
+    def against(term: str, span: tuple[float, float]) -> DataFrame:
+        cells = distributions.binned_scatter(fitted, {"probability": (0.0, 1.0), term: span}, LABEL)
+        return cells.select(F.lit(term).alias("term"), "*").withColumnRenamed(f"{term}_bin", "term_bin")
+
+    spans = distributions.value_ranges(fitted, PLOTTED_TERMS)
+    return union_all(against(*plotted) for plotted in spans.items()).withColumnRenamed("positives", "survivors")
+
+
 def formula_logit_submission(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The logit's probability for every scoring passenger, null for an incomplete one.
 
@@ -83,8 +101,7 @@ def formula_svm_submission(spark: SparkSession, input_dir: str, output_dir: str
     folder = output_folder(spark, output_dir, "formula_svm_submission")
     split = _with_holdout(_stacked_design(spark, input_dir))
     scored = _scored_by_each(_fit_machines(split.where(IS_TRAIN)), split)
-    submission = as_submission(scored.where(f"kernel = 'poly' AND {IS_SCORE}"))
-    write_indexed_csv(submission, files.join(folder, "predictions"), submission.columns[:1])
+    write_numbered_predictions(scored.where(f"kernel = 'poly' AND {IS_SCORE}"), files.join(folder, "predictions"))
     return scored.select("kernel", *ROW_KEY, "held_out", "margin", "prediction")
 
 

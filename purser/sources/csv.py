@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from purser.functions.columns import ColumnOrName, as_column
 from purser.operators.ordering import row_index
@@ -51,16 +50,17 @@ def write_indexed_csv(df: DataFrame, path: str, order: Sequence[ColumnOrName]) -
     return numbered
 
 
-def as_submission(scored: DataFrame, key: str = "passenger_id", label: str = "prediction") -> DataFrame:
-    """The key and the predicted label under the headings of a prediction file."""
-    return scored.select(F.col(key).alias(ID_HEADING), F.col(label).alias(PREDICTION_HEADING))
+def write_predictions(scored: DataFrame, path: str, key: str = "passenger_id", label: str = "prediction") -> None:
+    """Write a prediction file with one line per row; an unknown prediction is an empty field."""
+    write_csv(scored.select(key, label).toDF(ID_HEADING, PREDICTION_HEADING), path)
 
 
-def write_predictions(
+def write_numbered_predictions(
     scored: DataFrame, path: str, key: str = "passenger_id", label: str = "prediction"
-) -> None:
-    """Write a prediction file with one line per row; an unknown prediction is an empty field."""
-    write_csv(as_submission(scored, key, label), path)
+) -> DataFrame:
+    """Write a prediction file in key order with a leading row number, and return its rows."""
+    submission = scored.select(key, label).toDF(ID_HEADING, PREDICTION_HEADING)
+    return write_indexed_csv(submission, path, [ID_HEADING]).toDF("row_no", key, label)
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
