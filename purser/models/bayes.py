@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from purser.functions.columns import quoted
 from purser.functions.numeric import sigmoid, zero_if_negligible
 from purser.models.base import Classifier, ClassifierModel, Patterns, with_probability
-from purser.operators.relational import all_known
 from purser.stages import Setting
 
 
@@ -38,15 +37,15 @@ class NaiveBayesModel(ClassifierModel):
 
     def _transform(self, df: DataFrame) -> DataFrame:
         s = self.settings
-
-        def surprise(label: int, position: int) -> str:
-            mean, variance = s.means[label][position], s.variances[label][position]
-            return f"(pow({quoted(s.features[position])} - ({mean!r}D), 2) / {variance!r}D + ln({variance!r}D))"
-
-        informative = [position for position, variance in enumerate(s.variances[0]) if variance > 0]
-        evidence = (f"({surprise(0, position)} - {surprise(1, position)}) / 2" for position in informative)
-        log_odds = F.expr(" + ".join([f"{math.log(s.prior / (1 - s.prior))!r}D", *evidence]))
-        return with_probability(df, F.when(all_known(df, s.features), zero_if_negligible(sigmoid(log_odds))))
+        constant, terms = math.log(s.prior / (1 - s.prior)), []
+        for sign, means, variances in zip((0.5, -0.5), s.means, s.variances):
+            for name, mean, variance in zip(s.features, means, variances):
+                # A variance is 0 only if all features are constant, and then they say nothing.
+                weight, spread = (sign / variance, math.log(variance)) if variance else (0.0, 0.0)
+                terms.append(f"({weight!r}D) * pow({quoted(name)} - ({mean!r}D), 2)")
+                constant += sign * spread
+        scored = df.withColumn("probability", sigmoid(F.expr(f"nanvl({' + '.join(terms)} + ({constant!r}D), NULL)")))
+        return with_probability(scored, zero_if_negligible("probability"))
 
 
 class NaiveBayes(Classifier):

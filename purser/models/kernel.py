@@ -93,9 +93,13 @@ def solve_machine(gram: np.ndarray, positive_cost: np.ndarray, negative_cost: np
     machine, system, centring = np.zeros(size + 1), gram.copy(), 0.3
     # A slight pull towards the current weights keeps the system solvable when the kernel has low rank.
     damping = 1e-12 * np.diag(gram) + 1e-14
+    best, lowest = machine, np.inf
     for _ in range(_MAX_ITERATIONS):
-        gap = (prices * amounts).sum()
-        if gap < _GAP_TOLERANCE * min(len(cost), cost.sum()):
+        gap, kernel_part = (prices * amounts).sum(), gram @ machine[1:]
+        objective = kernel_part @ machine[1:] / 2 + cost @ np.maximum(1 - sign * (kernel_part[point] + machine[0]), 0)
+        best, lowest = (machine, objective) if objective < lowest else (best, lowest)
+        # An objective further above the lowest than the gap allows means that only rounding noise is left.
+        if gap < max(_GAP_TOLERANCE * min(len(cost), cost.sum()), objective - lowest):
             break
         target = centring * gap / prices.size / prices
         stiffness = 1 / (amounts / prices).sum(axis=0)
@@ -111,10 +115,10 @@ def solve_machine(gram: np.ndarray, positive_cost: np.ndarray, negative_cost: np
         price_step = np.outer([1, -1], stiffness * (shortfall - sign * margin[point]))
         amount_step = target - amounts * (1 + price_step / prices)
         length = 0.99 / max(0.99, (-price_step / prices).max(), (-amount_step / amounts).max())
-        machine += length * (proposal - machine)
+        machine = machine + length * (proposal - machine)
         prices, amounts = prices + length * price_step, amounts + length * amount_step
         centring = np.clip((1 - length) ** 2, 0.1, 0.3)
-    return machine
+    return best
 
 
 def _fit_machines(task: tuple[Kernel, int, Sequence[float]], block: Block) -> tuple[np.ndarray, np.ndarray]:

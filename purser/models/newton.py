@@ -6,6 +6,7 @@ whole cross-validated search costs about as many passes over the patterns as a s
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,11 +17,14 @@ from pyspark.sql import functions as F
 from purser.functions.columns import array_literal, quoted
 from purser.models.base import NO_FOLD, Patterns
 from purser.operators.splits import FOLD
+from purser.runtime import checkpoint, shuffle_partitions
 
 MAX_PASSES = 40
 STEP_TOLERANCE = 1e-8
 _RANK_TOLERANCE = 1e-12
-_MAX_SWEEPS = 5000
+_MAX_SWEEPS = 200
+# How many pairs of a pattern and a model are worth a task of their own.
+_TASK_PAIRS = 20_000
 
 
 @dataclass(frozen=True)
@@ -95,22 +99,25 @@ def _newton_step(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
 
 
 def _lasso_step(weights: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, l1: float) -> np.ndarray:
-    """Minimise the quadratic model plus the L1 penalty by coordinate descent, with the intercept solved out."""
-    coupling = curvature[0, 1:] / curvature[0, 0]
-    reduced = curvature[1:, 1:] - np.outer(coupling, curvature[0, 1:])
-    pull, slopes = gradient[1:] - coupling * gradient[0], weights[1:].copy()
-    movable = np.flatnonzero(np.diag(reduced) > _RANK_TOLERANCE * np.diag(curvature)[1:])
+    """Minimise the quadratic model plus the L1 penalty.
+
+    Coordinate descent finds out which weights are zero and the signs of the others; given those, the
+    minimum is one linear solve, which is accepted as soon as it confirms them.
+    """
+    penalty, target = np.r_[0.0, np.full(len(weights) - 1, l1)], weights.copy()
+    at_zero = gradient - curvature @ weights
     for _ in range(_MAX_SWEEPS):
-        before = slopes.copy()
-        for j in movable:
-            free = slopes[j] - pull[j] / reduced[j, j]
-            shrunk = max(free - l1 / reduced[j, j], 0.0) + min(free + l1 / reduced[j, j], 0.0)
-            pull += reduced[j] * (shrunk - slopes[j])
-            slopes[j] = shrunk
-        if np.abs(slopes - before).max() <= 1e-4 * max(np.abs(slopes - weights[1:]).max(), STEP_TOLERANCE):
+        for j in np.flatnonzero(np.diag(curvature)):
+            pull = curvature[j, j] * target[j] - at_zero[j] - curvature[j] @ target
+            target[j] = np.sign(pull) * max(abs(pull) - penalty[j], 0.0) / curvature[j, j]
+        active, step = (target != 0) | (penalty == 0), np.zeros(len(target))
+        slope = at_zero + curvature @ target + penalty * np.sign(target)
+        step[active] = _newton_step(slope[active], curvature[np.ix_(active, active)])
+        flipping = np.flatnonzero((penalty > 0) & (target * (target + step) < 0))
+        target += step * np.min(-target[flipping] / step[flipping], initial=1.0)
+        if not len(flipping) and (np.abs(at_zero + curvature @ target) <= l1 * (1 + 1e-9))[~active].all():
             break
-    moved = slopes - weights[1:]
-    return np.r_[-gradient[0] / curvature[0, 0] - coupling @ moved, moved]
+    return target - weights
 
 
 def _sums(design: DataFrame, size: int, loss: Loss, solutions: Sequence[Solution]) -> np.ndarray:
@@ -146,6 +153,10 @@ def minimise(patterns: Patterns, features: Sequence[str], loss: Loss, problems:
         "n - positives AS negatives",
         *(f"double({term}) AS x{i}" for i, term in enumerate(["1", *map(quoted, features)])),
     )
+    n_tasks = math.ceil(patterns.n_patterns * len(problems) / _TASK_PAIRS)
+    if len(problems) > 1 and n_tasks > 1:
+        design = checkpoint(design.repartition(min(n_tasks, shuffle_partitions(design.sparkSession)), *design.columns))
+    design = design.coalesce(n_tasks)
     solutions = [Solution(problem, size) for problem in problems]
     upper = np.triu_indices(size)
     for _ in range(MAX_PASSES):

@@ -17,7 +17,7 @@ from purser.operators.joins import lookup
 from purser.operators.profile import target_rate
 from purser.operators.quantiles import quantiles, value_counts
 from purser.operators.relational import drop_missing, known
-from purser.runtime import materialize, shuffle_partitions
+from purser.runtime import materialize_summary, shuffle_partitions
 
 # Twelve bandwidths away, a normal kernel is below 1e-31 of its peak and cannot change a reported density.
 _KERNEL_REACH = 12
@@ -35,7 +35,7 @@ def histogram(df: DataFrame, column: str, bins: int = 20, by: Sequence[str] = ()
     values = _values(df, column, by)
     lowest, highest = F.min("_value"), F.max("_value")
     padding = F.when(lowest == highest, 0.5).otherwise(0.0)
-    spans = materialize(values.groupBy(*by).agg((lowest - padding).alias("_low"), (highest + padding).alias("_high")))
+    spans = materialize_summary(values.groupBy(*by).agg((lowest - padding).alias("_low"), (highest + padding).alias("_high")))
 
     low, high, bin_no = F.col("_low"), F.col("_high"), F.col("bin_no")
     binned = lookup(values, spans, by).withColumn("bin_no", bin_in_range("_value", low, high, bins))
@@ -108,7 +108,7 @@ def score_density(df: DataFrame, column: str, by: Sequence[str] = (), points: in
     values = _values(df, column, by)
     middle_half = F.get("quantiles", 1) - F.get("quantiles", 0)
     scale = F.least("_deviation", F.when(middle_half > 0, middle_half / 1.349))
-    spread = lookup(_spread(values, by), materialize(quantiles(values, "_value", [0.25, 0.75], by)), by)
+    spread = lookup(_spread(values, by), materialize_summary(quantiles(values, "_value", [0.25, 0.75], by)), by)
     spread = spread.withColumn("bandwidth", 1.059 * scale * F.pow("_size", -0.2))
     return _kernel_density(values, spread, 3 * F.col("bandwidth"), by, points)
 
@@ -116,7 +116,7 @@ def score_density(df: DataFrame, column: str, by: Sequence[str] = (), points: in
 def _kernel_density(values: DataFrame, spread: DataFrame, reach: Column, by: Sequence[str], points: int) -> DataFrame:
     """Sum the kernels of the distinct values, each over the grid points within its reach."""
     first, last = F.col("_low") - reach, F.col("_high") + reach
-    grids = materialize(
+    grids = materialize_summary(
         spread.select(*by, "_size", "bandwidth", first.alias("_first"), ((last - first) / (points - 1)).alias("_step"))
     )
     value, bandwidth = F.col("_value"), F.col("bandwidth")

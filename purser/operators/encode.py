@@ -16,7 +16,7 @@ from purser.functions.recode import indicators, map_values
 from purser.operators.joins import lookup
 from purser.operators.ordering import row_index
 from purser.operators.relational import all_known, drop_missing, known, melt
-from purser.runtime import Measured, materialize
+from purser.runtime import Measured, checkpoint
 from purser.stages import Setting, Stage
 
 MAX_DUMMY_COLUMNS = 1000
@@ -31,11 +31,11 @@ class LabelEncoder(Stage, Estimator):
 
     def _fit(self, df: DataFrame) -> LabelEncoderModel:
         s = self.settings
-        values = materialize(melt(df.where(s.fit_where), list(s.columns), "string").distinct())
-        vocabulary = materialize(row_index(values.frame, ["value"], ["column_name"], "code", values.n_rows))
+        values = checkpoint(melt(df.where(s.fit_where), list(s.columns), "string").distinct())
         size = F.array(F.count("*"), F.sum(F.octet_length("value") + _ENTRY_BYTES))
-        sizes = dict(values.frame.groupBy("column_name").agg(size).collect())
-        sizes = {name: sizes.get(name, [0, 0]) for name in s.columns}
+        sizes = dict.fromkeys(s.columns, [0, 0]) | dict(values.groupBy("column_name").agg(size).collect())
+        n_values = sum(count for count, _ in sizes.values())
+        vocabulary = checkpoint(row_index(values, ["value"], ["column_name"], "code", n_values))
         return LabelEncoderModel(columns=s.columns, vocabulary=vocabulary, sizes=sizes)
 
 
@@ -52,7 +52,7 @@ class LabelEncoderModel(Stage, Model):
     def _transform(self, df: DataFrame) -> DataFrame:
         s = self.settings
         for name, output in s.columns.items():
-            entries = s.vocabulary.frame.where(F.col("column_name") == name)
+            entries = s.vocabulary.where(F.col("column_name") == name)
             codes = Measured(entries.select("value", "code").toDF("_text", output), *s.sizes[name])
             df = lookup(df.withColumn("_text", as_column(name).cast("string")), codes, ["_text"]).drop("_text")
         return df
@@ -66,7 +66,7 @@ class LabelEncoderModel(Stage, Model):
         """The ``feature_name`` at each ``feature_no`` of those vectors; an indicator is named column=value."""
         s = self.settings
         starts = accumulate((s.sizes[name][0] for name in s.columns), initial=len(numbers))
-        named = s.vocabulary.frame.select(
+        named = s.vocabulary.select(
             (map_values("column_name", dict(zip(s.columns, starts))) + F.col("code")).alias("feature_no"),
             F.concat_ws("=", "column_name", "value").alias("feature_name"),
         )

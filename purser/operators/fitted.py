@@ -8,7 +8,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 
 from purser.operators.joins import lookup
-from purser.runtime import materialize
+from purser.runtime import materialize_summary
 from purser.stages import Setting, Stage
 
 
@@ -41,6 +41,6 @@ class StatisticsEstimator(Stage, Estimator):
         """One row per group."""
 
     def _fit(self, df: DataFrame) -> StatisticsModel:
-        table = materialize(self._statistics(df.where(self.settings.fit_where)))
+        table = materialize_summary(self._statistics(df.where(self.settings.fit_where)))
         shared = {name: value for name, value in vars(self.settings).items() if hasattr(self.model_class, name)}
         return self.model_class(table=table, **shared)

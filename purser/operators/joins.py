@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from purser.functions.columns import as_column
+from purser.functions.columns import as_column, quoted
 from purser.runtime import Measured, materialize, ship_package, shuffle_partitions
 
 MAX_BROADCAST_BYTES = 32 << 20
@@ -32,7 +32,7 @@ def lookup(rows: DataFrame, table: Measured, key: Sequence[str]) -> DataFrame:
         joined = rows.join(F.broadcast(table.frame), list(key), "left")
     else:
         joined = _salted_join(rows, table.frame, key)
-    return joined.select(*map(as_column, [*rows.columns, *(field.name for field in added)]))
+    return joined.selectExpr(*map(quoted, [*rows.columns, *(field.name for field in added)]))
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:

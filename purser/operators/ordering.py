@@ -16,10 +16,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from purser.functions.columns import ColumnOrName, array_literal, as_column
-from purser.runtime import shuffle_partitions
+from purser.runtime import checkpoint, shuffle_partitions
 
 MIN_RANGE_ROWS = 2048
 MAX_RANGE_ROWS = 4_000_000
@@ -38,17 +37,22 @@ class _Ranges:
 
     def __init__(self, df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str], n_rows: int | None):
         keyed = df.withColumn("_key", sort_key([sort_key(by or [F.lit(0)]), sort_key(order)]))
+        # With the same nullable type as the cuts, the key need not be converted at every comparison.
+        key_type = keyed.schema["_key"].dataType.simpleString()
+        keyed = keyed.withColumn("_key", F.col("_key").cast(key_type))
         cuts = self._sample_cuts(keyed, df.count() if n_rows is None else n_rows)
         self.cut_groups = [cut["k0"] for cut in json.loads(cuts)]
-        self.cuts = F.from_json(F.lit(cuts), T.ArrayType(keyed.schema["_key"].dataType))
+        self.cuts = F.from_json(F.lit(cuts), f"array<{key_type}>")
         self.window: WindowSpec = Window.partitionBy("_range", *by).orderBy(*map(as_column, order))
 
-        def bisect(position: Column, step: Column) -> Column:
-            ahead = position + step
-            return F.when(F.try_element_at(self.cuts, ahead) < F.col("_key"), ahead).otherwise(position)
-
-        steps = [1 << bit for bit in reversed(range(len(self.cut_groups).bit_length()))]
-        self.rows = keyed.withColumn("_range", F.aggregate(array_literal(steps, "int"), F.lit(0), bisect))
+        # A binary search with one projection per step stays in generated code, which a lambda would not.
+        self.rows, position = keyed.withColumn("_range", F.lit(0)), F.col("_range")
+        for bit in reversed(range(len(self.cut_groups).bit_length())):
+            ahead = position + (1 << bit)
+            is_beyond = F.try_element_at(self.cuts, ahead) < F.col("_key")
+            self.rows = self.rows.withColumn("_range", F.when(is_beyond, ahead).otherwise(position))
+        # No filter is pushed through a generator, so none can inline every step into the next.
+        self.rows = self.rows.withColumn("_range", F.explode(F.array(position)))
 
     @staticmethod
     def _sample_cuts(keyed: DataFrame, n_rows: int) -> str:
@@ -67,8 +71,8 @@ class _Ranges:
         if not self.cut_groups:
             return [[0] for _ in weights]
         runs_on = F.col("_key.k0") == F.get(self.cuts, "_range")["k0"]
-        sums = self.rows.where(runs_on).groupBy("_range").agg(F.array(*map(F.sum, weights)))
-        tails = dict(sums.collect())
+        sums = F.array(*(F.sum(F.when(runs_on, weight)) for weight in weights))
+        tails = dict(self.rows.groupBy("_range").agg(sums).collect())
         carries = [[0] for _ in weights]
         for number, group in enumerate(self.cut_groups):
             spans_range = number > 0 and self.cut_groups[number - 1] == group
@@ -119,9 +123,9 @@ def keys_at(df: DataFrame, order: Sequence[ColumnOrName], positions: Sequence[in
     """
     ranges = _Ranges(df, order, (), n_rows)
     (carry,) = ranges.carried([F.lit(1)])
-    wanted = sorted({bisect_right(carry, position) - 1 for position in positions})
+    in_wanted = F.col("_range").isin({bisect_right(carry, position) - 1 for position in positions})
     position = ranges.offset(carry) + F.row_number().over(ranges.window) - 1
-    numbered = ranges.rows.where(F.col("_range").isin(wanted)).select(position.alias("position"), "_key.k1")
+    numbered = ranges.rows.where(in_wanted).select(position.alias("position"), "_key.k1")
     found = dict(numbered.where(F.col("position").isin(list(positions))).collect())
     fields = numbered.schema["k1"].dataType.fields
     return [
@@ -133,8 +137,9 @@ def keys_at(df: DataFrame, order: Sequence[ColumnOrName], positions: Sequence[in
 def place_by_rate(df: DataFrame, rate: str, by: Sequence[str] = ()) -> DataFrame:
     """Append ``place``: 1 plus the number of rows in the group whose rate, from 0 to 1, is higher.
 
-    Rates have a known span, so fixed bands stand in for sampled ranges and the plan stays lazy.
+    Rates have a known span, so fixed bands stand in for sampled ranges.
     """
+    df = checkpoint(df)
     tied = df.groupBy(*by, rate).agg(F.count("*").alias("_n"))
     tied = tied.withColumn("_band", F.floor(F.col(rate) * RATE_BANDS))
 

@@ -116,10 +116,11 @@ def ranked_frequencies(df: DataFrame, columns: Sequence[str], by: Sequence[str]
 
 def target_rate(df: DataFrame, by: Sequence[str], target: str) -> DataFrame:
     """Rows ``n``, ``positives`` and their ``rate`` per group; rows with a missing group value are left out."""
+    # Dropping those groups afterwards keeps a derived group column from being computed again for a filter.
     return (
-        drop_missing(df, [*by, target])
-        .groupBy(*by)
-        .agg(F.count("*").alias("n"), F.sum(target).alias("positives"))
+        df.groupBy(*by)
+        .agg(F.count_if(all_known(df, [*by, target])).alias("n"), F.sum(target).alias("positives"))
+        .where("n > 0")
         .withColumn("rate", F.col("positives") / F.col("n"))
     )
 

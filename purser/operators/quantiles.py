@@ -14,7 +14,7 @@ from purser.operators.relational import drop_missing, known
 from purser.runtime import Measured, materialize
 
 # Spark's exact percentile keeps the distinct values of a group in the memory of one task.
-MAX_BUFFERED_VALUES = 1_000_000
+MAX_BUFFERED_VALUES = 500_000
 SKETCH_ACCURACY = 10_000
 
 
@@ -27,11 +27,15 @@ def quantiles(df: DataFrame, column: str, shares: Sequence[float], by: Sequence[
     """An array ``quantiles`` per group: exact, and interpolated linearly between neighbouring values."""
     values = df.select(*by, as_column(column).cast("double").alias("_value"))
     counts = materialize(value_counts(values, "_value", by))
-    if counts.n_rows > MAX_BUFFERED_VALUES:
+    if counts.n_rows > MAX_BUFFERED_VALUES and _largest_group(counts.frame, by) > MAX_BUFFERED_VALUES:
         return _quantiles_by_position(counts, shares, by)
     return counts.frame.groupBy(*by).agg(F.percentile("_value", list(shares), F.col("n")).alias("quantiles"))
 
 
+def _largest_group(df: DataFrame, by: Sequence[str]) -> int:
+    return df.groupBy(*by).count().agg(F.max("count")).first()[0]
+
+
 def _quantiles_by_position(counts: Measured, shares: Sequence[float], by: Sequence[str]) -> DataFrame:
     sized = attach_group_stat(counts.frame, by, F.sum("n").alias("_size"))
     placed = running_total(sized, ["_value"], {"_upto": "n"}, by, counts.n_rows)

@@ -25,6 +25,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
+MAX_INLINE_ROWS = 2000
 
 _setup_lock = threading.RLock()
 _contexts_with_package = weakref.WeakSet()
@@ -86,6 +87,14 @@ def materialize(df: DataFrame) -> Measured:
     return measure(checkpoint(df))
 
 
+def materialize_summary(df: DataFrame) -> Measured:
+    """Like :func:`materialize`, for a table that is usually tiny and then need not be written anywhere."""
+    first_rows = df.limit(MAX_INLINE_ROWS + 1).toArrow()
+    if first_rows.num_rows > MAX_INLINE_ROWS:
+        return materialize(df)
+    return Measured(df.sparkSession.createDataFrame(first_rows, df.schema), first_rows.num_rows, first_rows.nbytes)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle of this session is split into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
