@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
@@ -11,6 +11,8 @@ import numpy as np
 
 UNLIMITED = 2**31 - 1
 LEAF = -1
+# Small trees are processed several at a time, up to about this many patterns in all.
+_PATTERNS_AT_ONCE = 16_384
 
 
 class Pruning(NamedTuple):
@@ -49,8 +51,9 @@ class Layout:
 
 
 class Branches(NamedTuple):
-    """Trees as parallel node arrays, roots first. A node's children are ``child`` and ``child + 1``."""
+    """Trees as parallel node arrays and the positions of their roots. Children are ``child`` and ``child + 1``."""
 
+    root: np.ndarray
     column: np.ndarray
     threshold: np.ndarray
     child: np.ndarray
@@ -58,9 +61,9 @@ class Branches(NamedTuple):
     share: np.ndarray
 
 
-def _goes_right(x: np.ndarray, row: np.ndarray, column: np.ndarray, threshold: np.ndarray, n_numbers: int):
+def _goes_right(x: np.ndarray, row: np.ndarray, column: np.ndarray, cut: np.ndarray, n_numbers: int) -> np.ndarray:
     value = x.ravel()[row * x.shape[1] + column]
-    return np.where(column < n_numbers, value > threshold, value != threshold)
+    return (value > cut) | ((column >= n_numbers) & (value < cut))
 
 
 def _impurity(criterion: str, n: np.ndarray, positives: np.ndarray) -> np.ndarray:
@@ -75,116 +78,117 @@ def _runs(sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(begins), np.cumsum(begins) - 1
 
 
-class _Splitter:
-    """Finds the best split of all the nodes of a level from their label counts per distinct value."""
+class Grower:
+    """Grows trees on the patterns ``x`` level by level, from the label counts of each node per distinct value.
 
-    def __init__(self, x: np.ndarray, layout: Layout, growth: Growth, rng: np.random.Generator):
-        self.layout, self.growth, self.rng = layout, growth, rng
+    Within a level, entry i says that the pattern ``row[i]`` is in ``node[i]`` with ``counts[:, i]`` rows and
+    positives. A bin is a distinct value of one column.
+    """
+
+    def __init__(self, x: np.ndarray, layout: Layout, growth: Growth, pruning: Pruning, rng: np.random.Generator):
+        self.x, self.layout, self.growth, self.pruning, self.rng = x, layout, growth, pruning, rng
         values, ranks = zip(*(np.unique(column, return_inverse=True) for column in x.T))
         sizes = list(map(len, values))
-        self.bins = np.column_stack(ranks) + np.cumsum([0, *sizes[:-1]])
+        self.bins = np.array(ranks) + np.cumsum([0, *sizes[:-1]])[:, None]
         self.value, self.column = np.concatenate(values), np.repeat(np.arange(len(sizes)), sizes)
         self.is_number = self.column < layout.n_numbers
-        self.is_feature = self.is_number | (self.value >= 0)
-        self.feature = np.cumsum((np.diff(self.column, prepend=-1) > 0) * self.is_number + ~self.is_number * self.is_feature) - 1
-
-    def _cells(self, node: np.ndarray, row: np.ndarray, counts: Sequence[np.ndarray]) -> tuple[np.ndarray, ...]:
-        """The node, bin and summed counts of every occurring pair of the two, in that order."""
-        keys = (self.bins[row] + node[:, None] * len(self.value)).ravel()
-        if (node.max() + 1) * len(self.value) > 8 * len(keys):
-            cells, keys = np.unique(keys, return_inverse=True)
-            n, positives = (np.bincount(keys, np.repeat(count, self.bins.shape[1])) for count in counts)
-        else:
-            n, positives = (np.bincount(keys, np.repeat(count, self.bins.shape[1])) for count in counts)
-            cells = np.flatnonzero(n > 0)
-            n, positives = n[cells], positives[cells]
-        return *np.divmod(cells, len(self.value)), n, positives
-
-    def _drawn(self, owner: np.ndarray, bins: np.ndarray) -> np.ndarray:
+        is_indicator = ~self.is_number & (self.value >= 0)
+        self.is_feature = self.is_number | is_indicator
+        self.feature = np.minimum(self.column, layout.n_numbers - 1) + np.cumsum(is_indicator)
+
+    def grow(self, n: np.ndarray, positives: np.ndarray, n_trees: int, resample: bool) -> Branches:
+        """Grow the trees, each on its own bootstrap sample of the rows if ``resample`` is set."""
+        together, levels, roots = max(_PATTERNS_AT_ONCE // len(n), 1), [], []
+        for start in range(0, n_trees, together):
+            by_label = np.tile(np.r_[positives, n - positives], (min(together, n_trees - start), 1))
+            ones, zeros = np.hsplit(self.rng.multinomial(n.sum(), by_label / n.sum()) if resample else by_label, 2)
+            n_before = sum(len(level[0]) for level in levels)
+            roots.extend(range(n_before, n_before + len(ones)))
+            levels.extend(self._levels(np.array([ones + zeros, ones], float), n_before))
+        return Branches(np.array(roots), *map(np.concatenate, zip(*levels)))
+
+    def _levels(self, samples: np.ndarray, n_before: int) -> Iterator[tuple[np.ndarray, ...]]:
+        node, row = np.nonzero(samples[0])
+        counts, n_nodes, depth = np.ascontiguousarray(samples[:, node, row]), samples.shape[1], 0
+        while n_nodes:
+            weight, ones = totals = np.array([np.bincount(node, count, n_nodes) for count in counts])
+            column, threshold = np.full(n_nodes, LEAF), np.zeros(n_nodes)
+            is_open = (0 < ones) & (ones < weight) & (weight >= max(self.pruning.min_split, 2 * self.growth.min_leaf))
+            if depth < self.pruning.max_depth and is_open.any():
+                entries = (part.compress(is_open[node], axis=-1) for part in (node, row, counts))
+                split, *rules = self._best_splits(*self._cells(*entries), totals)
+                column[split], threshold[split] = rules
+
+            first_child, n_before = 2 * np.cumsum(column != LEAF) - 2, n_before + n_nodes
+            yield column, threshold, n_before + first_child, weight, ones / weight
+            descends = column[node] != LEAF
+            node, row, counts = (part.compress(descends, axis=-1) for part in (node, row, counts))
+            node = first_child[node] + _goes_right(self.x, row, column[node], threshold[node], self.layout.n_numbers)
+            n_nodes, depth = first_child[-1] + 2, depth + 1
+
+    def _cells(self, node: np.ndarray, row: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The node, bin and summed counts of every occurring pair of a node and a bin, sorted."""
+        keys = (self.bins.take(row, axis=1) + node * len(self.value)).ravel()
+        is_sparse = (node.max() + 1) * len(self.value) > 8 * len(keys)
+        cells, keys = np.unique(keys, return_inverse=True) if is_sparse else (None, keys)
+        n, positives = (np.bincount(keys, np.tile(count, len(self.bins))) for count in counts)
+        filled = np.flatnonzero(n > 0)
+        return *np.divmod(cells if is_sparse else filled, len(self.value)), np.array([n[filled], positives[filled]])
+
+    def _drawn(self, node: np.ndarray, bins: np.ndarray) -> np.ndarray:
         """Which cells belong to a node's random features, or to its next one if none of those varies."""
-        n_features, (starts, run) = self.layout.n_features, _runs(owner)
+        n_features, (starts, run) = self.layout.n_features, _runs(node)
         order = self.rng.choice(n_features, self.feature[-1] + 1, replace=False)
         turn = (order[self.feature[bins]] + self.rng.integers(n_features, size=len(starts))[run]) % n_features
         return (turn < self.growth.n_tried) | (turn == np.minimum.reduceat(turn, starts)[run])
 
-    def best(self, node: np.ndarray, row: np.ndarray, counts: Sequence[np.ndarray], totals: Sequence[np.ndarray]):
-        """The nodes that can be split, with the column and threshold of each."""
-        owner, bins, *own = self._cells(node, row, counts)
-        starts, run = _runs(owner * self.bins.shape[1] + self.column[bins])
-        value, is_number = self.value[bins], self.is_number[bins]
-        upto = [np.cumsum(count) for count in own]
-        left = [np.where(is_number, total - (total - count)[starts][run], count) for total, count in zip(upto, own)]
+    def _best_splits(self, node: np.ndarray, bins: np.ndarray, own: np.ndarray, totals: np.ndarray) -> tuple:
+        """The nodes that can be split, with the column and threshold of each. The first of equal splits wins."""
+        starts, run = _runs(node * len(self.bins) + self.column[bins])
+        value, is_number, upto = self.value[bins], self.is_number[bins], np.cumsum(own, axis=1)
+        left = np.where(is_number, upto - (upto - own).take(starts[run], axis=1), own)
 
-        cell = np.flatnonzero(self.is_feature[bins] & (left[0] < totals[0][owner]))
+        cell = np.flatnonzero(self.is_feature[bins] & (left[0] < totals[0][node]))
         if self.growth.n_tried < self.layout.n_features:
-            cell = cell[self._drawn(owner[cell], bins[cell])]
+            cell = cell[self._drawn(node[cell], bins[cell])]
         following = value[np.minimum(cell + 1, len(value) - 1)]
-        middle = value[cell] / 2 + following / 2
-        cut = np.where(middle < following, middle, value[cell])
         if self.growth.splitter == "random":
             low, high, draw = value[starts], value[np.r_[starts[1:], len(value)] - 1], self.rng.random(len(starts))
             cut = ((1 - draw) * low + draw * high)[run[cell]]
+        else:
+            middle = value[cell] / 2 + following / 2
+            cut = np.where(middle < following, middle, value[cell])
         allowed = ~is_number[cell] | ((value[cell] <= cut) & (cut < following))
-        allowed &= np.minimum(left[0][cell], totals[0][owner[cell]] - left[0][cell]) >= self.growth.min_leaf
+        allowed &= np.minimum(left[0][cell], totals[0][node[cell]] - left[0][cell]) >= self.growth.min_leaf
         cell, cut = cell[allowed], np.where(is_number[cell], cut, value[cell])[allowed]
 
-        sides = [count[cell] for count in left], [total[owner[cell]] - count[cell] for total, count in zip(totals, left)]
-        impurity = sum(_impurity(self.growth.criterion, *side) for side in sides)
-        starts, run = _runs(owner[cell])
+        node, left = node[cell], left.take(cell, axis=1)
+        impurity = sum(_impurity(self.growth.criterion, *side) for side in (left, totals.take(node, axis=1) - left))
+        starts, run = _runs(node)
         lowest = np.flatnonzero(impurity == np.minimum.reduceat(impurity, starts)[run])
-        chosen = lowest[_runs(run[lowest])[0]]
-        return owner[cell[chosen]], self.column[bins[cell[chosen]]], cut[chosen]
-
-
-def grow(
-    x: np.ndarray,
-    n: np.ndarray,
-    positives: np.ndarray,
-    layout: Layout,
-    growth: Growth,
-    pruning: Pruning,
-    rng: np.random.Generator,
-) -> Branches:
-    """Grow one tree for each row of counts in ``n`` and ``positives``, all of them level by level."""
-    splitter = _Splitter(x, layout, growth, rng)
-    node, row = np.nonzero(n)
-    counts = [count[node, row].astype(float) for count in (n, positives)]
-    levels, n_nodes, n_before = [], len(n), 0
-    while n_nodes:
-        weight, ones = (np.bincount(node, count, n_nodes) for count in counts)
-        column, threshold = np.full(n_nodes, LEAF), np.zeros(n_nodes)
-        is_open = (0 < ones) & (ones < weight) & (weight >= pruning.min_split)
-        if len(levels) < pruning.max_depth and is_open.any():
-            kept = np.flatnonzero(is_open[node])
-            split, *rules = splitter.best(node[kept], row[kept], [count[kept] for count in counts], (weight, ones))
-            column[split], threshold[split] = rules
-
-        first_child, n_before = 2 * np.cumsum(column != LEAF) - 2, n_before + n_nodes
-        levels.append((column, threshold, n_before + first_child, weight, ones / weight))
-        kept = np.flatnonzero(column[node] != LEAF)
-        node, row, counts = node[kept], row[kept], [count[kept] for count in counts]
-        node = first_child[node] + _goes_right(x, row, column[node], threshold[node], layout.n_numbers)
-        n_nodes = first_child[-1] + 2
-    return Branches(*map(np.concatenate, zip(*levels)))
-
-
-def summed_shares(
-    trees: Branches, n_trees: int, x: np.ndarray, n_numbers: int, prunings: Sequence[Pruning]
-) -> np.ndarray:
+        chosen = lowest[_runs(node[lowest])[0]]
+        return node[chosen], self.column[bins[cell[chosen]]], cut[chosen]
+
+
+def summed_shares(trees: Branches, x: np.ndarray, n_numbers: int, prunings: Sequence[Pruning]) -> np.ndarray:
     """For every row and pruning, the sum over the trees of the positive share in the row's leaf."""
+    size = max(_PATTERNS_AT_ONCE // len(trees.root), 1)
+    return np.vstack([_walk(trees, x[start : start + size], n_numbers, prunings) for start in range(0, len(x), size)])
+
+
+def _walk(trees: Branches, x: np.ndarray, n_numbers: int, prunings: Sequence[Pruning]) -> np.ndarray:
     depths, splits = np.array(prunings).T
     min_splits, split_no = np.unique(splits, return_inverse=True)
-    path = np.arange(n_trees * len(x))
-    node = path // len(x)
-    reached = np.tile(trees.share[node, None], len(min_splits))
+    node = np.repeat(trees.root, len(x))
+    path, reached = np.arange(len(node)), np.tile(trees.share[node, None], len(min_splits))
     sums, depth = np.zeros((len(x), len(prunings))), 0
     while len(path):
         inner = np.flatnonzero(trees.column[node] != LEAF)
         ending = np.flatnonzero(depths == depth if len(inner) else depths >= depth)
         if len(ending):
-            sums[:, ending] = reached.reshape(n_trees, len(x), -1).sum(axis=0)[:, split_no[ending]]
+            sums[:, ending] = reached.reshape(len(trees.root), len(x), -1).sum(axis=0)[:, split_no[ending]]
         path, node, depth = path[inner], node[inner], depth + 1
         descends = trees.weight[node, None] >= min_splits
         node = trees.child[node] + _goes_right(x, path % len(x), trees.column[node], trees.threshold[node], n_numbers)
-        reached[path] = np.where(descends, trees.share[node, None], reached[path])
+        reached[path] = np.where(descends, trees.share[node, None], reached.take(path, axis=0))
     return sums

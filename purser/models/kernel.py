@@ -47,7 +47,7 @@ _MAX_TOTAL_COST = 1e9
 
 @dataclass(frozen=True)
 class Kernel:
-    """'linear' is x·y, 'rbf' is exp(-gamma·|x-y|²) and 'poly' is (gamma·x·y)^degree."""
+    """'linear' is the dot product, 'rbf' exp(-gamma * squared distance), 'poly' (gamma * dot product) ** degree."""
 
     name: str
     gamma: float
@@ -186,8 +186,9 @@ class KernelSvm(Classifier):
             for kernel, numbers in by_kernel.items()
             for fold in folds
         ]
+        fitted = fit_side_by_side(self._prototypes(patterns), tasks, _fit_machines)
         scorers = [
-            FoldScorer(fold, by_kernel[kernel], partial(_decision_values, kernel, *fitted))
-            for (kernel, fold, _), fitted in zip(tasks, fit_side_by_side(self._prototypes(patterns), tasks, _fit_machines))
+            FoldScorer(fold, by_kernel[kernel], partial(_decision_values, kernel, support, machines))
+            for (kernel, fold, _), (support, machines) in zip(tasks, fitted)
         ]
         return score_folds(patterns, self.input_array(), scorers)

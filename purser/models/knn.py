@@ -22,8 +22,9 @@ WEIGHTINGS = ("uniform", "distance")
 _TIE = 1e-9
 
 
-def _with_vote(df: DataFrame, voters: Column, weighting: Column) -> DataFrame:
-    """Append the lead of label 1 as ``margin``. Under distance weights, exact matches vote alone."""
+def _with_vote(df: DataFrame, weighting: Column) -> DataFrame:
+    """Append label 1's lead among the ``neighbours`` as ``margin``. Weighted by distance, exact matches vote alone."""
+    voters = F.col("neighbours")
 
     def add_vote(lead: Column, voter: Column) -> Column:
         weight = (
@@ -51,7 +52,7 @@ class NearestNeighboursModel(_VoteSettings, ClassifierModel):
     def _transform(self, df: DataFrame) -> DataFrame:
         s = self.settings
         queries = drop_missing(df, s.features).select(coordinates(s.features)).distinct()
-        voted = _with_vote(nearest(queries, s.points, Search(s.k, s.p)), F.col("neighbours"), F.lit(s.weighting))
+        voted = _with_vote(nearest(queries, s.points, Search(s.k, s.p)), F.lit(s.weighting))
         results = voted.selectExpr(
             "_at",
             "size(filter(neighbours, voter -> voter.point.label = 1)) AS votes",
@@ -102,7 +103,7 @@ class NearestNeighbours(_VoteSettings, Classifier):
             search = Search(max(rule["k"] for rule in rules), settings[numbers[0]].p, apart=FOLD)
             every_rule = F.inline(array_literal(rules, "struct<candidate_no: int, k: int, weighting: string>"))
             found = nearest(queries, points, search).select("*", every_rule)
-            return _with_vote(found.withColumn("voters", F.slice("neighbours", 1, "k")), F.col("voters"), F.col("weighting"))
+            return _with_vote(found.withColumn("neighbours", F.slice("neighbours", 1, "k")), F.col("weighting"))
 
         by_distance = grouped(candidates, lambda number: settings[number].p)
         return union_all(concurrently(patterns.frame.sparkSession, scores, by_distance.values()))

@@ -83,7 +83,7 @@ def held_out_margins(
     records = ({"candidate_no": number, FOLD: fold, "_w": w.tolist()} for (number, fold), w in weights.items())
     models = from_records(patterns.frame.sparkSession, records, f"candidate_no int, {FOLD} int, _w array<double>")
     terms = (f"_w[{position}] * {term}" for position, term in enumerate(["1", *map(quoted, features)]))
-    # A search batch holds a limited number of candidates, which bounds the broadcast.
+    # The broadcast has one short row per candidate and fold, however many patterns there are.
     return patterns.frame.join(F.broadcast(models), FOLD).withColumn("margin", F.expr(" + ".join(terms))).drop("_w")
 
 

@@ -50,7 +50,7 @@ SQUARED_HINGE = Loss(
 
 @dataclass(frozen=True)
 class Problem:
-    """Summed loss + ``l1`` * sum|w| + ``l2`` * sum(w²) / 2, over all folds but one. The intercept is free."""
+    """Summed loss + ``l1`` * sum(abs(w)) + ``l2`` * sum(w**2) / 2, over all folds but one. The intercept is free."""
 
     l1: float = 0.0
     l2: float = 0.0

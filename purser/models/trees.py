@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from itertools import pairwise
 from types import SimpleNamespace
 from typing import NamedTuple
@@ -35,8 +35,8 @@ from purser.models.base import (
     merged_counts,
     with_probability,
 )
-from purser.models.branches import UNLIMITED, Branches, Growth, Layout, Pruning, grow, summed_shares
-from purser.models.shards import block_columns
+from purser.models.branches import UNLIMITED, Branches, Grower, Growth, Layout, Pruning, summed_shares
+from purser.models.shards import MAX_TASK_PATTERNS, block_columns
 from purser.models.trunks import NODE, RULE_TYPE, TRUNK_SCHEMA, descend_trunks, grow_trunks
 from purser.operators.joins import cogroup_in_tiles, lookup
 from purser.operators.relational import drop_missing, union_all
@@ -45,13 +45,12 @@ from purser.runtime import Measured, checkpoint, materialize, ship_package, shuf
 from purser.sources.tables import from_records
 from purser.stages import Setting
 
-# Trees of few patterns are grown together, up to this many patterns in all.
-GROVE_PATTERNS = 100_000
+# Trees of few patterns share a task, but not so many that fewer tasks than this have work.
 MIN_GROVES = 16
 SCORING_TILE_ROWS = 100_000
 
 _BRANCH_SCHEMA = (
-    "grove int, node string, n_trees int, column array<bigint>, threshold array<double>, "
+    "grove int, node string, root array<bigint>, column array<bigint>, threshold array<double>, "
     "child array<bigint>, weight array<double>, share array<double>"
 )
 
@@ -65,10 +64,11 @@ class _Grove(NamedTuple):
     last_tree: int
 
 
-def _plan_groves(growths: Sequence[Growth], folds: Sequence[int], sizes: Iterable[int], most: int) -> list[_Grove]:
+def _plan_groves(growths: Sequence[Growth], folds: Sequence[int], sizes: set[int], most: int) -> list[_Grove]:
     """Groves of at most ``most`` trees, such that every forest size is a whole number of them."""
     spread = math.ceil(len(growths) * len(folds) * max(sizes) / MIN_GROVES)
-    ends = sorted({*sizes, *range(0, max(sizes), max(min(most, spread), 1))})
+    step = max(min(most, spread), 1)
+    ends = [*(end for low, high in pairwise([0, *sorted(sizes)]) for end in range(low, high, step)), max(sizes)]
     return [
         _Grove(growth, fold, end - start, end) for growth in growths for fold in folds for start, end in pairwise(ends)
     ]
@@ -80,7 +80,9 @@ def _groves_holding_out(groves: Sequence[_Grove], fold: Column) -> Column:
     return F.explode(F.get(array_literal(numbers, "array<int>"), fold - NO_FOLD))
 
 
-def _grow_branches(rows: DataFrame, groves: Sequence[_Grove], layout: Layout, pruning: Pruning, resample: bool):
+def _grow_branches(
+    rows: DataFrame, groves: Sequence[_Grove], layout: Layout, pruning: Pruning, resample: bool
+) -> DataFrame:
     """Finish every node in the task that its patterns are shuffled to."""
     ship_package(rows.sparkSession)
 
@@ -91,14 +93,10 @@ def _grow_branches(rows: DataFrame, groves: Sequence[_Grove], layout: Layout, pr
         x = as_matrix(node_rows["x"])
         order = np.lexsort(x.T)
         n, positives = (node_rows[name].to_numpy()[order] for name in ("n", "positives"))
-        by_label = np.tile(np.r_[positives, n - positives], (n_trees, 1))
-        if resample and growth.bootstrap:
-            by_label = rng.multinomial(n.sum(), by_label / n.sum())
-        positives, negatives = np.hsplit(by_label, 2)
-        below = pruning._replace(max_depth=pruning.max_depth - len(node))
-        grown = grow(x[order], positives + negatives, positives, layout, growth, below, rng)
+        grower = Grower(x[order], layout, growth, pruning._replace(max_depth=pruning.max_depth - len(node)), rng)
+        grown = grower.grow(n, positives, n_trees, resample and growth.bootstrap)
         arrays = {name: as_list_array(values, [len(values)]) for name, values in grown._asdict().items()}
-        return pa.table({name: node_rows[name][:1] for name in NODE} | {"n_trees": np.int32([n_trees])} | arrays)
+        return pa.table({name: node_rows[name][:1] for name in NODE} | arrays)
 
     n_tasks = 2 * shuffle_partitions(rows.sparkSession)
     placed = rows.withColumn("task", F.pmod(F.col("grove") + F.crc32("node"), n_tasks).cast("int"))
@@ -115,7 +113,7 @@ def _leaf_shares(
         trees = Branches(*(branch[name][0].values.to_numpy() for name in Branches._fields))
         depth, above = len(branch["node"][0].as_py()), arrivals["above"][0].as_py()
         below = [Pruning(p.max_depth - depth if above >= p.min_split else -1, p.min_split) for p in prunings]
-        sums = summed_shares(trees, branch["n_trees"][0].as_py(), as_matrix(arrivals["x"]), n_numbers, below)
+        sums = summed_shares(trees, as_matrix(arrivals["x"]), n_numbers, below)
         return arrivals.select(kept).append_column("shares", as_list_array(sums, np.full(len(sums), len(prunings))))
 
     at_roots = rows.withColumns({"node": F.lit(""), "above": F.lit(math.inf)})
@@ -155,7 +153,7 @@ class RandomForest(WithCategories, Classifier):
     min_leaf = Setting("the fewest rows in a leaf", 1)
     min_split = Setting("the fewest rows in a node that is split", 2)
     seed = Setting("decides the samples, features and random thresholds", 0)
-    task_patterns = Setting("the most patterns of a node that is finished within one task", 500_000)
+    task_patterns = Setting("the most patterns of a node that is finished within one task", MAX_TASK_PATTERNS)
 
     @staticmethod
     def _growth(s: SimpleNamespace, n_features: int) -> Growth:
@@ -179,8 +177,7 @@ class RandomForest(WithCategories, Classifier):
         growths = list(dict.fromkeys(self._growth(s, layout.n_features) for s in forests))
         depths, splits = zip(*map(self._pruning, forests))
         loosest = Pruning(max(depths), min(splits))
-        together = min(GROVE_PATTERNS, limit) // patterns.n_patterns
-        groves = _plan_groves(growths, folds, {s.n_trees for s in forests}, together)
+        groves = _plan_groves(growths, folds, {s.n_trees for s in forests}, limit // patterns.n_patterns)
 
         rows = (
             block_columns(patterns.frame, self.input_array())

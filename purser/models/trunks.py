@@ -100,7 +100,9 @@ def grow_trunks(rows: DataFrame, rule: Column, layout: Layout, max_patterns: int
 
     rows, levels, settled = checkpoint(_resampled(rows, rule)), [], []
     while True:
-        sizes = rows.groupBy(*NODE).agg(F.count("*"), F.sum("n"), F.sum("positives")).toDF(*NODE, "size", "weight", "ones")
+        sizes = rows.groupBy(*NODE).agg(
+            F.count("*").alias("size"), F.sum("n").alias("weight"), F.sum("positives").alias("ones")
+        )
         large = materialize(sizes.where(F.col("size") > max_patterns).withColumn("tried", tried))
         if large.n_rows == 0:
             return levels, union_all([*settled, rows])

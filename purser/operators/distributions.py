@@ -35,7 +35,8 @@ def histogram(df: DataFrame, column: str, bins: int = 20, by: Sequence[str] = ()
     values = _values(df, column, by)
     lowest, highest = F.min("_value"), F.max("_value")
     padding = F.when(lowest == highest, 0.5).otherwise(0.0)
-    spans = materialize_summary(values.groupBy(*by).agg((lowest - padding).alias("_low"), (highest + padding).alias("_high")))
+    ends = (lowest - padding).alias("_low"), (highest + padding).alias("_high")
+    spans = materialize_summary(values.groupBy(*by).agg(*ends))
 
     low, high, bin_no = F.col("_low"), F.col("_high"), F.col("bin_no")
     binned = lookup(values, spans, by).withColumn("bin_no", bin_in_range("_value", low, high, bins))

@@ -7,17 +7,19 @@ from itertools import accumulate
 from typing import Any
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import RFormula
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from purser.functions.columns import as_column
 from purser.functions.recode import indicators, map_values
 from purser.operators.joins import lookup
 from purser.operators.ordering import row_index
-from purser.operators.relational import all_known, drop_missing, known, melt
+from purser.operators.relational import all_known, drop_missing, known, melt, nulls_for_non_finite
 from purser.runtime import Measured, checkpoint
-from purser.stages import Setting, Stage
+from purser.stages import Setting, Stage, fit_transform
 
 MAX_DUMMY_COLUMNS = 1000
 _ENTRY_BYTES = 24
@@ -79,22 +81,19 @@ def assemble_features(
 ) -> DataFrame:
     """Append an MLlib vector of ``numbers`` and the one-hot form of code columns of the given sizes.
 
-    A null code sets no indicator. A missing number makes the whole vector null.
+    A null code sets no indicator. A missing number makes the whole vector null. MLlib's own assembler would
+    describe every indicator in the schema, which a large vocabulary does not allow.
     """
-    sizes = {name: size for name, size in (code_sizes or {}).items() if size > 0}
-    slots, blocks = [f"_slot_{name}" for name in sizes], [f"_block_{name}" for name in sizes]
-    if sizes:
-        # One extra last level stands for "no code" and is the one that the encoder drops.
-        levels = (
-            F.coalesce(as_column(name), F.lit(size))
-            .cast("double")
-            .alias(slot, metadata={"ml_attr": {"type": "nominal", "num_vals": size + 1}})
-            for slot, (name, size) in zip(slots, sizes.items())
-        )
-        df = df.select("*", *levels)
-        df = OneHotEncoder(inputCols=slots, outputCols=blocks).fit(df).transform(df)
-    df = VectorAssembler(inputCols=[*numbers, *blocks], outputCol=output, handleInvalid="keep").transform(df)
-    return df.withColumn(output, F.when(all_known(df, numbers), F.col(output))).drop(*slots, *blocks)
+    code_sizes = code_sizes or {}
+    *starts, size = accumulate(code_sizes.values(), initial=len(numbers))
+    indicator_slots = (as_column(name) + start for name, start in zip(code_sizes, starts))
+    slots = F.array_compact(F.array(*map(F.lit, range(len(numbers))), *indicator_slots))
+    values = F.array(*(as_column(name).cast("double") for name in numbers), *[F.lit(1.0)] * len(starts))
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": slots, "values": F.slice(values, 1, F.size(slots))}
+    sparse = F.struct(*(value.alias(name) for name, value in fields.items()))
+    # Parsing is the one built-in way to give a struct the vector type without leaving the JVM.
+    vector = F.from_json(F.to_json(F.struct(sparse.alias("vector"))), T.StructType().add("vector", VectorUDT()))
+    return df.withColumn(output, F.when(all_known(df, numbers), vector["vector"]))
 
 
 def sorted_levels(df: DataFrame, column: str) -> list:
@@ -157,3 +156,13 @@ def design_matrix(
         dummies |= indicators(name, levels)
     named = (dummy.alias(name) for name, dummy in dummies.items())
     return complete.select(*keep, F.lit(1).alias("intercept"), *named, *numbers)
+
+
+def formula_vectors(df: DataFrame, formula: str, factors: Sequence[str] = ()) -> DataFrame:
+    """Append MLlib ``features`` and ``label`` by an R-style formula, such as ``y ~ age + sex + sex:pclass``.
+
+    Text columns and the numeric ``factors`` are categories whose first level is the baseline. Rows with a
+    missing term are left out.
+    """
+    typed = nulls_for_non_finite(df).withColumns({name: as_column(name).cast("string") for name in factors})
+    return fit_transform(RFormula(formula=formula, stringIndexerOrderType="alphabetDesc", handleInvalid="skip"), typed)

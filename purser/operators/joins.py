@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from purser.functions.columns import as_column, quoted
-from purser.runtime import Measured, materialize, ship_package, shuffle_partitions
+from purser.runtime import Measured, materialize, materialize_summary, ship_package, shuffle_partitions
 
 MAX_BROADCAST_BYTES = 32 << 20
 MAX_HOT_KEYS = 2000
@@ -82,15 +82,13 @@ def cogroup_in_tiles(
     def slice_counts(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy(*key).agg(F.ceil(F.count("*") / tile_rows).alias(f"_n_{name}"))
 
-    counts = slice_counts(left, "left").join(slice_counts(right, "right"), list(key))
+    counts = materialize_summary(slice_counts(left, "left").join(slice_counts(right, "right"), list(key)))
 
-    def tiles(side: DataFrame, own: str, other: str):
+    def tiles(side: DataFrame, own: str, other: str) -> GroupedData:
         columns = [as_column(name) for name in side.columns]
-        own_slice = F.when(F.col(f"_n_{own}") == 1, 0).otherwise(F.pmod(F.xxhash64(*columns), f"_n_{own}"))
-        other_slices = F.explode(F.sequence(F.lit(0), F.col(f"_n_{other}") - 1))
-        tiled = side.join(counts, list(key)).select(
-            *columns, own_slice.alias(f"_{own}"), other_slices.alias(f"_{other}")
-        )
+        own_slice = F.pmod(F.xxhash64(*columns), f"_n_{own}").alias(f"_{own}")
+        other_slices = F.explode(F.sequence(F.lit(0), F.col(f"_n_{other}") - 1)).alias(f"_{other}")
+        tiled = lookup(side, counts, key).select(*columns, own_slice, other_slices)
         # Renaming tells the sides apart when both come from one table. A fixed number of partitions keeps
         # Spark from merging tiles that are small in bytes but slow to process.
         tile = [*key, "_left", "_right"]

@@ -10,6 +10,7 @@ The result is exact whatever the sample was; the sample only decides how evenly
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from purser.functions.arrays import as_list_array, as_matrix
-from purser.functions.columns import as_column
+from purser.functions.columns import as_column, quoted
 from purser.operators.joins import cogroup_in_tiles, lookup
 from purser.operators.relational import drop_missing
 from purser.runtime import Measured, checkpoint, materialize, ship_package
@@ -86,7 +87,7 @@ class _Cells:
 
     @classmethod
     def around(cls, points: Measured, k: int) -> _Cells:
-        stride = max(CELL_POINTS // SAMPLES_PER_CELL, -(-points.n_rows // MAX_SAMPLE))
+        stride = max(CELL_POINTS // SAMPLES_PER_CELL, math.ceil(points.n_rows / MAX_SAMPLE))
         sampled = points.frame.where(F.pmod(F.xxhash64("_at", "_point"), stride) == 0).select("_at").toArrow()
         regions, nodes = [as_matrix(sampled["_at"]) if sampled.num_rows else np.empty((0, 1))], []
         for sample in regions:
@@ -143,7 +144,9 @@ def coordinates(columns: Sequence[str]) -> Column:
 
 def smallest_keys(df: DataFrame, group: Sequence[str], key: str, k: int) -> DataFrame:
     """The k rows with the smallest keys of each group. Spark thins every partition before the shuffle."""
-    position = F.row_number().over(Window.partitionBy(*map(as_column, group)).orderBy(key))
+    columns = [as_column(name) for name in group]
+    # Leading with a hash lets the sort settle nearly every comparison on its first eight bytes.
+    position = F.row_number().over(Window.partitionBy(F.xxhash64(*columns), *columns).orderBy(key))
     return df.withColumn("_position", position).where(F.col("_position") <= k).drop("_position")
 
 
@@ -192,7 +195,6 @@ def knn_join(
     points = drop_missing(others, columns).select(coordinates(columns), key, *carry)
     points = smallest_keys(points, ["_at"], key, search.k).select("_at", F.struct(key, *carry).alias("_point"))
     found = materialize(nearest(located.select("_at").distinct(), materialize(points), search))
-    pairs = lookup(located, found, ["_at"]).select(*rows.columns, F.posexplode("neighbours").alias("_no", "_pair"))
-    return pairs.select(
-        *rows.columns, (F.col("_no") + 1).alias("neighbour_no"), "_pair.distance", F.col("_pair.point").alias("neighbour")
-    )
+    pairs = lookup(located, found, ["_at"]).selectExpr("*", "posexplode(neighbours) AS (_position, _pair)")
+    appended = "_position + 1 AS neighbour_no", "_pair.distance", "_pair.point AS neighbour"
+    return pairs.selectExpr(*map(quoted, rows.columns), *appended)

@@ -56,7 +56,7 @@ class _Ranges:
 
     @staticmethod
     def _sample_cuts(keyed: DataFrame, n_rows: int) -> str:
-        wanted = max(4 * shuffle_partitions(keyed.sparkSession), n_rows // MAX_RANGE_ROWS)
+        wanted = max(shuffle_partitions(keyed.sparkSession), n_rows // MAX_RANGE_ROWS)
         n_ranges = min(wanted, n_rows // MIN_RANGE_ROWS, MAX_RANGES)
         if n_ranges < 2:
             return "[]"
@@ -80,10 +80,14 @@ class _Ranges:
                 carry.append((carry[-1] if spans_range else 0) + (tail or 0))
         return carries
 
-    def offset(self, carry: list[int]) -> Column:
-        """A row's part of :meth:`carried`: nothing, unless its group began in an earlier range."""
+    def shuffled(self, carries: Mapping[str, list[int]]) -> DataFrame:
+        """The rows with a partition per range. Each carry becomes a column, 0 for groups that begin later."""
         continues = F.col("_key.k0") == F.get(self.cuts, F.col("_range") - 1)["k0"]
-        return F.when(continues, F.get(array_literal(carry, "bigint"), "_range")).otherwise(0)
+        offsets = {
+            name: F.when(continues, F.get(array_literal(carry, "bigint"), "_range")).otherwise(0)
+            for name, carry in carries.items()
+        }
+        return self.rows.withColumns(offsets).drop("_key").repartitionById(len(self.cut_groups) + 1, "_range")
 
 
 def row_index(
@@ -93,10 +97,13 @@ def row_index(
     output: str = "row_no",
     n_rows: int | None = None,
 ) -> DataFrame:
-    """Append every row's zero-based position in its group. Passing ``n_rows`` saves counting them."""
+    """Append every row's zero-based position in its group. Passing ``n_rows`` saves counting them.
+
+    The partitions of the result follow each other in sort order.
+    """
     ranges = _Ranges(df, order, by, n_rows)
     (carry,) = ranges.carried([F.lit(1)])
-    rows = ranges.rows.withColumn(output, ranges.offset(carry)).drop("_key")
+    rows = ranges.shuffled({output: carry})
     return rows.withColumn(output, F.col(output) + F.row_number().over(ranges.window) - 1).drop("_range")
 
 
@@ -110,7 +117,7 @@ def running_total(
     """Append sums of counts up to and including each row; ``totals`` maps new names to count columns."""
     ranges = _Ranges(df, order, by, n_rows)
     carries = ranges.carried([F.col(count) for count in totals.values()])
-    rows = ranges.rows.withColumns(dict(zip(totals, map(ranges.offset, carries)))).drop("_key")
+    rows = ranges.shuffled(dict(zip(totals, carries)))
     so_far = ranges.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = {name: F.col(name) + F.sum(count).over(so_far) for name, count in totals.items()}
     return rows.withColumns(sums).drop("_range")
@@ -124,10 +131,11 @@ def keys_at(df: DataFrame, order: Sequence[ColumnOrName], positions: Sequence[in
     ranges = _Ranges(df, order, (), n_rows)
     (carry,) = ranges.carried([F.lit(1)])
     in_wanted = F.col("_range").isin({bisect_right(carry, position) - 1 for position in positions})
-    position = ranges.offset(carry) + F.row_number().over(ranges.window) - 1
-    numbered = ranges.rows.where(in_wanted).select(position.alias("position"), "_key.k1")
+    position = F.col("_before") + F.row_number().over(ranges.window) - 1
+    numbered = ranges.shuffled({"_before": carry}).where(in_wanted).select(position, sort_key(order))
+    numbered = numbered.toDF("position", "key")
     found = dict(numbered.where(F.col("position").isin(list(positions))).collect())
-    fields = numbered.schema["k1"].dataType.fields
+    fields = numbered.schema["key"].dataType.fields
     return [
         sort_key([F.lit(value).cast(field.dataType) for value, field in zip(found[position], fields)])
         for position in positions

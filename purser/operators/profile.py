@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from purser.functions.columns import as_column
 from purser.operators.joins import attach_group_stat
 from purser.operators.ordering import row_index
-from purser.operators.quantiles import SKETCH_ACCURACY, commonest, median, value_counts
+from purser.operators.quantiles import MAX_SKETCHES, SKETCH_ACCURACY, commonest, median, value_counts
 from purser.operators.relational import columns_of_type, drop_missing, known, melt
 from purser.runtime import checkpoint, materialize
 
@@ -98,7 +98,7 @@ def approximate_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             quartiles = F.lit(None).cast("array<double>")
         return {"n_known": F.count(value), "n_distinct": F.hll_sketch_estimate(sketch), "quartiles": quartiles}
 
-    return _row_per_column(df, columns, describe).select(
+    return _row_per_column(df.coalesce(MAX_SKETCHES), columns, describe).select(
         "column_name",
         "n_known",
         F.least("n_distinct", "n_known").alias("n_distinct"),

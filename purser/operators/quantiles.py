@@ -15,7 +15,9 @@ from purser.runtime import Measured, materialize
 
 # Spark's exact percentile keeps the distinct values of a group in the memory of one task.
 MAX_BUFFERED_VALUES = 500_000
-SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 4000
+# One task merges the sketches of all partitions, so a table is read in no more partitions than this.
+MAX_SKETCHES = 8192
 
 
 def value_counts(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
@@ -53,9 +55,9 @@ def _quantiles_by_position(counts: Measured, shares: Sequence[float], by: Sequen
 
 
 def approximate_quantiles(df: DataFrame, column: str, shares: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
-    """Like :func:`quantiles` in one pass: values of the column whose rank is right to within 0.01%."""
+    """Like :func:`quantiles` in one pass: values of the column whose rank is right to within 0.025%."""
     estimate = F.percentile_approx(known(df, column).cast("double"), list(shares), SKETCH_ACCURACY)
-    return df.groupBy(*by).agg(estimate.alias("quantiles"))
+    return df.coalesce(MAX_SKETCHES).groupBy(*by).agg(estimate.alias("quantiles"))
 
 
 def median(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:

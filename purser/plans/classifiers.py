@@ -128,7 +128,8 @@ def classifier_leaderboard(spark: SparkSession, input_dir: str, output_dir: str
     # The neighbour model's patterns hold all that the others need, so the rows are condensed only once.
     ranking, models = leaderboard(CLASSIFIERS, CLASSIFIERS["knn"].condense(passengers))
     write_predictions(models["random_forest"].transform(passengers.where(IS_SCORE)), files.join(folder, "predictions"))
-    return ranking.select("model_name", "n_rows", "n_correct", as_percent("n_correct", "n_rows").alias("score"), "place")
+    score = as_percent("n_correct", "n_rows").alias("score")
+    return ranking.select("model_name", "n_rows", "n_correct", score, "place")
 
 
 def _numbered_submission(spark: SparkSession, input_dir: str, folder: str, classifier: Classifier) -> DataFrame:
@@ -152,7 +153,8 @@ def tuned_knn_submission(spark: SparkSession, input_dir: str, output_dir: str |
 def baseline_submission(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The yardstick for every model, in which exactly the women survive. Writes ``predictions``."""
     folder = output_folder(spark, output_dir, "baseline_submission")
-    guesses = read_manifest(spark, input_dir, "score").select("passenger_id", flag(F.col("sex") == "female").alias(LABEL))
+    is_woman = flag(F.col("sex") == "female")
+    guesses = read_manifest(spark, input_dir, "score").select("passenger_id", is_woman.alias(LABEL))
     write_predictions(guesses, files.join(folder, "predictions"), label=LABEL)
     return guesses
 

@@ -84,7 +84,8 @@ def _with_holdout(design: DataFrame) -> DataFrame:
 
 def _fit_machines(split: DataFrame) -> list[KernelSvmModel]:
     patterns = MACHINE.condense(split.where("NOT held_out"))
-    return concurrently(split.sparkSession, lambda kernel: MACHINE.changed(kernel=kernel).fit_patterns(patterns), KERNELS)
+    machines = [MACHINE.changed(kernel=kernel) for kernel in KERNELS]
+    return concurrently(split.sparkSession, lambda machine: machine.fit_patterns(patterns), machines)
 
 
 def _scored_by_each(machines: list[KernelSvmModel], rows: DataFrame) -> DataFrame:

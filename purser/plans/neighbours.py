@@ -31,4 +31,5 @@ def approx_nearest_passengers(spark: SparkSession, input_dir: str) -> DataFrame:
     score, train = (read_manifest(spark, input_dir, dataset) for dataset in ("score", "train"))
     in_place = ScaleStandard(columns={name: name for name in NUMERIC_ATTRIBUTES})
     scale = in_place.fit(drop_missing(train, NUMERIC_ATTRIBUTES)).transform
-    return knn_join(scale(score), scale(train), NUMERIC_ATTRIBUTES, APPROXIMATE_SEARCH, "passenger_id").selectExpr(*_PAIR)
+    pairs = knn_join(scale(score), scale(train), NUMERIC_ATTRIBUTES, APPROXIMATE_SEARCH, "passenger_id")
+    return pairs.selectExpr(*_PAIR)

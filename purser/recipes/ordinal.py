@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, Transformer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from purser.functions.numeric import bin_edges, interaction, truncate
 from purser.functions.recode import map_values
@@ -37,10 +38,16 @@ def age_fill_by_sex_and_class(per_dataset: bool = False) -> FillMedian:
 class OrdinalCodes(Stage, Transformer):
     """Bands and codes the filled attributes."""
 
+    keep_top_raw = Setting("give ages beyond the last edge in years and not as one band", False)
+
     def _transform(self, df: DataFrame) -> DataFrame:
+        years = truncate("age")
+        age_band = bin_edges(years, AGE_EDGES)
+        if self.settings.keep_top_raw:
+            age_band = F.when(years > AGE_EDGES[-1], years.try_cast("int")).otherwise(age_band)
         codes = {
             "sex_code": map_values("sex", SEX_CODES),
-            "age_band": bin_edges(truncate("age"), AGE_EDGES),
+            "age_band": age_band,
             "fare_band": bin_edges("fare", FARE_EDGES),
             "port_code": map_values("embarked", PORT_CODES),
             "title_code": map_values("title_group", TITLE_CODES, default=0),
@@ -49,11 +56,11 @@ class OrdinalCodes(Stage, Transformer):
         return with_word_title(df).withColumns(codes).withColumn("age_class", interaction("age_band", "pclass"))
 
 
-def recipe_ordinal(per_dataset: bool = False) -> Pipeline:
+def recipe_ordinal(per_dataset: bool = False, keep_top_raw: bool = False) -> Pipeline:
     """Fill age, fare and port, then append :data:`ORDINAL_FEATURES`."""
     fills = [
         age_fill_by_sex_and_class(per_dataset),
         FillMedian(column="fare", by=own_table(per_dataset)),
         port_fill(per_dataset),
     ]
-    return Pipeline(stages=[Independent(estimators=fills), OrdinalCodes()])
+    return Pipeline(stages=[Independent(estimators=fills), OrdinalCodes(keep_top_raw=keep_top_raw)])

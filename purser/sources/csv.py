@@ -46,7 +46,7 @@ def write_indexed_csv(df: DataFrame, path: str, order: Sequence[ColumnOrName]) -
     The files, taken in name order, hold the rows in order.
     """
     numbered = checkpoint(row_index(df, order).select("row_no", *map(as_column, df.columns)))
-    write_csv(numbered.orderBy("row_no"), path)
+    write_csv(numbered.sortWithinPartitions("row_no"), path)
     return numbered
 
 

@@ -49,14 +49,21 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a file or folder to a path that is still free."""
+    (system, source), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(source, target):
+        raise OSError(f"could not move {path} to {new_path}")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears under its name only once it is complete."""
-    system, location = _locate(spark, path)
-    _, draft = _locate(spark, join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}"))
-    stream = system.create(draft, False)
+    draft = join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
+    system, location = _locate(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(content)
     finally:
         stream.close()
-    if not system.rename(draft, location):
-        raise OSError(f"could not create {path}")
+    rename(spark, draft, path)

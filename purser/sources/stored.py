@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,11 +17,17 @@ _SPARK_OUTPUT = ("part-", ".part-", "_", "._", ".spark-staging")
 
 
 def replacing(df: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier Spark output at ``path``, but refuses to touch anything else."""
-    foreign = [name for name in files.names_in(df.sparkSession, path) if not name.startswith(_SPARK_OUTPUT)]
-    if foreign:
+    """A writer for an emptied ``path``. Nothing is deleted: an earlier output is kept in ``_superseded`` beside it.
+
+    A folder that holds anything but Spark's output is left alone and stops the job.
+    """
+    present = files.names_in(df.sparkSession, path)
+    if foreign := [name for name in present if not name.startswith(_SPARK_OUTPUT)]:
         raise FileExistsError(f"{path} holds {foreign[0]}, which is not the output of an earlier run")
-    return df.write.mode("overwrite")
+    if present:
+        parent, name = posixpath.split(path.rstrip("/"))
+        files.rename(df.sparkSession, path, files.join(parent, "_superseded", f"{name}-{uuid.uuid4().hex}"))
+    return df.write.mode("append")
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

@@ -56,7 +56,8 @@ def test_codes_act_like_their_indicators(spark):
     coded = ROWS.assign(code=ROWS.a.where(ROWS.a < 4).astype("Int64"))
     scored = to_pandas(fit_transform(Logistic(features=["b"], categories=["code"], label="y"), to_spark(spark, coded)))
     expanded = np.c_[ROWS.b, np.eye(5)[ROWS.a][:, :4]]
-    assert scored.probability.tolist() == pytest.approx(logit_chance(newton_logit(expanded, Y, 1.0), expanded), abs=2e-3)
+    expected = logit_chance(newton_logit(expanded, Y, l2=1.0), expanded)
+    assert scored.probability.tolist() == pytest.approx(expected, abs=2e-3)
 
 
 def test_logit_summary(spark, rows):
@@ -99,7 +100,8 @@ def test_squared_hinge_reaches_its_minimum(rows):
 
 
 def test_naive_bayes_agrees_with_mllib(rows):
-    theirs = fit_transform(classification.NaiveBayes(labelCol="y", modelType="gaussian"), assemble_features(rows, FEATURES))
+    gaussian = classification.NaiveBayes(labelCol="y", modelType="gaussian")
+    theirs = fit_transform(gaussian, assemble_features(rows, FEATURES))
     expected = [chances[1] for chances in values(theirs, "probability")]
     assert values(fit_transform(NaiveBayes(**INPUTS), rows), "probability") == pytest.approx(expected, abs=1e-8)
 

@@ -65,7 +65,8 @@ def assert_submission(folder, expected, numbered=False):
     assert list(written) == ["row_no"] * numbered + ["PassengerId", "Survived"]
     assert sorted(written.PassengerId) == sorted(expected.passenger_id)
     if "prediction" in expected:
-        np.testing.assert_array_equal(written.set_index("PassengerId").Survived[expected.passenger_id], expected.prediction)
+        by_id = written.set_index("PassengerId").Survived
+        np.testing.assert_array_equal(by_id[expected.passenger_id], expected.prediction)
 
 
 def test_logistic_scores_and_coefficients(spark, odd_tables, yardstick):
@@ -153,7 +154,8 @@ def test_logit_submission_summary_and_residuals(spark, odd_tables, yardstick, de
     expected = design.set_index(ROW_KEY).chance["score"].reindex(yardstick.scoring.passenger_id)
     np.testing.assert_allclose(scored.probability, expected, atol=1e-10)
     np.testing.assert_allclose(read_csv_folder(tmp_path / "probabilities").probability, expected, atol=1e-10)
-    summary, residuals = formula.logit_summary(spark, odd_tables).first(), to_pandas(formula.logit_residuals(spark, odd_tables))
+    summary = formula.logit_summary(spark, odd_tables).first()
+    residuals = to_pandas(formula.logit_residuals(spark, odd_tables))
     assert read_csv_folder(tmp_path / "summary").n_rows.tolist() == [len(residuals)] * 8
     assert residuals.probability.sum() == pytest.approx(residuals.survived.sum())
     assert (residuals.residual**2).sum() == pytest.approx(-2 * summary.log_likelihood)
@@ -181,7 +183,8 @@ def test_three_machines_and_their_surfaces(spark, odd_tables, design, tmp_path):
 
 
 def test_formula_forest_nears_the_best_possible_accuracy(spark, odd_tables, design):
-    scored, shares = to_pandas(formula.formula_forest_accuracy(spark, odd_tables)), design.dropna().groupby(DESIGN_COLUMNS)
+    scored = to_pandas(formula.formula_forest_accuracy(spark, odd_tables))
+    shares = design.dropna().groupby(DESIGN_COLUMNS)
     best = (0.5 + (shares.survived.transform("mean") - 0.5).abs()).mean()
     assert set(scored.accuracy) == {accuracy(scored)}
     assert best - 0.02 <= accuracy(scored) <= best + 1e-12

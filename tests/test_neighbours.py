@@ -66,7 +66,8 @@ def test_grid_search_equals_brute_force(spark, large_table_methods):
     def fold_accuracy(candidate, fold):
         held_out, fitted = rows[folds == fold], rows[folds != fold]
         every = distances(held_out, fitted, candidate.p)
-        return np.mean([vote(gaps, fitted.y.to_numpy(), candidate.k, candidate.weighting) for gaps in every] == held_out.y)
+        votes = [vote(gaps, fitted.y.to_numpy(), candidate.k, candidate.weighting) for gaps in every]
+        return np.mean(votes == held_out.y)
 
     expected = [np.mean([fold_accuracy(candidate, fold) for fold in range(5)]) for candidate in table.itertuples()]
     assert table.mean_accuracy.tolist() == pytest.approx(expected, abs=1e-12)

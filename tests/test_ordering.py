@@ -14,8 +14,8 @@ def table():
     """One group holds half of the rows, one has no name, and many have a single row."""
     rng = np.random.default_rng(3)
     groups = rng.choice(["hot"] * 300 + [None] * 50 + [f"g{number}" for number in range(250)], 900)
-    columns = {"id": np.arange(900) * 7, "group": groups, "x": rng.integers(0, 60, 900) / 4, "n": rng.integers(1, 9, 900)}
-    return pd.DataFrame(columns)
+    numbers = {"x": rng.integers(0, 60, 900) / 4, "n": rng.integers(1, 9, 900)}
+    return pd.DataFrame({"id": np.arange(900) * 7, "group": groups, **numbers})
 
 
 def test_row_index_and_running_total_per_group(spark, table, either_method):

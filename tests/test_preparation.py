@@ -6,9 +6,13 @@ import pytest
 from pyspark.ml import Pipeline
 
 from purser.operators import binning, encode, impute, scale
+from purser.recipes.ordinal import OrdinalCodes
 from purser.sources.saved_models import load_model, save_model
+from purser.sources.schemas import ATTRIBUTES, ddl
+from purser.sources.tables import from_records
 from purser.stages import fit_transform
 from tests.helpers import frame, to_pandas, values
+from tests.odd_tables import ORDINARY
 
 
 def numbers(spark, *given):
@@ -100,6 +104,21 @@ def test_codes_vectors_and_names_share_one_layout(spark):
     assert values(model.feature_names(["id"]), "feature_name", "feature_no") == ["id", "x=", "x=B", "x=b"]
 
 
+def test_a_formula_gives_the_same_design_as_listed_levels(spark):
+    cells = [(1, 1, 1, 30.0), (2, 0, 2, 4.5), (3, 1, 3, 9.0), (4, 0, None, 1.0), (5, 1, 2, nan)]
+    rows = frame(spark, "id int, y int, level int, x double", cells)
+    design = to_pandas(encode.design_matrix(rows, {"level": (1, {"second": 2, "third": 3})}, ["x"], keep=["id"]))
+    vectors = values(encode.formula_vectors(rows, "y ~ level + x", factors=["level"]), "features")
+    assert design.id.tolist() == [1, 2, 3]
+    assert [vector.toArray().tolist() for vector in vectors] == design[["third", "second", "x"]].to_numpy().tolist()
+
+
+def test_the_top_age_band_can_stay_in_years(spark):
+    rows = from_records(spark, ({**ORDINARY, "age": age} for age in (16.9, 64.0, 67.5)), ddl(ATTRIBUTES))
+    assert values(OrdinalCodes().transform(rows), "age_band", "age") == [0, 3, 4]
+    assert values(OrdinalCodes(keep_top_raw=True).transform(rows), "age_class", "age") == [0, 9, 201]
+
+
 def test_fitted_stages_survive_saving(spark, tmp_path):
     rows = frame(spark, "id int, g string, x double", [(1, "a", 0.1), (2, "a", None), (3, "b", 7), (4, None, None)])
     stages = [

@@ -37,13 +37,15 @@ def test_manifests_can_be_csv_files(spark, small_tables, tmp_path):
 
 def test_a_rerun_replaces_output_but_never_foreign_files(spark, tmp_path):
     scored = frame(spark, "passenger_id bigint, prediction int", [(1, 1), (2, None)])
-    for _ in range(2):
-        csv.write_predictions(scored, str(tmp_path))
-    assert list(read_csv_folder(tmp_path)) == ["PassengerId", "Survived"]
-    assert sorted(csv.read_predictions(spark, str(tmp_path)).collect()) == scored.collect()
-    (tmp_path / "notes.txt").write_text("keep me")
+    output = tmp_path / "predictions"
+    for rows in (scored.limit(1), scored):
+        csv.write_predictions(rows, str(output))
+    assert list(read_csv_folder(output)) == ["PassengerId", "Survived"]
+    assert sorted(csv.read_predictions(spark, str(output)).collect()) == scored.collect()
+    assert [len(read_csv_folder(kept)) for kept in (tmp_path / "_superseded").iterdir()] == [1]
+    (output / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError, match="notes.txt"):
-        csv.write_predictions(scored, str(tmp_path))
+        csv.write_predictions(scored, str(output))
 
 
 def test_exported_files_hold_the_rows_in_name_order(spark, small_tables, tmp_path):

@@ -45,7 +45,8 @@ def test_an_unlimited_tree_goes_deep_and_splits_without_gain(spark):
     alternating = spark.range(80).selectExpr("id", "id AS a", "id % 2 AS y")
     crosswise = spark.range(4).selectExpr("id", "id % 2 AS a", "id DIV 2 AS b", "int(id IN (1, 2)) AS y")
     for rows, features in [(alternating, ["a"]), (crosswise, ["a", "b"])]:
-        assert values(fit_transform(DecisionTree(features=features, label="y"), rows), "probability") == values(rows, "y")
+        scored = fit_transform(DecisionTree(features=features, label="y"), rows)
+        assert values(scored, "probability") == values(rows, "y")
 
 
 def test_thresholds_lie_between_values_and_models_survive_saving(spark, tmp_path):

@@ -78,7 +78,8 @@ def test_a_stopped_search_resumes_but_other_rows_start_afresh(rows, tmp_path):
 
     def search(among):
         grid, wanted = {"smoothing": [1e-9, 100.0]}, {"accuracy": metrics.accuracy, "auc": metrics.roc_auc}
-        return grid_search(Interruptible(**INPUTS), grid, among, "id", n_folds=2, metrics=wanted, progress_dir=str(tmp_path))
+        estimator = Interruptible(**INPUTS)
+        return grid_search(estimator, grid, among, "id", n_folds=2, metrics=wanted, progress_dir=str(tmp_path))
 
     with pytest.raises(InterruptedError):
         search(rows)
