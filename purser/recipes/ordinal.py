@@ -11,7 +11,7 @@ from purser.functions.recode import map_values
 from purser.operators.impute import FillMedian
 from purser.recipes.codes import PORT_CODES, SEX_CODES, is_alone, own_table, port_fill
 from purser.recipes.titles import with_word_title
-from purser.stages import Independent, Stage
+from purser.stages import Independent, Setting, Stage
 
 ORDINAL_FEATURES = [
     "pclass",
