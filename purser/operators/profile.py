@@ -12,7 +12,7 @@ from purser.functions.columns import as_column
 from purser.operators.joins import attach_group_stat
 from purser.operators.ordering import row_index
 from purser.operators.quantiles import MAX_SKETCHES, SKETCH_ACCURACY, commonest, median, value_counts
-from purser.operators.relational import columns_of_type, drop_missing, known, melt
+from purser.operators.relational import all_known, columns_of_type, drop_missing, known, melt
 from purser.runtime import checkpoint, materialize
 
 # 2**14 registers estimate a distinct count with a standard error below 1%.
