@@ -2,8 +2,9 @@
 
 The cost of a kernel machine grows with the cube of its points, so Spark first reduces the rows to a
 bounded number of weighted prototypes. If the rows have no more distinct values than that, these are
-the prototypes and the machine is exact; otherwise k-means merges close patterns, keeping their label
-counts. Each machine of a search is then solved in a task of its own.
+the prototypes and the machine is exact. Otherwise prototypes are drawn with priority for frequent
+patterns, and all other rows count towards the nearest one. The machines of a search are then solved in
+separate tasks.
 """
 
 from __future__ import annotations
@@ -14,12 +15,12 @@ from functools import partial
 from types import SimpleNamespace
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from purser.functions.arrays import as_matrix
 from purser.functions.columns import array_literal
+from purser.functions.draws import uniform
 from purser.models.base import (
     NO_FOLD,
     Candidates,
@@ -38,7 +39,7 @@ from purser.models.shards import Block, block_columns, fit_side_by_side
 from purser.operators.splits import FOLD
 from purser.stages import Setting
 
-_SCORING_ROWS = 256
+_SCORING_ROWS = 32
 _MAX_ITERATIONS = 60
 _GAP_TOLERANCE = 1e-6
 # Beyond this summed cost the penalty no longer moves the solution, while rounding errors would.
@@ -60,18 +61,29 @@ class Kernel:
         return cls(s.kernel, 1 / len(s.features) if s.gamma is None else s.gamma, s.degree)
 
     def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        # Adding up feature by feature makes a row's result independent of the other rows in its batch.
-        pairs = zip(left.T[:, :, None], right.T[:, None, :])
         if self.name == "rbf":
-            return np.exp(-self.gamma * sum((a - b) ** 2 for a, b in pairs))
-        product = sum(a * b for a, b in pairs)
+            return np.exp(-self.gamma * _squared_distances(left, right))
+        product = sum(np.outer(a, b) for a, b in zip(left.T, right.T))
         return product if self.name == "linear" else (self.gamma * product) ** self.degree
 
 
+def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    # Adding up feature by feature makes a row's result independent of the other rows in its batch.
+    return sum(np.subtract.outer(a, b) ** 2 for a, b in zip(left.T, right.T.copy()))
+
+
+def _pieces(x: np.ndarray) -> list[np.ndarray]:
+    return np.split(x, range(_SCORING_ROWS, len(x), _SCORING_ROWS))
+
+
+def _closest(points: np.ndarray, x: np.ndarray) -> np.ndarray:
+    return np.concatenate([_squared_distances(piece, points).argmin(axis=1) for piece in _pieces(x)])
+
+
 def _decision_values(kernel: Kernel, support: np.ndarray, machines: np.ndarray, x: np.ndarray) -> np.ndarray:
     """One row of margins per machine, which is given as its intercept and a weight per support point."""
-    chunks = (kernel(x[start : start + _SCORING_ROWS], support) for start in range(0, len(x), _SCORING_ROWS))
-    return np.hstack([[(gram * machine[1:]).sum(axis=1) + machine[0] for machine in machines] for gram in chunks])
+    grams = (kernel(piece, support) for piece in _pieces(x))
+    return np.hstack([[(gram * machine[1:]).sum(axis=1) + machine[0] for machine in machines] for gram in grams])
 
 
 def solve_machine(gram: np.ndarray, positive_cost: np.ndarray, negative_cost: np.ndarray) -> np.ndarray:
@@ -153,17 +165,20 @@ class KernelSvm(Classifier):
     gamma = Setting("the kernel's scale; by default 1 over the number of features", None)
     degree = Setting("the power of the polynomial kernel", 3)
     max_prototypes = Setting("the most points that a machine is solved on", 2048)
-    seed = Setting("decides where k-means starts", 0)
+    seed = Setting("decides which patterns become prototypes", 0)
 
     def _prototypes(self, patterns: Patterns) -> DataFrame:
+        """Label counts per fold at no more than ``max_prototypes`` points. Every row is counted at one of them."""
         s = self.settings
         rows = block_columns(patterns.frame, self.input_array())
-        if patterns.n_patterns > s.max_prototypes and rows.select("x").distinct().count() > s.max_prototypes:
-            points = rows.withColumn("features", array_to_vector("x"))
-            clusters = KMeans(k=s.max_prototypes, weightCol="n", initMode="random", maxIter=5, seed=s.seed).fit(points)
-            centres = array_literal([centre.tolist() for centre in clusters.clusterCenters()], "array<double>")
-            rows = clusters.transform(points).withColumn("x", F.get(centres, "prediction"))
-        return rows.groupBy("x", FOLD).agg(*merged_counts())
+        if patterns.n_patterns <= s.max_prototypes:
+            return rows
+        priority = F.col("n") / (1 - uniform(["x"], s.seed))
+        drawn = rows.groupBy("x").agg(*merged_counts()).orderBy(priority.desc()).limit(s.max_prototypes)
+        points = as_matrix(drawn.toArrow()["x"])
+        closest = batch_scored(rows, F.col("x"), partial(_closest, points)).cast("int")
+        moved = rows.withColumn("x", F.get(array_literal(points.tolist(), "array<double>"), closest))
+        return moved.groupBy("x", FOLD).agg(*merged_counts())
 
     def fit_patterns(self, patterns: Patterns) -> KernelSvmModel:
         s = self.settings

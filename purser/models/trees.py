@@ -10,7 +10,6 @@ minimum split size and cannot resample condensed rows.
 from __future__ import annotations
 
 import math
-import zlib
 from collections.abc import Sequence
 from itertools import pairwise
 from types import SimpleNamespace
@@ -32,6 +31,7 @@ from purser.models.base import (
     Patterns,
     WithCategories,
     batches_by,
+    fingerprint,
     merged_counts,
     with_probability,
 )
@@ -88,8 +88,8 @@ def _grow_branches(
 
     def finish(node_rows: pa.Table) -> pa.Table:
         grove_no, node = (node_rows[name][0].as_py() for name in NODE)
-        growth, held_out, n_trees, last_tree = groves[grove_no]
-        rng = np.random.default_rng([growth.seed, held_out - NO_FOLD, last_tree, zlib.crc32(node.encode())])
+        growth, _, n_trees, _ = grove = groves[grove_no]
+        rng = np.random.default_rng(int(fingerprint(grove, node), 16))
         x = as_matrix(node_rows["x"])
         order = np.lexsort(x.T)
         n, positives = (node_rows[name].to_numpy()[order] for name in ("n", "positives"))
