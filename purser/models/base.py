@@ -21,11 +21,13 @@ from purser.functions.columns import as_column
 from purser.functions.numeric import binarize, sigmoid
 from purser.operators.relational import drop_missing, union_all
 from purser.operators.splits import FOLD
-from purser.runtime import checkpoint, concurrently, ship_package, shuffle_partitions
+from purser.runtime import checkpoint, concurrently, ship_package, task_count
 from purser.stages import Setting, Stage
 
 NO_FOLD = -1
 NO_CODE = -1
+# A search does so much with each pattern that this many are already worth a task.
+SEARCH_TASK_PATTERNS = 400
 
 Candidates = Mapping[int, Mapping[str, Any]]
 
@@ -232,6 +234,7 @@ def score_folds(patterns: Patterns, inputs: Column, scorers: Sequence[FoldScorer
                         scored = own.drop_columns("x").append_column("margin", pa.array(margins, pa.float64()))
                         yield scored.append_column("candidate_no", pa.array(np.full(len(own), number, np.int32)))
 
-    rows = patterns.frame.select(FOLD, "n", "positives", inputs.alias("x")).repartition(shuffle_partitions(spark), "x")
+    rows = patterns.frame.select(FOLD, "n", "positives", inputs.alias("x"))
+    rows = rows.repartition(task_count(spark, patterns.n_patterns, SEARCH_TASK_PATTERNS), "x")
     scored = rows.mapInArrow(score, f"{FOLD} int, n bigint, positives bigint, margin double, candidate_no int")
     return with_margin(scored, F.col("margin"))

@@ -6,7 +6,6 @@ whole cross-validated search costs about as many passes over the patterns as a s
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from purser.functions.columns import array_literal, quoted
 from purser.models.base import NO_FOLD, Patterns
 from purser.operators.splits import FOLD
-from purser.runtime import checkpoint, shuffle_partitions
+from purser.runtime import checkpoint, task_count
 
 MAX_PASSES = 40
 STEP_TOLERANCE = 1e-8
@@ -153,9 +152,9 @@ def minimise(patterns: Patterns, features: Sequence[str], loss: Loss, problems:
         "n - positives AS negatives",
         *(f"double({term}) AS x{i}" for i, term in enumerate(["1", *map(quoted, features)])),
     )
-    n_tasks = math.ceil(patterns.n_patterns * len(problems) / _TASK_PAIRS)
+    n_tasks = task_count(design.sparkSession, patterns.n_patterns * len(problems), _TASK_PAIRS)
     if len(problems) > 1 and n_tasks > 1:
-        design = checkpoint(design.repartition(min(n_tasks, shuffle_partitions(design.sparkSession)), *design.columns))
+        design = checkpoint(design.repartition(n_tasks, *design.columns))
     design = design.coalesce(n_tasks)
     solutions = [Solution(problem, size) for problem in problems]
     upper = np.triu_indices(size)

@@ -25,6 +25,7 @@ from purser.functions.arrays import as_list_array, as_matrix
 from purser.functions.columns import array_literal
 from purser.models.base import (
     NO_FOLD,
+    SEARCH_TASK_PATTERNS,
     Candidates,
     Classifier,
     ClassifierModel,
@@ -41,7 +42,7 @@ from purser.models.trunks import NODE, RULE_TYPE, TRUNK_SCHEMA, descend_trunks,
 from purser.operators.joins import cogroup_in_tiles, lookup
 from purser.operators.relational import drop_missing, union_all
 from purser.operators.splits import FOLD
-from purser.runtime import Measured, checkpoint, materialize, ship_package, shuffle_partitions
+from purser.runtime import Measured, checkpoint, materialize, ship_package, shuffle_partitions, task_count
 from purser.sources.tables import from_records
 from purser.stages import Setting
 
@@ -81,9 +82,9 @@ def _groves_holding_out(groves: Sequence[_Grove], fold: Column) -> Column:
 
 
 def _grow_branches(
-    rows: DataFrame, groves: Sequence[_Grove], layout: Layout, pruning: Pruning, resample: bool
+    rows: DataFrame, groves: Sequence[_Grove], layout: Layout, pruning: Pruning, at_roots: bool
 ) -> DataFrame:
-    """Finish every node in the task that its patterns are shuffled to."""
+    """Finish every node in the task that its patterns are shuffled to. Rows ``at_roots`` are not yet resampled."""
     ship_package(rows.sparkSession)
 
     def finish(node_rows: pa.Table) -> pa.Table:
@@ -94,11 +95,11 @@ def _grow_branches(
         order = np.lexsort(x.T)
         n, positives = (node_rows[name].to_numpy()[order] for name in ("n", "positives"))
         grower = Grower(x[order], layout, growth, pruning._replace(max_depth=pruning.max_depth - len(node)), rng)
-        grown = grower.grow(n, positives, n_trees, resample and growth.bootstrap)
+        grown = grower.grow(n, positives, n_trees, at_roots and growth.bootstrap)
         arrays = {name: as_list_array(values, [len(values)]) for name, values in grown._asdict().items()}
         return pa.table({name: node_rows[name][:1] for name in NODE} | arrays)
 
-    n_tasks = 2 * shuffle_partitions(rows.sparkSession)
+    n_tasks = len(groves) if at_roots else max(len(groves), shuffle_partitions(rows.sparkSession))
     placed = rows.withColumn("task", F.pmod(F.col("grove") + F.crc32("node"), n_tasks).cast("int"))
     return placed.repartitionById(n_tasks, "task").groupBy("task", *NODE).applyInArrow(finish, _BRANCH_SCHEMA)
 
@@ -183,7 +184,7 @@ class RandomForest(WithCategories, Classifier):
             block_columns(patterns.frame, self.input_array())
             .withColumn("held_out", F.explode(array_literal(folds, "int")))
             .where(F.col(FOLD) != F.col("held_out"))
-            .repartition(shuffle_partitions(patterns.frame.sparkSession), "x")
+            .repartition(task_count(patterns.frame.sparkSession, patterns.n_patterns, SEARCH_TASK_PATTERNS), "x")
             .groupBy("held_out", "x")
             .agg(*merged_counts())
             .withColumn("grove", _groves_holding_out(groves, F.col("held_out")))
@@ -195,7 +196,7 @@ class RandomForest(WithCategories, Classifier):
             rules = array_literal([grove.growth._asdict() | loosest._asdict() for grove in groves], RULE_TYPE)
             levels, rows = grow_trunks(rows, F.get(rules, "grove"), layout, limit)
             trunks = materialize(union_all([trunks.frame, *levels]))
-        return groves, trunks, checkpoint(_grow_branches(rows, groves, layout, loosest, resample=fits_in_tasks))
+        return groves, trunks, checkpoint(_grow_branches(rows, groves, layout, loosest, at_roots=fits_in_tasks))
 
     def fit_patterns(self, patterns: Patterns) -> ForestModel:
         s = self.settings

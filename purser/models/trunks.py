@@ -137,7 +137,8 @@ def descend_trunks(
     for _ in range(trunks.frame.agg(F.max(F.length("node"))).first()[0] + 1):
         placed = lookup(rows, trunks, NODE)
         arrived.append(placed.where(F.isnull("weight")).select(*rows.columns))
-        scored.append(placed.where(F.isnotnull("weight")).withColumn("shares", F.transform(listed, share_if_leaf)))
+        passing = placed.where(F.isnotnull("weight")).withColumn("shares", F.transform(listed, share_if_leaf))
+        scored.append(passing.where(F.isnull("column") | (F.array_max("shares") > 0)))
         moves = {"node": _child(n_numbers), "above": F.col("weight").cast("double")}
         rows = checkpoint(placed.where(F.isnotnull("column")).withColumns(moves).select(*rows.columns))
     return scored, union_all([*arrived, rows])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from purser.functions.columns import as_column, quoted
-from purser.runtime import Measured, materialize, materialize_summary, ship_package, shuffle_partitions
+from purser.runtime import Measured, materialize, materialize_summary, ship_package, shuffle_partitions, task_count
 
 MAX_BROADCAST_BYTES = 32 << 20
 MAX_HOT_KEYS = 2000
@@ -37,13 +37,13 @@ def lookup(rows: DataFrame, table: Measured, key: Sequence[str]) -> DataFrame:
 
 def _salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     n_salts = shuffle_partitions(rows.sparkSession)
-    digest = F.xxhash64(*map(as_column, key))
-    support = 1 / min(2 * n_salts, MAX_HOT_KEYS)
-    is_hot = digest.isin(rows.select(digest.alias("digest")).freqItems(["digest"], support).first()[0])
+    # As the first join column, the key's hash also spares the sort most comparisons of long keys.
+    rows, table = (side.withColumn("_hash", F.xxhash64(*map(as_column, key))) for side in (rows, table))
+    is_hot = F.col("_hash").isin(rows.freqItems(["_hash"], 1 / min(2 * n_salts, MAX_HOT_KEYS)).first()[0])
     # Salting by input partition also separates rows that are exact copies of each other.
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))
     copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
-    return salted.join(table.withColumn("_salt", copies).hint("merge"), [*key, "_salt"], "left")
+    return salted.join(table.withColumn("_salt", copies).hint("merge"), ["_hash", *key, "_salt"], "left")
 
 
 def attach_group_stat(df: DataFrame, by: Sequence[str], *statistics: Column) -> DataFrame:
@@ -83,6 +83,7 @@ def cogroup_in_tiles(
         return side.groupBy(*key).agg(F.ceil(F.count("*") / tile_rows).alias(f"_n_{name}"))
 
     counts = materialize_summary(slice_counts(left, "left").join(slice_counts(right, "right"), list(key)))
+    n_tiles = counts.frame.selectExpr("sum(_n_left * _n_right)").first()[0] or 0
 
     def tiles(side: DataFrame, own: str, other: str) -> GroupedData:
         columns = [as_column(name) for name in side.columns]
@@ -92,7 +93,7 @@ def cogroup_in_tiles(
         # Renaming tells the sides apart when both come from one table. A fixed number of partitions keeps
         # Spark from merging tiles that are small in bytes but slow to process.
         tile = [*key, "_left", "_right"]
-        return tiled.toDF(*tiled.columns).repartition(shuffle_partitions(spark), *tile).groupBy(*tile)
+        return tiled.toDF(*tiled.columns).repartition(task_count(spark, n_tiles), *tile).groupBy(*tile)
 
     def work_on_tile(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
         return work(*(rows.drop_columns(["_left", "_right"]) for rows in (left_rows, right_rows)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import math
 import tempfile
 import threading
 import uuid
@@ -66,18 +67,20 @@ class Measured:
     n_bytes: int
 
 
-def _width(field: T.StructField) -> str:
-    name = quoted(field.name)
-    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-        return f"8L + coalesce(octet_length({name}), 0)"
-    if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-        return f"8L + 2L * coalesce(octet_length(cast({name} AS string)), 0)"
-    return "8L"
+def _width(value: str, kind: T.DataType) -> str:
+    """SQL for the bytes that a value takes in a row."""
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return f"8L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, T.StructType):
+        return " + ".join(["16L", *(_width(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)])
+    if isinstance(kind, T.ArrayType):
+        return f"coalesce(aggregate({value}, 24L, (total, item) -> total + {_width('item', kind.elementType)}), 8)"
+    return "8L" if isinstance(kind, T.AtomicType) else _width(f"string({value})", T.StringType())
 
 
 def measure(df: DataFrame) -> Measured:
     """Count the rows and bytes of a table that is cheap to read again."""
-    row_width = " + ".join(_width(field) for field in df.schema)
+    row_width = " + ".join(_width(quoted(field.name), field.dataType) for field in df.schema)
     n_rows, n_bytes = df.selectExpr("count(*)", f"coalesce(sum({row_width}), 0)").first()
     return Measured(df, n_rows, n_bytes)
 
@@ -100,6 +103,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, work: int, per_task: int = 1) -> int:
+    """How many tasks an amount of work deserves, up to the size of a shuffle."""
+    return max(min(math.ceil(work / per_task), shuffle_partitions(spark)), 1)
+
+
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Call ``work`` on every item from its own thread, so that independent Spark jobs overlap."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -4,24 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from purser.functions.columns import ColumnOrName, as_column
 from purser.operators.ordering import row_index
 from purser.runtime import checkpoint
+from purser.sources.schemas import ddl
 from purser.sources.stored import replacing
 
 # The column headings of a prediction file.
 ID_HEADING = "PassengerId"
 PREDICTION_HEADING = "Survived"
 
+# The words that stand for a missing number, in lower case.
+_MISSING_NUMBERS = ["na", "n/a", "nan", "none", "null"]
 # Unicode noncharacters: as the reader's mark for null, they leave a quoted empty field as empty text.
 _NEVER_A_VALUE = "\ufdd0\ufdd1"
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: str | None = None, *, verbatim: bool = False
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str | None = None, *, verbatim: bool = False) -> DataFrame:
     """Read CSV files with a header. Without ``schema``, types are inferred at the price of a second scan.
 
     By default every empty field is null and a record is one line, which lets Spark split large files.
@@ -31,7 +34,20 @@ def read_csv(
     reader = spark.read.options(header=True, escape='"', mode="FAILFAST")
     if verbatim:
         reader = reader.options(nullValue=_NEVER_A_VALUE, multiLine=True, lineSep="\n")
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    if schema is None:
+        return reader.csv(path, inferSchema=True)
+    fields = T.DataType.fromDDL(schema)
+    texts = reader.csv(path, schema=ddl(dict.fromkeys(fields.names, "string")))
+    return texts.select(*(_parsed(field).alias(field.name) for field in fields))
+
+
+def _parsed(field: T.StructField) -> Column:
+    """A text field as its declared type. Other tools write words for missing numbers, and 3.0 for 3."""
+    text = as_column(field.name)
+    if isinstance(field.dataType, T.NumericType):
+        plain = F.regexp_replace(text, r"\.0+$", "") if isinstance(field.dataType, T.IntegralType) else text
+        text = F.when(~F.lower(text).isin(_MISSING_NUMBERS), plain)
+    return text.cast(field.dataType)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

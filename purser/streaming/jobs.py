@@ -15,12 +15,12 @@ from purser.plans.manifests import UPDATE_ORDER
 from purser.plans.networks import restore_small_network
 from purser.recipes.codes import LABEL
 from purser.recipes.minimal import recipe_minimal
-from purser.runtime import output_folder, ship_package
+from purser.runtime import output_folder
 from purser.sources import files
 from purser.sources.lines import read_stored_records, store_lines, validate_lines
 from purser.sources.stored import KeyedTable
 from purser.sources.tables import read_manifest, read_table, usable_scores
-from purser.streaming.runner import read_stream, run_stream
+from purser.streaming.runner import read_stream, run_stream, thin_copies
 
 _SECONDS_PER_DAY = 86_400
 
@@ -38,7 +38,8 @@ def stream_manifest_load(
         finally:
             new_lines.unpersist()
 
-    run_stream(validate_lines(read_stream(spark, input_dir, "manifest_lines")), store, folder, every)
+    lines = thin_copies(read_stream(spark, input_dir, "manifest_lines"))
+    run_stream(validate_lines(lines), store, folder, every)
     return read_stored_records(spark, folder)
 
 
@@ -54,7 +55,6 @@ def stream_update_scoring(
     model = PipelineModel([preparation, restore_small_network(read_table(spark, input_dir, "network_weights"))])
     schema = "passenger_id bigint, changed_at timestamp, update_id bigint, probability double, prediction int"
     predictions = KeyedTable(spark, files.join(folder, "predictions"), schema, ["passenger_id"], UPDATE_ORDER)
-    ship_package(spark)
 
     updates = drop_missing(read_stream(spark, input_dir, "passenger_updates"), ["passenger_id"])
     scored = model.transform(updates).select("passenger_id", *UPDATE_ORDER, "probability", "prediction")
@@ -75,7 +75,7 @@ def stream_run_accuracy(
     utc_date = F.date_from_unix_date(F.floor(F.unix_seconds("scored_at") / _SECONDS_PER_DAY).cast("int"))
     prediction = binarize("probability")
     daily = (
-        usable_scores(drop_missing(read_stream(spark, input_dir, "run_scores"), ["scored_at"]))
+        thin_copies(usable_scores(drop_missing(read_stream(spark, input_dir, "run_scores"), ["scored_at"])))
         .dropDuplicates(["run_name", "passenger_id"])
         .join(read_manifest(spark, input_dir, "train").select("passenger_id", LABEL), "passenger_id")
         .withColumn("scored_on", utc_date)

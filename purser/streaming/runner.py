@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from purser.sources import files
@@ -25,6 +26,19 @@ def read_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.readStream.schema(ddl(TABLES[name])).option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(path)
 
 
+def thin_copies(stream: DataFrame) -> DataFrame:
+    """Drop the exact copies within every Arrow batch.
+
+    Streaming deduplication has no map-side step, so all copies of a row would otherwise reach one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema)
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Nothing is ever too late here, so state never expires and must not have to fit in memory."""

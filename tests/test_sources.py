@@ -26,6 +26,14 @@ def test_delivered_csv_with_inferred_types(spark, tmp_path):
     assert tuple(csv.read_csv(spark, str(tmp_path)).first()) == (1, 'Roe, Mr. C "D"', 7.5, None)
 
 
+def test_declared_numbers_accept_words_for_missing_but_nothing_else(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("a,b,c\n3.0,nan,NA\nNA,1e2,x\n")
+    rows = csv.read_csv(spark, str(tmp_path), "a int, b double, c string").collect()
+    assert list(map(tuple, rows)) == [(3, None, "NA"), (None, 100.0, "x")]
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        csv.read_csv(spark, str(tmp_path), "a int, b double, c double").collect()
+
+
 def test_manifests_can_be_csv_files(spark, small_tables, tmp_path):
     csv.write_csv(tables.read_table(spark, small_tables, "train_passengers"), str(tmp_path / "train_passengers.csv"))
     csv.write_csv(tables.read_table(spark, small_tables, "score_passengers"), str(tmp_path / "test.csv"))
@@ -48,12 +56,8 @@ def test_a_rerun_replaces_output_but_never_foreign_files(spark, tmp_path):
         csv.write_predictions(scored, str(output))
 
 
-def test_exported_files_hold_the_rows_in_name_order(spark, small_tables, tmp_path):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
-        result = manifests.fare_sorted_export(spark, small_tables, str(tmp_path))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def test_exported_files_hold_the_rows_in_name_order(spark, small_tables, large_table_methods, tmp_path):
+    result = manifests.fare_sorted_export(spark, small_tables, str(tmp_path))
     written = read_csv_folder(tmp_path / "by_fare")
     assert len(list((tmp_path / "by_fare").glob("part-*"))) > 1
     assert list(written) == result.columns
