@@ -82,7 +82,7 @@ def merged_counts() -> list[Column]:
 
 
 class _Inputs(Stage):
-    features = Setting("the numeric feature columns; a row with a missing one is not fitted and gets null scores")
+    features = Setting("the numeric columns; a row with a missing one is not fitted and gets null scores", fixed=True)
 
     @property
     def inputs(self) -> list[str]:
@@ -97,7 +97,7 @@ class _Inputs(Stage):
 class WithCategories(_Inputs):
     """For models that also take one-hot features, in the compact form of one code per original column."""
 
-    categories = Setting("columns of zero-based codes, each standing for its indicators; null sets none", ())
+    categories = Setting("columns of zero-based codes that stand for indicators; null sets none", (), fixed=True)
 
     @property
     def inputs(self) -> list[str]:
@@ -116,7 +116,7 @@ class ClassifierModel(_Inputs, Model):
 class Classifier(_Inputs, Estimator):
     """An estimator that is fitted on patterns. Rows without a label are ignored."""
 
-    label = Setting("the 0/1 column to predict")
+    label = Setting("the 0/1 column to predict", fixed=True)
 
     def condense(self, rows: DataFrame, by: Sequence[str] = ()) -> Patterns:
         """The patterns of the usable rows, kept apart by ``by``. They can serve several fits."""

@@ -37,14 +37,15 @@ class NaiveBayesModel(ClassifierModel):
 
     def _transform(self, df: DataFrame) -> DataFrame:
         s = self.settings
-        constant, terms = math.log(s.prior / (1 - s.prior)), []
+        constant = math.log(s.prior / (1 - s.prior)) if 0 < s.prior < 1 else math.copysign(math.inf, s.prior - 0.5)
+        terms = []
         for sign, means, variances in zip((0.5, -0.5), s.means, s.variances):
             for name, mean, variance in zip(s.features, means, variances):
                 # A variance is 0 only if all features are constant, and then they say nothing.
                 weight, spread = (sign / variance, math.log(variance)) if variance else (0.0, 0.0)
                 terms.append(f"({weight!r}D) * pow({quoted(name)} - ({mean!r}D), 2)")
                 constant += sign * spread
-        scored = df.withColumn("probability", sigmoid(F.expr(f"nanvl({' + '.join(terms)} + ({constant!r}D), NULL)")))
+        scored = df.withColumn("probability", sigmoid(F.expr(f"nanvl({' + '.join(terms)}, NULL)") + constant))
         return with_probability(scored, zero_if_negligible("probability"))
 
 
@@ -55,8 +56,8 @@ class NaiveBayes(Classifier):
 
     def fit_patterns(self, patterns: Patterns) -> NaiveBayesModel:
         s = self.settings
-        patterns.require_both_labels()
-        means, variances = weighted_moments(patterns, s.features, ["n - positives", "positives", "n"])
+        by_label = ["n - positives", "positives"] if 0 < patterns.n_positives < patterns.n_rows else ["n", "n"]
+        means, variances = weighted_moments(patterns, s.features, [*by_label, "n"])
         return NaiveBayesModel(
             features=s.features,
             prior=patterns.n_positives / patterns.n_rows,

@@ -118,9 +118,9 @@ class _StochasticClassifier(Classifier):
     rate = Setting("the size of the first step", 0.1)
     power = Setting("the exponent of the 'invscaling' schedule", 0.5)
     max_passes = Setting("the most passes over the data", 1000)
-    tolerance = Setting("a pass that lowers the objective by less than this counts as stalled", 0.001)
-    patience = Setting("the stalled passes in a row after which a model stops or slows down", 3)
-    seed = Setting("decides the order in which rows are visited", 0)
+    tolerance = Setting("a pass that lowers the objective by less than this counts as stalled", 0.001, fixed=True)
+    patience = Setting("the stalled passes in a row after which a model stops or slows down", 3, fixed=True)
+    seed = Setting("decides the order in which rows are visited", 0, fixed=True)
 
     wanted_margin: float
 

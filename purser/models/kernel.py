@@ -164,8 +164,8 @@ class KernelSvm(Classifier):
     c = Setting("the weight of the summed hinge loss", 1.0)
     gamma = Setting("the kernel's scale; by default 1 over the number of features", None)
     degree = Setting("the power of the polynomial kernel", 3)
-    max_prototypes = Setting("the most points that a machine is solved on", 2048)
-    seed = Setting("decides which patterns become prototypes", 0)
+    max_prototypes = Setting("the most points that a machine is solved on", 2048, fixed=True)
+    seed = Setting("decides which patterns become prototypes", 0, fixed=True)
 
     def _prototypes(self, patterns: Patterns) -> DataFrame:
         """Label counts per fold at no more than ``max_prototypes`` points. Every row is counted at one of them."""

@@ -66,7 +66,7 @@ class NearestNeighboursModel(_VoteSettings, ClassifierModel):
 class NearestNeighbours(_VoteSettings, Classifier):
     """Exact k-nearest-neighbour voting on unscaled features. Ties in distance go to the smaller key."""
 
-    key = Setting("a column that identifies a training row")
+    key = Setting("a column that identifies a training row", fixed=True)
 
     def condense(self, rows: DataFrame, by: Sequence[str] = ()) -> Patterns:
         """Patterns that also list their k ``members`` with the smallest keys; no other row can be a neighbour."""

@@ -154,7 +154,7 @@ class RandomForest(WithCategories, Classifier):
     min_leaf = Setting("the fewest rows in a leaf", 1)
     min_split = Setting("the fewest rows in a node that is split", 2)
     seed = Setting("decides the samples, features and random thresholds", 0)
-    task_patterns = Setting("the most patterns of a node that is finished within one task", MAX_TASK_PATTERNS)
+    task_patterns = Setting("the most patterns of a node that one task finishes", MAX_TASK_PATTERNS, fixed=True)
 
     @staticmethod
     def _growth(s: SimpleNamespace, n_features: int) -> Growth:

@@ -22,7 +22,7 @@ from purser.runtime import shuffle_partitions
 
 MIN_RANGE_ROWS = 2048
 MAX_RANGE_ROWS = 4_000_000
-MAX_RANGES = 32_768
+MAX_RANGES = 10_000
 SAMPLES_PER_RANGE = 32
 RATE_BANDS = 1024
 

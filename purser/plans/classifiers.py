@@ -26,7 +26,7 @@ from purser.recipes.codes import LABEL
 from purser.recipes.ordinal import ORDINAL_FEATURES, recipe_ordinal
 from purser.runtime import checkpoint, measure, output_folder
 from purser.sources import files
-from purser.sources.csv import write_numbered_predictions, write_predictions
+from purser.sources.csv import read_predictions, write_numbered_predictions, write_predictions
 from purser.sources.lines import LINE_KEY, accepted_records, read_lines, rejected_lines, validate_lines
 from purser.sources.saved_models import load_model, save_model
 from purser.sources.stored import append_new
@@ -152,11 +152,10 @@ def tuned_knn_submission(spark: SparkSession, input_dir: str, output_dir: str |
 
 def baseline_submission(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The yardstick for every model, in which exactly the women survive. Writes ``predictions``."""
-    folder = output_folder(spark, output_dir, "baseline_submission")
-    is_woman = flag(F.col("sex") == "female")
-    guesses = read_manifest(spark, input_dir, "score").select("passenger_id", is_woman.alias(LABEL))
-    write_predictions(guesses, files.join(folder, "predictions"), label=LABEL)
-    return guesses
+    path = files.join(output_folder(spark, output_dir, "baseline_submission"), "predictions")
+    passengers = read_manifest(spark, input_dir, "score")
+    write_predictions(passengers.withColumn("prediction", flag(F.col("sex") == "female")), path)
+    return read_predictions(spark, path).withColumnRenamed("prediction", LABEL)
 
 
 def csv_to_predictions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -24,11 +24,14 @@ _NO_DEFAULT = object()
 
 
 class Setting(Param):
-    """A ``Param`` that takes its name from the attribute it is assigned to and carries its default."""
+    """A ``Param`` that takes its name from the attribute it is assigned to and carries its default.
 
-    def __init__(self, doc: str, default: Any = _NO_DEFAULT):
+    A ``fixed`` setting shapes work that all candidates of a search share, so a search cannot vary it.
+    """
+
+    def __init__(self, doc: str, default: Any = _NO_DEFAULT, *, fixed: bool = False):
         super().__init__(Params._dummy(), "", doc)
-        self.default = default
+        self.default, self.fixed = default, fixed
 
     def __set_name__(self, owner: type, name: str) -> None:
         self.name = name
@@ -42,7 +45,10 @@ class Stage(Params, MLReadable, MLWritable):
 
     def __init__(self, **settings: Any):
         super().__init__()
-        self._setDefault(**{p.name: p.default for p in self.params if p.default is not _NO_DEFAULT})
+        defaults = {param.name: param.default for param in self.params if param.default is not _NO_DEFAULT}
+        if wrong := {param.name for param in self.params} ^ {*defaults, *settings}:
+            raise TypeError(f"{type(self).__name__} has missing or unknown settings: {sorted(wrong)}")
+        self._setDefault(**defaults)
         self._set(**settings)
 
     @property

@@ -104,6 +104,7 @@ def test_naive_bayes_agrees_with_mllib(rows):
     theirs = fit_transform(gaussian, assemble_features(rows, FEATURES))
     expected = [chances[1] for chances in values(theirs, "probability")]
     assert values(fit_transform(NaiveBayes(**INPUTS), rows), "probability") == pytest.approx(expected, abs=1e-8)
+    assert set(values(NaiveBayes(**INPUTS).fit(rows.where("y = 1")).transform(rows), "probability")) == {1}
 
 
 @pytest.mark.parametrize("name", ["linear", "rbf", "poly"])

@@ -13,7 +13,8 @@ from tests.odd_tables import LINES
 
 
 def test_csv_reads_back_unchanged(spark, tmp_path):
-    awkward = ["", None, " padded ", 'a "b", c', '"', "back\\slash", "#x", "two\nlines", "end\r", "\N{SNOWMAN}", "null"]
+    awkward = ["", None, " padded ", 'a "b", c', '"', "back\\slash", "#x", "\N{SNOWMAN}", "null"]
+    awkward += ["two\nlines", "two\r\nlines", "end\r", "nul\0", '""', " ", "\N{BYTE ORDER MARK}x"]
     rows = frame(spark, "text string, id int, x double", [(text, n, 0.1 * n or None) for n, text in enumerate(awkward)])
     csv.write_csv(rows, str(tmp_path))
     again = csv.read_csv(spark, str(tmp_path), rows.schema.toDDL(), verbatim=True)
@@ -64,6 +65,12 @@ def test_exported_files_hold_the_rows_in_name_order(spark, small_tables, large_t
     assert written.passenger_id.tolist() == to_pandas(result, "row_no").passenger_id.tolist()
 
 
+def test_the_scored_manifest_reads_back_unchanged(spark, odd_tables, tmp_path):
+    scored = manifests.manifest_with_scores(spark, odd_tables, str(tmp_path))
+    again = csv.read_csv(spark, str(tmp_path / "scored_manifest"), scored.schema.toDDL(), verbatim=True)
+    assert_same_rows(again.toArrow(), scored.toArrow())
+
+
 def test_every_bad_line_gets_the_first_reason_that_applies(spark):
     delivered = [("train_1.csv", number, text) for number, text in enumerate(LINES, start=1)]
     validated = lines.validate_lines(frame(spark, "file_name string, line_no bigint, line_text string", delivered))

@@ -51,6 +51,13 @@ def test_order_repeats_and_stops_change_nothing(
     pq.write_table(rows[len(rows) // 4 :], arrivals / "second.parquet")
 
     assert_same_rows(job(spark, str(arrivals.parent), output).toArrow(), run_sql(odd_tables, sql))
+    state = tmp_path / "out" / "stream_state" / "state"
+    assert not state.exists() or any(state.rglob("*.sst")), "state must be kept in RocksDB"
+
+
+def test_copies_are_thinned_before_they_are_shuffled(spark):
+    copies = spark.range(30_000, numPartitions=3).selectExpr("if(id < 5, id, NULL) AS id")
+    assert runner.thin_copies(copies).count() == 5 + 3
 
 
 def test_a_single_file_can_be_streamed(spark, small_tables):

@@ -108,9 +108,11 @@ def test_shared_searches_agree_with_separate_fits(rows, estimator, grid):
     assert accuracies(type(estimator)) == pytest.approx(accuracies(Classifier), abs=1e-12)
 
 
-def test_a_misspelt_setting_is_an_error(rows):
-    with pytest.raises(ValueError, match="penality"):
-        grid_search(Logistic(**INPUTS), {"penality": ["l1"]}, rows, "id")
+def test_settings_that_would_have_no_effect_are_errors(rows):
+    with pytest.raises(ValueError, match=r"not \['features', 'penality'\]"):
+        grid_search(Logistic(**INPUTS), {"penality": ["l1"], "features": [["a"]]}, rows, "id")
+    with pytest.raises(TypeError, match=r"\['label', 'lable'\]"):
+        Logistic(features=FEATURES, lable="y")
 
 
 def test_pipeline_stages_take_parameter_maps(rows):
