@@ -24,7 +24,7 @@ from purser.operators.joins import lookup
 from purser.operators.relational import latest_per_key
 from purser.recipes.codes import LABEL
 from purser.recipes.ordinal import ORDINAL_FEATURES, recipe_ordinal
-from purser.runtime import checkpoint, measure, output_folder
+from purser.runtime import measure, output_folder, stash
 from purser.sources import files
 from purser.sources.csv import read_predictions, write_numbered_predictions, write_predictions
 from purser.sources.lines import LINE_KEY, accepted_records, read_lines, rejected_lines, validate_lines
@@ -164,9 +164,9 @@ def csv_to_predictions(spark: SparkSession, input_dir: str, output_dir: str | No
     Of several lines for one passenger, the last one of the last file counts.
     """
     folder = output_folder(spark, output_dir, "csv_to_predictions")
-    validated = checkpoint(validate_lines(read_lines(spark, input_dir)))
+    validated = stash(validate_lines(read_lines(spark, input_dir)))
     append_new(rejected_lines(validated), files.join(folder, "quarantine"), LINE_KEY)
-    passengers = checkpoint(latest_per_key(accepted_records(validated), ROW_KEY, LINE_KEY))
+    passengers = stash(latest_per_key(accepted_records(validated), ROW_KEY, LINE_KEY))
     model = Pipeline(stages=[recipe_ordinal(per_dataset=True), CLASSIFIERS["logistic"]]).fit(passengers)
     scored = model.transform(passengers.where(IS_SCORE)).select("passenger_id", "probability", "prediction")
     write_predictions(scored, files.join(folder, "predictions"))

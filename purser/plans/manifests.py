@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from purser.functions.numeric import binarize
 from purser.operators.relational import drop_columns, drop_missing, filter_missing, nulls_for_non_finite
-from purser.runtime import checkpoint, output_folder
+from purser.runtime import output_folder, stash
 from purser.sources import files
 from purser.sources.csv import write_csv, write_indexed_csv
 from purser.sources.lines import read_lines, store_lines, validate_lines
@@ -25,7 +25,7 @@ def manifest_csv_load(spark: SparkSession, input_dir: str, output_dir: str | Non
     The input is a ``manifest_lines`` table or a folder of CSV files. Records go to the ``train`` and ``score``
     tables and bad lines to ``quarantine``; lines that an earlier run stored are not stored again.
     """
-    validated = checkpoint(validate_lines(read_lines(spark, input_dir)))
+    validated = stash(validate_lines(read_lines(spark, input_dir)))
     store_lines(validated, output_folder(spark, output_dir, "manifest_csv_load"))
     return drop_columns(validated, ["line_text"])
 

@@ -58,6 +58,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stash(df: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint` for tables as long as the input: Parquet is smaller and is read by column."""
+    path = output_folder(df.sparkSession, None, "stash")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Measured:
     """A stored table of known size, so that its users can choose a safe way to process it."""

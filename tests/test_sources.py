@@ -136,6 +136,7 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     kept = runtime.materialize(spark.range(3).selectExpr("repeat('x', 100) AS text"))
     assert (kept.n_rows, kept.n_bytes) == (3, 324)
     assert set(shared.glob("*/rdd-*")) - before
+    assert all(str(shared) in path for path in runtime.stash(kept.frame).inputFiles())
     assert Path(runtime.output_folder(spark, None, "job")).parent == shared
 
 
