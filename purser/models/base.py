@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from purser.functions.arrays import as_matrix
-from purser.functions.columns import as_column
+from purser.functions.columns import as_column, quoted
 from purser.functions.numeric import binarize, sigmoid
 from purser.operators.relational import drop_missing, union_all
 from purser.operators.splits import FOLD
@@ -44,9 +44,13 @@ class Patterns:
 
     @classmethod
     def of(cls, condensed: DataFrame) -> Patterns:
-        """Store a condensed table and take its totals, with a hash that changes when its content does."""
+        """Store a condensed table and take its totals, with a hash by which a resumed run recognises it.
+
+        Features that contain a mean differ in their last bits from run to run, so the hash leaves those out.
+        """
         frame = checkpoint(condensed)
-        totals = frame.selectExpr("count(*)", "sum(n)", "sum(positives)", "bit_xor(xxhash64(*))").first()
+        cells = ", ".join(f"float({quoted(name)})" if kind == "double" else quoted(name) for name, kind in frame.dtypes)
+        totals = frame.selectExpr("count(*)", "sum(n)", "sum(positives)", f"bit_xor(xxhash64({cells}))").first()
         if totals[0] == 0:
             raise ValueError("there are no labelled rows whose features are all known")
         return cls(frame, *totals)

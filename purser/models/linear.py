@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Mapping, Sequence
 from itertools import accumulate, pairwise
 from types import SimpleNamespace
@@ -103,6 +104,8 @@ class _NewtonClassifier(Classifier):
         s = self.settings
         patterns.require_both_labels()
         (solution,) = newton.minimise(patterns, s.features, self.loss, [self._problem(s)])
+        if not solution.converged:
+            warnings.warn("the fit did not converge; the features may separate the labels", stacklevel=2)
         return linear_model(s.features, solution.weights, is_log_odds=self.loss is newton.LOG_LOSS)
 
     def search_batches(self, candidates: Candidates) -> list[Candidates]:

@@ -48,6 +48,7 @@ from purser.stages import Setting
 
 # Trees of few patterns share a task, but not so many that fewer tasks than this have work.
 MIN_GROVES = 16
+MAX_GROWING_TASKS = 100_000
 SCORING_TILE_ROWS = 100_000
 
 _BRANCH_SCHEMA = (
@@ -82,7 +83,7 @@ def _groves_holding_out(groves: Sequence[_Grove], fold: Column) -> Column:
 
 
 def _grow_branches(
-    rows: DataFrame, groves: Sequence[_Grove], layout: Layout, pruning: Pruning, at_roots: bool
+    rows: DataFrame, n_tasks: int, groves: Sequence[_Grove], layout: Layout, pruning: Pruning, at_roots: bool
 ) -> DataFrame:
     """Finish every node in the task that its patterns are shuffled to. Rows ``at_roots`` are not yet resampled."""
     ship_package(rows.sparkSession)
@@ -99,7 +100,6 @@ def _grow_branches(
         arrays = {name: as_list_array(values, [len(values)]) for name, values in grown._asdict().items()}
         return pa.table({name: node_rows[name][:1] for name in NODE} | arrays)
 
-    n_tasks = len(groves) if at_roots else max(len(groves), shuffle_partitions(rows.sparkSession))
     placed = rows.withColumn("task", F.pmod(F.col("grove") + F.crc32("node"), n_tasks).cast("int"))
     return placed.repartitionById(n_tasks, "task").groupBy("task", *NODE).applyInArrow(finish, _BRANCH_SCHEMA)
 
@@ -196,7 +196,9 @@ class RandomForest(WithCategories, Classifier):
             rules = array_literal([grove.growth._asdict() | loosest._asdict() for grove in groves], RULE_TYPE)
             levels, rows = grow_trunks(rows, F.get(rules, "grove"), layout, limit)
             trunks = materialize(union_all([trunks.frame, *levels]))
-        return groves, trunks, checkpoint(_grow_branches(rows, groves, layout, loosest, at_roots=fits_in_tasks))
+        work = patterns.n_patterns * sum(grove.n_trees for grove in groves)
+        n_tasks = max(min(len(groves), MIN_GROVES), min(work // limit, MAX_GROWING_TASKS))
+        return groves, trunks, checkpoint(_grow_branches(rows, n_tasks, groves, layout, loosest, fits_in_tasks))
 
     def fit_patterns(self, patterns: Patterns) -> ForestModel:
         s = self.settings

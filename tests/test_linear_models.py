@@ -93,6 +93,11 @@ def test_unusable_labels_stop_the_fit(rows, condition, label, message):
         Logistic(features=["b"], label=label).fit(rows.where(condition))
 
 
+def test_an_unpenalised_fit_on_separable_labels_warns(spark):
+    with pytest.warns(UserWarning, match="did not converge"):
+        Logistic(**INPUTS, penalty="none").fit(to_spark(spark, ROWS.assign(c=ROWS.y)))
+
+
 def test_squared_hinge_reaches_its_minimum(rows):
     weights = weights_of(LinearSvm(**INPUTS).fit(rows))
     pull = 2 * DESIGN.T @ (SIGNS * np.maximum(0, 1 - SIGNS * (DESIGN @ weights)))

@@ -89,6 +89,12 @@ def test_a_stopped_search_resumes_but_other_rows_start_afresh(rows, tmp_path):
     assert started == [1, 2, 2, 1, 2]
 
 
+def test_rounding_noise_does_not_make_rows_look_new(rows):
+    rescaled = (rows.withColumn("a", rows.a * unit) for unit in (0.3, 0.1 + 0.2, 0.31))
+    digests = [Logistic(**INPUTS).condense(version).digest for version in rescaled]
+    assert digests[0] == digests[1] != digests[2]
+
+
 @pytest.mark.parametrize(
     ("estimator", "grid"),
     [
