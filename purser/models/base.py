@@ -60,6 +60,18 @@ class Patterns:
         if self.n_positives in (0, self.n_rows):
             raise ValueError("only one label occurs in the training rows")
 
+    def moments(self, features: Sequence[str], weights: Sequence[str]) -> list[np.ndarray]:
+        """Means and population variances, with a row for each SQL weight and a column for each feature."""
+        cells = [(weight, f"double({quoted(name)})") for weight in weights for name in features]
+
+        def averages(terms: Sequence[str]) -> tuple[float, ...]:
+            sums = (f"sum(({weight}) * {term}) / sum({weight})" for (weight, _), term in zip(cells, terms))
+            return self.frame.selectExpr(*sums).first()
+
+        means = averages([value for _, value in cells])
+        variances = averages([f"pow({value} - ({mean!r}D), 2)" for (_, value), mean in zip(cells, means)])
+        return [np.reshape(moment, (len(weights), len(features))) for moment in (means, variances)]
+
     def code_counts(self, categories: Sequence[str]) -> list[int]:
         """How many indicators each code column stands for."""
         if not categories:

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,19 +13,6 @@ from purser.models.base import Classifier, ClassifierModel, Patterns, with_proba
 from purser.stages import Setting
 
 
-def weighted_moments(patterns: Patterns, features: Sequence[str], weights: Sequence[str]) -> list[np.ndarray]:
-    """Means and population variances, with a row for each SQL weight and a column for each feature."""
-    cells = [(weight, f"double({quoted(name)})") for weight in weights for name in features]
-
-    def averages(terms: Sequence[str]) -> tuple[float, ...]:
-        sums = (f"sum(({weight}) * {term}) / sum({weight})" for (weight, _), term in zip(cells, terms))
-        return patterns.frame.selectExpr(*sums).first()
-
-    means = averages([value for _, value in cells])
-    variances = averages([f"pow({value} - ({mean!r}D), 2)" for (_, value), mean in zip(cells, means)])
-    return [np.reshape(moment, (len(weights), len(features))) for moment in (means, variances)]
-
-
 class NaiveBayesModel(ClassifierModel):
     """Appends the posterior ``probability`` of label 1."""
 
@@ -57,7 +42,7 @@ class NaiveBayes(Classifier):
     def fit_patterns(self, patterns: Patterns) -> NaiveBayesModel:
         s = self.settings
         by_label = ["n - positives", "positives"] if 0 < patterns.n_positives < patterns.n_rows else ["n", "n"]
-        means, variances = weighted_moments(patterns, s.features, [*by_label, "n"])
+        means, variances = patterns.moments(s.features, [*by_label, "n"])
         return NaiveBayesModel(
             features=s.features,
             prior=patterns.n_positives / patterns.n_rows,

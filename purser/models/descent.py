@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from purser.models.base import NO_FOLD, Candidates, Classifier, Patterns, batches_by, with_margin
-from purser.models.bayes import weighted_moments
 from purser.models.linear import LinearModel, held_out_margins, linear_model, penalty_shares
 from purser.models.shards import Block, Shards
 from purser.operators.splits import FOLD
@@ -107,7 +106,7 @@ def _standardisation(patterns: Patterns, features: Sequence[str], held_out: np.n
     """The mean and deviation of every feature in each model's fitted rows. They make the steps even."""
     folds, own = np.unique(held_out, return_inverse=True)
     fitted = ["n" if fold == NO_FOLD else f"if({FOLD} = {fold}, 0, n)" for fold in folds]
-    means, variances = weighted_moments(patterns, features, fitted)
+    means, variances = patterns.moments(features, fitted)
     # Single precision hides the order in which Spark happened to add the moments up.
     return np.float32([means, np.sqrt(np.where(variances > 0, variances, 1.0))]).astype(float)[:, own]
 
@@ -122,6 +121,7 @@ class _StochasticClassifier(Classifier):
     patience = Setting("the stalled passes in a row after which a model stops or slows down", 3, fixed=True)
     seed = Setting("decides the order in which rows are visited", 0, fixed=True)
 
+    # Rows at or below this signed margin move the weights. At 0, the objective is the share of such rows.
     wanted_margin: float
 
     def fit_patterns(self, patterns: Patterns) -> LinearModel:

@@ -77,6 +77,7 @@ def _plan_groves(growths: Sequence[Growth], folds: Sequence[int], sizes: set[int
 
 
 def _groves_holding_out(groves: Sequence[_Grove], fold: Column) -> Column:
+    """Repeats a row for every grove that is grown without ``fold``, giving the grove's number."""
     folds = range(NO_FOLD, max(grove.held_out for grove in groves) + 1)
     numbers = [[number for number, grove in enumerate(groves) if grove.held_out == one] for one in folds]
     return F.explode(F.get(array_literal(numbers, "array<int>"), fold - NO_FOLD))

@@ -56,6 +56,7 @@ class _Ranges:
 
     @staticmethod
     def _sample_cuts(keyed: DataFrame, n_rows: int) -> str:
+        """The upper keys of the ranges as JSON, from a sample whose size does not grow with the table."""
         wanted = max(shuffle_partitions(keyed.sparkSession), n_rows // MAX_RANGE_ROWS)
         n_ranges = min(wanted, n_rows // MIN_RANGE_ROWS, MAX_RANGES)
         if n_ranges < 2:

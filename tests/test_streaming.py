@@ -1,5 +1,8 @@
 """Each stream gets its rows in instalments, shuffled and partly repeated, and is stopped in between."""
 
+from concurrent.futures import ThreadPoolExecutor
+from queue import Queue
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -60,6 +63,22 @@ def test_copies_are_thinned_before_they_are_shuffled(spark):
     assert runner.thin_copies(copies).count() == 5 + 3
 
 
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, small_tables, tmp_path):
+    arrivals, sizes = tmp_path / "run_scores.parquet", Queue()
+    arrivals.mkdir()
+    stream = runner.read_stream(spark, str(tmp_path), "run_scores")
+    with ThreadPoolExecutor() as pool:
+        pool.submit(runner.run_stream, stream, lambda batch, _: sizes.put(batch.count()), str(tmp_path), "1 second")
+        try:
+            for size in (3, 5):
+                pq.write_table(pq.read_table(f"{small_tables}/run_scores.parquet")[:size], tmp_path / "draft")
+                (tmp_path / "draft").rename(arrivals / f"{size}.parquet")
+                assert sizes.get(timeout=120) == size
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_a_single_file_can_be_streamed(spark, small_tables):
     result = jobs.stream_update_scoring(spark, small_tables)
     assert_same_rows(result.toArrow(), run_sql(small_tables, jobs_sql.STREAM_UPDATE_SCORING_SQL))
