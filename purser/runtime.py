@@ -9,7 +9,7 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from pathlib import Path
@@ -52,16 +52,26 @@ def output_folder(spark: SparkSession, requested: str | None, job: str) -> str:
     return requested or files.join(shared_folder(spark), f"{job}-{uuid.uuid4().hex}")
 
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new path for an intermediate result.
+
+    All of them lie in ``scratch/<application id>`` of the shared folder, which can be expired as a whole once
+    the application has ended.
+    """
+    run = spark.sparkContext.applicationId
+    return files.join(shared_folder(spark), "scratch", run, f"{name}-{uuid.uuid4().hex}")
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
-def stash(df: DataFrame) -> DataFrame:
+def stash(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like :func:`checkpoint` for tables as long as the input: Parquet is smaller and is read by column."""
-    path = output_folder(df.sparkSession, None, "stash")
-    df.write.parquet(path)
+    path = scratch_path(df.sparkSession, "stash")
+    df.write.parquet(path, partitionBy=list(partition_by), compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -134,7 +144,7 @@ def ship_package(spark: SparkSession) -> None:
             with zipfile.ZipFile(archive, "w") as bundle:
                 for source in sorted(package.rglob("*.py")):
                     bundle.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-            path = files.join(shared_folder(spark), f"purser-{uuid.uuid4().hex}.zip")
+            path = scratch_path(spark, "purser") + ".zip"
             files.write_bytes(spark, path, archive.getvalue())
             context.addPyFile(path)
         _contexts_with_package.add(context)
