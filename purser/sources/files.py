@@ -13,11 +13,22 @@ def join(folder: str, *names: str) -> str:
     return posixpath.join(folder, *names)
 
 
+def draft_of(path: str) -> str:
+    """A new path beside ``path``, which Spark's readers pass over, for content that is not complete yet."""
+    return join(posixpath.dirname(path.rstrip("/")), f"_draft-{uuid.uuid4().hex}")
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system spelled out, so that it means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _locate(spark, path)
@@ -65,7 +76,7 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears under its name only once it is complete."""
-    draft = join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
+    draft = draft_of(path)
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
