@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from functools import lru_cache, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +22,7 @@ SAMPLED_PLACES = 4
 WALKS_AT_ONCE = 16
 # Passages whose lengths differ by up to this factor are searched with windows of one size.
 LENGTH_STEP = 1.25
-GRAM_SIZES = (1, 2, 3)
+GRAM_SIZES = (2, 3)
 _CALIBRATION_TRIALS = 2000
 _WINDOWS_AT_ONCE = 1024
 _PAST_THE_END = np.uint64(0)
@@ -94,6 +94,16 @@ def closest_stretch(passage: np.ndarray, words: np.ndarray) -> tuple[int, int, i
     return *divmod(int(cells.min()), unit), int(cells.argmin())
 
 
+def _starts_reaching(marks: np.ndarray, least: int, reach: int, n_words: int) -> np.ndarray:
+    """The positions from which the next ``reach`` words include at least ``least`` of the sorted marks."""
+    if least < 1:
+        return np.arange(n_words)
+    last = marks[least - 1 :]
+    first, before = marks[: len(last)], np.append(-1, marks)[: len(last)]
+    earliest = np.maximum(last - reach, before) + 1
+    return ranges(earliest, np.maximum(first - earliest + 1, 0))
+
+
 class _SizeClass:
     """The sorted keys of the passages that are searched with windows of one width."""
 
@@ -101,7 +111,8 @@ class _SizeClass:
         lengths, edits = index.lengths[members], index.max_edits[members]
         self.width, self.reach, self.seed = int(lengths.min()), int((lengths + edits).max()), index.seed
         # An edit spoils at most n of a passage's n-grams, so a match has at least this many known ones.
-        self.least_grams = {n: int((lengths - n + 1 - n * edits).min()) for n in GRAM_SIZES}
+        gram_sizes = {min(n, self.width) for n in GRAM_SIZES}
+        self.least_grams = {n: int((lengths - n + 1 - n * edits).min()) for n in gram_sizes}
         self.n_groups = walk_groups_needed(self.width, int(edits.max()), recall, self.seed)
         keys = self._keys(np.stack([index.passages[member][: self.width] for member in members]))
         order = np.argsort(keys, axis=None)
@@ -130,27 +141,29 @@ class PassageIndex:
         self.passages, self.seed = passages, seed
         self.lengths = np.array([len(passage) for passage in passages], np.int64)
         self.max_edits = np.floor(self.lengths * edit_share + 1e-9).astype(np.int64)
-        self.slot_shift = 64 - max(int(self.lengths.sum() * 32).bit_length(), 8)
-        self.known_grams = np.zeros(1 << 64 - self.slot_shift, bool)
-        for passage in passages:
-            for n in GRAM_SIZES:
-                self.known_grams[gram_hashes(passage, n)[: max(len(passage) - n + 1, 0)] >> self.slot_shift] = True
-        sizes = np.floor(np.log(self.lengths) / np.log(LENGTH_STEP))
-        self.classes = [_SizeClass(self, np.flatnonzero(sizes == size), recall) for size in np.unique(sizes)]
+        sizes, class_nos = np.unique(np.floor(np.log(self.lengths) / np.log(LENGTH_STEP)), return_inverse=True)
+        self.classes = [_SizeClass(self, np.flatnonzero(class_nos == number), recall) for number in range(len(sizes))]
+        # A hash table of n-grams with a bit for every size class that has them.
+        self.slot_shift = 64 - max(int(self.lengths.sum() * 8).bit_length(), 8)
+        self.known_grams = np.zeros(1 << 64 - self.slot_shift, np.int32)
+        for passage, number in zip(passages, class_nos.tolist()):
+            for n in self.classes[number].least_grams:
+                self.known_grams[self._slots(passage, n)[: len(passage) - n + 1]] |= 1 << number
+
+    def _slots(self, words: np.ndarray, n: int) -> np.ndarray:
+        return (gram_hashes(words, n) >> self.slot_shift).view(np.int64)
 
     def _candidates(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """All collisions, in order. Windows with too few known n-grams to be a match are not embedded."""
-        known_before = {}
-        for n in GRAM_SIZES:
-            is_known = self.known_grams.take((gram_hashes(words, n) >> self.slot_shift).view(np.int64))
-            known_before[n] = np.pad(is_known, (1, 2 * self.lengths.max(initial=0))).cumsum(dtype=np.int32)
+        gram_sizes = {n for size in self.classes for n in size.least_grams}
+        known = {n: self.known_grams.take(self._slots(words, n)) for n in gram_sizes}
         found = [np.empty(0, np.int64)]
-        for size in self.classes:
-            enough = [
-                known_before[n][size.reach :][: len(words)] - known_before[n][: len(words)] >= least
+        for number, size in enumerate(self.classes):
+            possible = [
+                _starts_reaching(np.flatnonzero(known[n] & 1 << number != 0), least, size.reach, len(words))
                 for n, least in size.least_grams.items()
             ]
-            starts = np.flatnonzero(np.logical_and.reduce(enough))
+            starts = reduce(np.intersect1d, possible)
             found += size.collisions(words, starts, bounds[np.searchsorted(bounds, starts, "right")])
         return np.sort(np.concatenate(found))
 
