@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -29,6 +31,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def for_tasks(qualified_path: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system and path for a qualified path; Python tasks cannot use Spark's."""
+    if qualified_path.startswith("file:"):
+        return fs.LocalFileSystem(), re.sub("^file:/+", "/", qualified_path)
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", qualified_path))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _locate(spark, path)
