@@ -6,7 +6,6 @@ the loss of an executor draws the same numbers.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -15,9 +14,6 @@ from pyspark.sql import functions as F
 from purser.functions.columns import ColumnOrName, as_column
 
 _MANTISSA_BITS = 53
-# Up to this mean a Poisson count is found by inversion, which needs no more terms than given here.
-_SMALL_MEAN = 30
-_INVERSION_TERMS = 90
 
 
 def scrambled(keys: Sequence[ColumnOrName], seed: int) -> Column:
@@ -28,24 +24,3 @@ def scrambled(keys: Sequence[ColumnOrName], seed: int) -> Column:
 def uniform(keys: Sequence[ColumnOrName], seed: int) -> Column:
     """A number from 0 up to but excluding 1."""
     return F.shiftrightunsigned(scrambled(keys, seed), 64 - _MANTISSA_BITS) / float(2**_MANTISSA_BITS)
-
-
-def poisson(mean: ColumnOrName, keys: Sequence[ColumnOrName], seed: int) -> Column:
-    """A Poisson count: exact for small means, from the normal approximation for large ones."""
-    rate = as_column(mean).cast("double")
-    draw, angle = uniform(keys, seed), uniform([*keys, F.lit("angle")], seed)
-
-    def spend(state: Column, count: Column) -> Column:
-        left = state["left"] - state["mass"]
-        return F.struct(
-            left.alias("left"),
-            (state["mass"] * rate / count).alias("mass"),
-            F.when(left >= 0, count).otherwise(state["count"]).alias("count"),
-        )
-
-    start = F.struct(draw.alias("left"), F.exp(-rate).alias("mass"), F.lit(0).alias("count"))
-    terms = F.sequence(F.lit(1), F.least((3 * rate + 15).cast("int"), F.lit(_INVERSION_TERMS)))
-    inverted = F.aggregate(terms, start, spend)["count"]
-    normal = F.sqrt(-2 * F.log1p(-draw)) * F.cos(2 * math.pi * angle)
-    approximate = F.greatest(F.round(rate + F.sqrt(rate) * normal), F.lit(0.0))
-    return F.when(rate <= _SMALL_MEAN, inverted).otherwise(approximate).cast("bigint")

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 
+from purser.models import keyed
+
 UNLIMITED = 2**31 - 1
 LEAF = -1
 # Small trees are processed several at a time, up to about this many patterns in all.
@@ -61,7 +64,45 @@ class Branches(NamedTuple):
     share: np.ndarray
 
 
-def _goes_right(x: np.ndarray, row: np.ndarray, column: np.ndarray, cut: np.ndarray, n_numbers: int) -> np.ndarray:
+# What a node's key is used for, besides leading to the keys of its left (0) and right (1) child.
+_FOR_FEATURES, _FOR_THRESHOLDS = 2, 3
+
+
+def node_keys(seed: int, trees: Sequence[int], path: str = "") -> np.ndarray:
+    """For each numbered tree, the key of the node at a path of L and R. All draws of a node follow from its key."""
+    keys = keyed.derived(keyed.seed_key(seed), np.array(trees))
+    for side in path:
+        keys = keyed.derived(keys, "LR".index(side))
+    return keys
+
+
+def resampled(roots: np.ndarray, patterns: np.ndarray, n: np.ndarray, positives: np.ndarray) -> np.ndarray:
+    """Rows and positives by tree and pattern, given their keys, when every row is drawn a Poisson number of times."""
+    keys = roots[:, None] ^ patterns
+    zeros, ones = (keyed.poisson(keyed.derived(keys, y), count) for y, count in enumerate([n - positives, positives]))
+    return np.array([ones + zeros, ones])
+
+
+@lru_cache(maxsize=4)
+def _doubled_shuffle(n_features: int) -> np.ndarray:
+    return np.tile(np.random.default_rng(n_features).permutation(n_features), 2)
+
+
+def feature_turns(keys: np.ndarray, node: np.ndarray, feature: np.ndarray, n_features: int) -> np.ndarray:
+    """The place of each feature in its node's own random order: a fixed shuffle and a drawn rotation, three times."""
+    keys = keyed.derived(keys, _FOR_FEATURES)
+    for rotation in (keyed.derived(keys, np.arange(3)[:, None]) % n_features).view(np.int64):
+        feature = _doubled_shuffle(n_features)[feature + rotation[node]]
+    return feature
+
+
+def threshold_draws(keys: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """How far along a column's range in a node the random splitter cuts."""
+    return keyed.uniform(keyed.derived(keys, column + _FOR_THRESHOLDS))
+
+
+def goes_right(x: np.ndarray, row: np.ndarray, column: np.ndarray, cut: np.ndarray, n_numbers: int) -> np.ndarray:
+    """Whether rows are above a number's threshold, or lack an indicator's code."""
     value = x.ravel()[row * x.shape[1] + column]
     return (value > cut) | ((column >= n_numbers) & (value < cut))
 
@@ -85,8 +126,8 @@ class Grower:
     positives. A bin is a distinct value of one column.
     """
 
-    def __init__(self, x: np.ndarray, layout: Layout, growth: Growth, pruning: Pruning, rng: np.random.Generator):
-        self.x, self.layout, self.growth, self.pruning, self.rng = x, layout, growth, pruning, rng
+    def __init__(self, x: np.ndarray, layout: Layout, growth: Growth, pruning: Pruning):
+        self.x, self.layout, self.growth, self.pruning = x, layout, growth, pruning
         values, ranks = zip(*(np.unique(column, return_inverse=True) for column in x.T))
         sizes = list(map(len, values))
         self.bins = np.array(ranks) + np.cumsum([0, *sizes[:-1]])[:, None]
@@ -94,20 +135,23 @@ class Grower:
         self.is_number = self.column < layout.n_numbers
         is_indicator = ~self.is_number & (self.value >= 0)
         self.is_feature = self.is_number | is_indicator
-        self.feature = np.minimum(self.column, layout.n_numbers - 1) + np.cumsum(is_indicator)
+        self.feature = np.array(layout.first_features)[self.column] + np.where(is_indicator, self.value, 0).astype(int)
 
-    def grow(self, n: np.ndarray, positives: np.ndarray, n_trees: int, resample: bool) -> Branches:
-        """Grow the trees, each on its own bootstrap sample of the rows if ``resample`` is set."""
+    def grow(self, n: np.ndarray, positives: np.ndarray, keys: np.ndarray, resample: bool) -> Branches:
+        """Grow a tree from each node key, on its own bootstrap sample if ``resample`` is set and that is not empty."""
         together, levels, roots = max(_PATTERNS_AT_ONCE // len(n), 1), [], []
-        for start in range(0, n_trees, together):
-            by_label = np.tile(np.r_[positives, n - positives], (min(together, n_trees - start), 1))
-            ones, zeros = np.hsplit(self.rng.multinomial(n.sum(), by_label / n.sum()) if resample else by_label, 2)
+        patterns = keyed.row_keys(self.x) if resample else None
+        for own in np.split(keys, range(together, len(keys), together)):
+            samples = np.repeat(np.array([n, positives], float)[:, None], len(own), axis=1)
+            if resample:
+                drawn = resampled(own, patterns, n, positives)
+                samples = np.where(drawn[0].any(axis=1, keepdims=True), drawn, samples)
             n_before = sum(len(level[0]) for level in levels)
-            roots.extend(range(n_before, n_before + len(ones)))
-            levels.extend(self._levels(np.array([ones + zeros, ones], float), n_before))
+            roots.extend(range(n_before, n_before + len(own)))
+            levels.extend(self._levels(samples, own, n_before))
         return Branches(np.array(roots), *map(np.concatenate, zip(*levels)))
 
-    def _levels(self, samples: np.ndarray, n_before: int) -> Iterator[tuple[np.ndarray, ...]]:
+    def _levels(self, samples: np.ndarray, keys: np.ndarray, n_before: int) -> Iterator[tuple[np.ndarray, ...]]:
         node, row = np.nonzero(samples[0])
         counts, n_nodes, depth = np.ascontiguousarray(samples[:, node, row]), samples.shape[1], 0
         while n_nodes:
@@ -116,15 +160,16 @@ class Grower:
             is_open = (0 < ones) & (ones < weight) & (weight >= max(self.pruning.min_split, 2 * self.growth.min_leaf))
             if depth < self.pruning.max_depth and is_open.any():
                 entries = (part.compress(is_open[node], axis=-1) for part in (node, row, counts))
-                split, *rules = self._best_splits(*self._cells(*entries), totals)
+                split, *rules = self._best_splits(*self._cells(*entries), totals, keys)
                 column[split], threshold[split] = rules
 
             first_child, n_before = 2 * np.cumsum(column != LEAF) - 2, n_before + n_nodes
             yield column, threshold, n_before + first_child, weight, ones / weight
             descends = column[node] != LEAF
             node, row, counts = (part.compress(descends, axis=-1) for part in (node, row, counts))
-            node = first_child[node] + _goes_right(self.x, row, column[node], threshold[node], self.layout.n_numbers)
-            n_nodes, depth = first_child[-1] + 2, depth + 1
+            node = first_child[node] + goes_right(self.x, row, column[node], threshold[node], self.layout.n_numbers)
+            keys = keyed.derived(keys[column != LEAF, None], np.arange(2)).ravel()
+            n_nodes, depth = len(keys), depth + 1
 
     def _cells(self, node: np.ndarray, row: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
         """The node, bin and summed counts of every occurring pair of a node and a bin, sorted."""
@@ -135,14 +180,14 @@ class Grower:
         filled = np.flatnonzero(n > 0)
         return *np.divmod(cells if is_sparse else filled, len(self.value)), np.array([n[filled], positives[filled]])
 
-    def _drawn(self, node: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    def _drawn(self, node: np.ndarray, bins: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """Which cells belong to a node's random features, or to its next one if none of those varies."""
-        n_features, (starts, run) = self.layout.n_features, _runs(node)
-        order = self.rng.choice(n_features, self.feature[-1] + 1, replace=False)
-        turn = (order[self.feature[bins]] + self.rng.integers(n_features, size=len(starts))[run]) % n_features
+        turn, (starts, run) = feature_turns(keys, node, self.feature[bins], self.layout.n_features), _runs(node)
         return (turn < self.growth.n_tried) | (turn == np.minimum.reduceat(turn, starts)[run])
 
-    def _best_splits(self, node: np.ndarray, bins: np.ndarray, own: np.ndarray, totals: np.ndarray) -> tuple:
+    def _best_splits(
+        self, node: np.ndarray, bins: np.ndarray, own: np.ndarray, totals: np.ndarray, keys: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
         """The nodes that can be split, with the column and threshold of each. The first of equal splits wins."""
         starts, run = _runs(node * len(self.bins) + self.column[bins])
         value, is_number, upto = self.value[bins], self.is_number[bins], np.cumsum(own, axis=1)
@@ -150,10 +195,11 @@ class Grower:
 
         cell = np.flatnonzero(self.is_feature[bins] & (left[0] < totals[0][node]))
         if self.growth.n_tried < self.layout.n_features:
-            cell = cell[self._drawn(node[cell], bins[cell])]
+            cell = cell[self._drawn(node[cell], bins[cell], keys)]
         following = value[np.minimum(cell + 1, len(value) - 1)]
         if self.growth.splitter == "random":
-            low, high, draw = value[starts], value[np.r_[starts[1:], len(value)] - 1], self.rng.random(len(starts))
+            low, high = value[starts], value[np.r_[starts[1:], len(value)] - 1]
+            draw = threshold_draws(keys[node[starts]], self.column[bins[starts]])
             cut = ((1 - draw) * low + draw * high)[run[cell]]
         else:
             middle = value[cell] / 2 + following / 2
@@ -189,6 +235,6 @@ def _walk(trees: Branches, x: np.ndarray, n_numbers: int, prunings: Sequence[Pru
             sums[:, ending] = reached.reshape(len(trees.root), len(x), -1).sum(axis=0)[:, split_no[ending]]
         path, node, depth = path[inner], node[inner], depth + 1
         descends = trees.weight[node, None] >= min_splits
-        node = trees.child[node] + _goes_right(x, path % len(x), trees.column[node], trees.threshold[node], n_numbers)
+        node = trees.child[node] + goes_right(x, path % len(x), trees.column[node], trees.threshold[node], n_numbers)
         reached[path] = np.where(descends, trees.share[node, None], reached.take(path, axis=0))
     return sums

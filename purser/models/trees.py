@@ -2,16 +2,17 @@
 
 Nodes with many patterns are split by distributed aggregations (:mod:`trunks`). As soon as a node's
 patterns fit in a task, they are shuffled to one, which finishes that branch (:mod:`branches`); this
-follows Panda, Herbach, Basu and Bayardo (2009). A tree of unlimited depth grows with the data, so the
-fitted model is itself a pair of tables, and scoring is a join. MLlib's trees stop at depth 30, lack a
-minimum split size and cannot resample condensed rows.
+follows Panda, Herbach, Basu and Bayardo (2009). Both parts draw from the same keys and split by the same
+rule, so where one hands over to the other does not change the trees. A tree of unlimited depth grows with the
+data, so the fitted model is itself a pair of tables, and unless it is measured to be small, scoring is a join.
+MLlib's trees stop at depth 30, lack a minimum split size and cannot resample condensed rows.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from itertools import pairwise
+from itertools import batched, pairwise
 from types import SimpleNamespace
 from typing import NamedTuple
 
@@ -31,14 +32,15 @@ from purser.models.base import (
     ClassifierModel,
     Patterns,
     WithCategories,
+    batch_scored,
     batches_by,
-    fingerprint,
     merged_counts,
     with_probability,
 )
-from purser.models.branches import UNLIMITED, Branches, Grower, Growth, Layout, Pruning, summed_shares
+from purser.models.branches import UNLIMITED, Branches, Grower, Growth, Layout, Pruning, node_keys, summed_shares
 from purser.models.shards import MAX_TASK_PATTERNS, block_columns
-from purser.models.trunks import NODE, RULE_TYPE, TRUNK_SCHEMA, descend_trunks, grow_trunks
+from purser.models.trunks import NODE, TRUNK_SCHEMA, Trunk, descend_trunks, grow_trunks
+from purser.operators import joins
 from purser.operators.joins import cogroup_in_tiles, lookup
 from purser.operators.relational import drop_missing, union_all
 from purser.operators.splits import FOLD
@@ -50,6 +52,12 @@ from purser.stages import Setting
 MIN_GROVES = 16
 MAX_GROWING_TASKS = 100_000
 SCORING_TILE_ROWS = 100_000
+# When there are too few trees to occupy the cluster, branches start from nodes as small as this.
+MIN_BRANCH_PATTERNS = 25_000
+# Trunks are sent to the tasks, so only as many are grown at a time as end in about this many branches.
+MAX_WAVE_BRANCHES = 100_000
+_NODE_BYTES = 40
+_UNPRUNED = Pruning(UNLIMITED, 0)
 
 _BRANCH_SCHEMA = (
     "grove int, node string, root array<bigint>, column array<bigint>, threshold array<double>, "
@@ -91,13 +99,11 @@ def _grow_branches(
 
     def finish(node_rows: pa.Table) -> pa.Table:
         grove_no, node = (node_rows[name][0].as_py() for name in NODE)
-        growth, _, n_trees, _ = grove = groves[grove_no]
-        rng = np.random.default_rng(int(fingerprint(grove, node), 16))
-        x = as_matrix(node_rows["x"])
-        order = np.lexsort(x.T)
-        n, positives = (node_rows[name].to_numpy()[order] for name in ("n", "positives"))
-        grower = Grower(x[order], layout, growth, pruning._replace(max_depth=pruning.max_depth - len(node)), rng)
-        grown = grower.grow(n, positives, n_trees, at_roots and growth.bootstrap)
+        growth, _, n_trees, last_tree = groves[grove_no]
+        keys = node_keys(growth.seed, range(last_tree - n_trees, last_tree), node)
+        n, positives = (node_rows[name].to_numpy() for name in ("n", "positives"))
+        below = pruning._replace(max_depth=pruning.max_depth - len(node))
+        grown = Grower(as_matrix(node_rows["x"]), layout, growth, below).grow(n, positives, keys, at_roots and growth.bootstrap)
         arrays = {name: as_list_array(values, [len(values)]) for name, values in grown._asdict().items()}
         return pa.table({name: node_rows[name][:1] for name in NODE} | arrays)
 
@@ -134,10 +140,23 @@ class ForestModel(WithCategories, ClassifierModel):
     branches = Setting("the subtrees below them, as arrays of nodes")
 
     def _transform(self, df: DataFrame) -> DataFrame:
+        s = self.settings
+        if s.trunks.n_rows or s.branches.agg(F.sum(F.size("column"))).first()[0] * _NODE_BYTES > joins.MAX_BROADCAST_BYTES:
+            return self._join_leaves(df)
+        table, n_numbers, n_trees = s.branches.toArrow().sort_by("grove"), len(s.features), s.n_trees
+        columns = ([cell.values.to_numpy() for cell in table[name]] for name in Branches._fields)
+        groves = df.sparkSession.sparkContext.broadcast([Branches(*arrays) for arrays in zip(*columns)])
+
+        def mean_share(x: np.ndarray) -> np.ndarray:
+            return sum(summed_shares(trees, x, n_numbers, [_UNPRUNED])[:, 0] for trees in groves.value) / n_trees
+
+        return with_probability(df, batch_scored(df, self.input_array(), mean_share))
+
+    def _join_leaves(self, df: DataFrame) -> DataFrame:
         s = self.settings
         distinct = checkpoint(drop_missing(df, s.features).select(self.input_array().alias("x")).distinct())
         rows = distinct.withColumn("grove", F.explode(F.sequence(F.lit(0), F.lit(s.n_groves - 1))))
-        shares = _leaf_shares(rows, s.trunks, s.branches, len(s.features), [Pruning(UNLIMITED, 0)])
+        shares = _leaf_shares(rows, s.trunks, s.branches, len(s.features), [_UNPRUNED])
         means = shares.groupBy("x").agg(F.sum(F.get("shares", 0)) / s.n_trees).toDF("_x", "_share")
         scored = lookup(df.withColumn("_x", self.input_array()), materialize(means), ["_x"])
         return with_probability(scored, F.col("_share")).drop("_x", "_share")
@@ -175,31 +194,35 @@ class RandomForest(WithCategories, Classifier):
         self, patterns: Patterns, layout: Layout, forests: Sequence[SimpleNamespace], folds: Sequence[int]
     ) -> tuple[list[_Grove], Measured, DataFrame]:
         """Grow, for each held-out fold, trees from which all the ``forests`` can be read by pruning."""
-        limit = self.settings.task_patterns
+        spark, sizes = patterns.frame.sparkSession, {s.n_trees for s in forests}
         growths = list(dict.fromkeys(self._growth(s, layout.n_features) for s in forests))
         depths, splits = zip(*map(self._pruning, forests))
-        loosest = Pruning(max(depths), min(splits))
-        groves = _plan_groves(growths, folds, {s.n_trees for s in forests}, limit // patterns.n_patterns)
+        loosest, work = Pruning(max(depths), min(splits)), patterns.n_patterns * len(growths) * len(folds) * max(sizes)
+        limit = min(self.settings.task_patterns, max(work // shuffle_partitions(spark), MIN_BRANCH_PATTERNS))
+        groves = _plan_groves(growths, folds, sizes, self.settings.task_patterns // patterns.n_patterns)
+        n_tasks = max(min(len(groves), MIN_GROVES), min(work // max(limit, MIN_BRANCH_PATTERNS), MAX_GROWING_TASKS))
 
         rows = (
             block_columns(patterns.frame, self.input_array())
             .withColumn("held_out", F.explode(array_literal(folds, "int")))
             .where(F.col(FOLD) != F.col("held_out"))
-            .repartition(task_count(patterns.frame.sparkSession, patterns.n_patterns, SEARCH_TASK_PATTERNS), "x")
+            .repartition(task_count(spark, patterns.n_patterns, SEARCH_TASK_PATTERNS), "x")
             .groupBy("held_out", "x")
             .agg(*merged_counts())
-            .withColumn("grove", _groves_holding_out(groves, F.col("held_out")))
-            .select("grove", F.lit("").alias("node"), "x", "n", "positives")
         )
-        trunks = Measured(from_records(rows.sparkSession, [], TRUNK_SCHEMA), 0, 0)
-        fits_in_tasks = patterns.n_patterns <= limit
-        if not fits_in_tasks:
-            rules = array_literal([grove.growth._asdict() | loosest._asdict() for grove in groves], RULE_TYPE)
-            levels, rows = grow_trunks(rows, F.get(rules, "grove"), layout, limit)
-            trunks = materialize(union_all([trunks.frame, *levels]))
-        work = patterns.n_patterns * sum(grove.n_trees for grove in groves)
-        n_tasks = max(min(len(groves), MIN_GROVES), min(work // limit, MAX_GROWING_TASKS))
-        return groves, trunks, checkpoint(_grow_branches(rows, n_tasks, groves, layout, loosest, fits_in_tasks))
+        if patterns.n_patterns <= limit or any(grove.n_trees > 1 for grove in groves):
+            rows = rows.withColumns({"grove": _groves_holding_out(groves, F.col("held_out")), "node": F.lit("")})
+            branches = checkpoint(_grow_branches(rows, n_tasks, groves, layout, loosest, at_roots=True))
+            return groves, Measured(from_records(spark, [], TRUNK_SCHEMA), 0, 0), branches
+
+        rows, nodes, branches = checkpoint(rows), [], []
+        for wave in batched(enumerate(groves), max(MAX_WAVE_BRANCHES * limit // patterns.n_patterns, 1)):
+            trunks = [Trunk(number, grove.last_tree - 1, grove.held_out, grove.growth) for number, grove in wave]
+            arrived = grow_trunks(rows, trunks, layout, loosest, limit)
+            branches.append(checkpoint(_grow_branches(arrived, n_tasks, groves, layout, loosest, at_roots=False)))
+            records = (node for trunk in trunks for node in trunk.nodes.values())
+            nodes.append(checkpoint(from_records(spark, records, TRUNK_SCHEMA)))
+        return groves, materialize(union_all(nodes)), union_all(branches)
 
     def fit_patterns(self, patterns: Patterns) -> ForestModel:
         s = self.settings

@@ -1,42 +1,110 @@
 """The distributed part of tree learning: splitting nodes that are too large for one task.
 
-Rows here are the patterns of one tree each, identified by ``grove``. A ``node`` is the path from the root
-as a string of L and R. A level costs a fixed number of shuffles, however many trees and nodes it has.
+All trees read the same copy of the patterns. A task works out from keys how often each tree drew a pattern, sends
+it down that tree's trunk and adds up label counts before anything is shuffled. Draws and split rules are those of
+:mod:`purser.models.branches`, so a tree is the same wherever its trunk ends. A tree is identified by its ``grove``,
+and a ``node`` is the path from the root as a string of L and R.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from purser.functions.arrays import as_list_array, as_matrix
 from purser.functions.columns import array_literal
-from purser.functions.draws import poisson, scrambled, uniform
+from purser.models import keyed
 from purser.models.base import merged_counts
-from purser.models.branches import Layout, Pruning
+from purser.models.branches import (
+    Growth,
+    Layout,
+    Pruning,
+    feature_turns,
+    goes_right,
+    node_keys,
+    resampled,
+    threshold_draws,
+)
 from purser.operators.joins import attach_group_stat, lookup
 from purser.operators.ordering import running_total
 from purser.operators.relational import union_all
-from purser.runtime import Measured, checkpoint, materialize
+from purser.runtime import Measured, checkpoint, materialize, materialize_summary, ship_package
 
 NODE = ["grove", "node"]
 TRUNK_SCHEMA = "grove int, node string, weight bigint, share double, column int, threshold double"
-RULE_TYPE = (
-    "struct<criterion: string, splitter: string, min_leaf: bigint, n_tried: int, bootstrap: boolean, "
-    "seed: bigint, max_depth: int, min_split: bigint>"
-)
-
-
-def _resampled(rows: DataFrame, rule: Column) -> DataFrame:
-    """Bootstrap the groves that ask for it: every row is drawn a Poisson number of times."""
-
-    def drawn(count: Column, label: int) -> Column:
-        return F.when(rule["bootstrap"], poisson(count, [rule["seed"], "grove", "x"], label)).otherwise(count)
-
-    positives, negatives = F.col("positives"), F.col("n") - F.col("positives")
-    counts = rows.withColumns({"positives": drawn(positives, 1), "n": drawn(negatives, 0)})
-    return counts.withColumn("n", F.col("n") + positives).where("n > 0")
+_RULE_TYPE = "struct<criterion: string, splitter: string, min_leaf: bigint, n_tried: int>"
+_CELLS = "column bigint, value double, turn bigint, draw double, size bigint, n bigint, positives bigint"
+
+
+@dataclass
+class Trunk:
+    """The large nodes of one tree, as records of :data:`TRUNK_SCHEMA`, and the nodes still to be looked at."""
+
+    grove: int
+    tree_no: int
+    held_out: int
+    growth: Growth
+    nodes: dict[str, dict] = field(default_factory=dict)
+    frontier: set[str] = field(default_factory=lambda: {""})
+
+    def key(self, node: str) -> np.ndarray:
+        return node_keys(self.growth.seed, [self.tree_no], node)
+
+    def arrivals(self, x: np.ndarray, rows: np.ndarray, n_numbers: int) -> Iterator[tuple[str, np.ndarray]]:
+        """The nodes just below the trunk, each with those of the rows that reach it."""
+        pending = [("", rows)]
+        while pending:
+            node, rows = pending.pop()
+            if len(rows) and node not in self.nodes:
+                yield node, rows
+            elif len(rows) and "column" in (split := self.nodes[node]):
+                right = goes_right(x, rows, split["column"], split["threshold"], n_numbers)
+                pending += [(f"{node}L", rows[~right]), (f"{node}R", rows[right])]
+
+
+def _per_arrival(rows: DataFrame, trunks: Sequence[Trunk], layout: Layout, describe: Callable, schema: str) -> DataFrame:
+    """The columns that ``describe`` makes of a batch's drawn patterns at a node, for all trees and nodes."""
+    ship_package(rows.sparkSession)
+    shared = rows.sparkSession.sparkContext.broadcast(trunks)
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, whole = as_matrix(batch["x"]), np.array([batch["n"], batch["positives"]])
+            keys, held_out = keyed.row_keys(x), batch["held_out"].to_numpy()
+            for trunk in shared.value:
+                counts = resampled(trunk.key(""), keys, *whole)[:, 0] if trunk.growth.bootstrap else whole
+                drawn = np.flatnonzero((held_out == trunk.held_out) & (counts[0] > 0))
+                for node, own in trunk.arrivals(x, drawn, layout.n_numbers):
+                    if columns := describe(trunk, node, x[own], counts[:, own], layout):
+                        place = {"grove": pa.scalar(trunk.grove, pa.int32()), "node": node}
+                        yield pa.record_batch({k: pa.repeat(v, len(columns["n"])) for k, v in place.items()} | columns)
+
+    return rows.mapInArrow(route, f"grove int, node string, {schema}")
+
+
+def _as_patterns(trunk: Trunk, node: str, x: np.ndarray, counts: np.ndarray, layout: Layout) -> dict:
+    return {"x": as_list_array(x, np.full(len(x), x.shape[1])), "n": counts[0], "positives": counts[1]}
+
+
+def _as_cells(trunk: Trunk, node: str, x: np.ndarray, counts: np.ndarray, layout: Layout) -> dict | None:
+    """Patterns, rows and positives per column and value of a frontier node, with the node's draws for them."""
+    if node not in trunk.frontier:
+        return None
+    values, ranks = zip(*(np.unique(column, return_inverse=True) for column in x.T))
+    column, value = np.repeat(np.arange(len(values)), list(map(len, values))), np.concatenate(values)
+    code = np.where(column < layout.n_numbers, 0, value).astype(int)
+    feature = (np.array(layout.first_features)[column] + code).clip(0, layout.n_features - 1)
+    turn = feature_turns(trunk.key(node), np.zeros_like(column), feature, layout.n_features)
+    sums = {
+        name: np.concatenate([np.bincount(rank, weights) for rank in ranks]).astype(np.int64)
+        for name, weights in zip(("size", "n", "positives"), (None, *counts))
+    }
+    return {"column": column, "value": value, "turn": turn, "draw": threshold_draws(trunk.key(node), column)} | sums
 
 
 def _child(n_numbers: int) -> Column:
@@ -50,69 +118,85 @@ def _impurity(rule: Column, n: Column, positives: Column) -> Column:
     return F.when(rule["criterion"] == "gini", positives.cast("double") * (n - positives) / n).otherwise(entropy)
 
 
-def _candidate_cells(rows: DataFrame, rule: Column, layout: Layout) -> Measured:
-    """Label counts per node, column and value. A random splitter sees only the two sides of its draw."""
-    column = [*NODE, "column"]
-    cells = rows.select("*", F.posexplode("x").alias("column", "value")).groupBy(*column, "value").agg(*merged_counts())
-    cells = attach_group_stat(checkpoint(cells), column, F.min("value").alias("low"), F.max("value").alias("high"))
-    draw, value = uniform([rule["seed"], *column], 0), F.col("value")
+def _at_random_cuts(cells: DataFrame, is_drawn: Column) -> Measured:
+    """Merge the cells of the columns that a random splitter cuts into the two sides of its draw."""
+    column, draw, value = [*NODE, "column"], F.col("draw"), F.col("value")
+    cells = attach_group_stat(cells, column, F.min("value").alias("low"), F.max("value").alias("high"))
     cut = (1 - draw) * F.col("low") + draw * F.col("high")
-    is_drawn = (rule["splitter"] == "random") & (F.col("column") < layout.n_numbers)
     side = F.when(~is_drawn, value).when(value <= cut, cut).otherwise(F.col("high"))
-    return materialize(cells.groupBy(*column, side.alias("value")).agg(*merged_counts()))
+    return materialize(cells.groupBy(*column, "turn", side.alias("value")).agg(*merged_counts()))
 
 
-def _best_splits(rows: DataFrame, nodes: Measured, rule: Column, layout: Layout) -> DataFrame:
-    cells = _candidate_cells(rows, rule, layout)
+def _best_splits(cells: Measured, nodes: Measured, trunks: Sequence[Trunk], n_numbers: int) -> DataFrame:
+    """The ``column`` and ``threshold`` of those of the nodes that can be split."""
+    rules = array_literal([trunk.growth._asdict() for trunk in trunks], _RULE_TYPE)
+    rule, is_number, weight = F.get(rules, F.col("grove") - trunks[0].grove), F.col("column") < n_numbers, F.col("weight")
+    is_drawn = is_number & (rule["splitter"] == "random")
+    if any(trunk.growth.splitter == "random" for trunk in trunks):
+        cells = _at_random_cuts(cells.frame, is_drawn)
     totals = {"n_upto": "n", "positives_upto": "positives"}
     candidates = lookup(running_total(cells.frame, ["value"], totals, [*NODE, "column"], cells.n_rows), nodes, NODE)
 
-    is_number, weight = F.col("column") < layout.n_numbers, F.col("weight")
     n, positives = (F.when(is_number, F.col(upto)).otherwise(F.col(own)) for upto, own in totals.items())
-    code = F.when(is_number, 0).otherwise(F.col("value").cast("bigint"))
-    feature = F.get(array_literal(layout.first_features, "bigint"), "column") + code
-    is_tried = F.isnull("tried") | F.array_contains("tried", feature)
-    # If none of a node's random features varies, the next one in a random order is tried.
+    # If none of a node's random features varies, the next one in its order is tried.
     ranking = F.struct(
-        F.when(is_tried, -1.0).otherwise(uniform([rule["seed"], *NODE, feature], 1)).alias("turn"),
+        F.greatest("turn", rule["n_tried"] - 1).alias("turn"),
         (F.least(n, weight - n) < rule["min_leaf"]).alias("too_small"),
         (_impurity(rule, n, positives) + _impurity(rule, weight - n, F.col("ones") - positives)).alias("impurity"),
         "column",
-        F.col("value").alias("threshold"),
+        "value",
     )
     dividing = candidates.where((is_number | (F.col("value") >= 0)) & (n < weight))
-    best = dividing.groupBy(*NODE).agg(F.min(ranking).alias("best"))
-    return best.where("NOT best.too_small").select(*NODE, "best.column", "best.threshold")
-
+    best = materialize_summary(dividing.groupBy(*NODE).agg(F.min(ranking).alias("best")).where("NOT best.too_small"))
+
+    value, following = F.col("last_left"), F.min(F.when(F.col("value") > F.col("best.value"), F.col("value")))
+    middle = value / 2 + F.col("following") / 2
+    threshold = F.when(is_number & ~is_drawn & (middle < F.col("following")), middle).otherwise(value)
+    return (
+        lookup(cells.frame, best, NODE)
+        .where("column = best.column")
+        .groupBy(*NODE, "column")
+        .agg(F.max("best.value").alias("last_left"), following.alias("following"))
+        .select(*NODE, "column", threshold.alias("threshold"))
+    )
 
-def grow_trunks(rows: DataFrame, rule: Column, layout: Layout, max_patterns: int) -> tuple[list[DataFrame], DataFrame]:
-    """Split until no node has more than ``max_patterns``: the trunks' levels, and the rows below them.
 
-    ``rule`` gives the settings of a row's grove as a struct of :data:`RULE_TYPE`.
+def _grow_level(rows: DataFrame, trunks: Sequence[Trunk], layout: Layout, pruning: Pruning, max_patterns: int) -> None:
+    """Add the large nodes of every frontier to its trunk, and make their children the new frontier."""
+    parts = _per_arrival(rows, [trunk for trunk in trunks if trunk.frontier], layout, _as_cells, _CELLS)
+    summed = parts.groupBy(*NODE, "column", "value", "turn", "draw").agg(F.sum("size").alias("size"), *merged_counts())
+    cells, by_grove = materialize(summed), {trunk.grove: trunk for trunk in trunks}
+    sizes = cells.frame.where("column = 0").groupBy(*NODE).sum("size", "n", "positives")
+    sizes = materialize_summary(sizes.toDF(*NODE, "n_patterns", "weight", "ones")).frame
+    reached = sizes.collect()
+
+    with_rows = {row.grove for row in reached}
+    for trunk in trunks:
+        # A tree whose bootstrap sample is empty starts again on the rows as they are.
+        if trunk.frontier and trunk.growth.bootstrap and trunk.grove not in with_rows:
+            trunk.growth = trunk.growth._replace(bootstrap=False)
+        else:
+            trunk.frontier = set()
+    large = [row for row in reached if row.n_patterns > max_patterns]
+    for grove, node, _, weight, ones in large:
+        by_grove[grove].nodes[node] = {"grove": grove, "node": node, "weight": weight, "share": ones / weight}
+    if not large:
+        return
+    limits = f"n_patterns > {max_patterns} AND weight >= {pruning.min_split} AND length(node) < {pruning.max_depth}"
+    divisible = materialize_summary(sizes.where(f"ones > 0 AND ones < weight AND {limits}"))
+    for grove, node, column, threshold in _best_splits(cells, divisible, trunks, layout.n_numbers).collect():
+        by_grove[grove].nodes[node] |= {"column": column, "threshold": threshold}
+        by_grove[grove].frontier |= {f"{node}L", f"{node}R"}
+
+
+def grow_trunks(rows: DataFrame, trunks: Sequence[Trunk], layout: Layout, pruning: Pruning, max_patterns: int) -> DataFrame:
+    """Extend the trunks of consecutive groves until no node below them has more than ``max_patterns``.
+
+    ``rows`` has the patterns for every ``held_out`` fold. Returns each tree's drawn patterns at those nodes.
     """
-    draws = F.transform(
-        F.sequence(F.lit(1), 20 * rule["n_tried"]),
-        lambda attempt: F.pmod(scrambled([rule["seed"], *NODE, attempt], 0), layout.n_features),
-    )
-    tried = F.when(rule["n_tried"] < layout.n_features, F.slice(F.array_distinct(draws), 1, rule["n_tried"]))
-    weight, ones = F.col("weight"), F.col("ones")
-    is_open = ones.between(1, weight - 1) & (weight >= rule["min_split"]) & (F.length("node") < rule["max_depth"])
-
-    rows, levels, settled = checkpoint(_resampled(rows, rule)), [], []
-    while True:
-        sizes = rows.groupBy(*NODE).agg(
-            F.count("*").alias("size"), F.sum("n").alias("weight"), F.sum("positives").alias("ones")
-        )
-        large = materialize(sizes.where(F.col("size") > max_patterns).withColumn("tried", tried))
-        if large.n_rows == 0:
-            return levels, union_all([*settled, rows])
-        sized = lookup(rows, large, NODE)
-        settled.append(checkpoint(sized.where(F.isnull("size")).select(*rows.columns)))
-        splits = large.frame.join(_best_splits(sized.where(is_open), large, rule, layout), NODE, "left")
-        level = materialize(splits.select(*NODE, weight, (ones / weight).alias("share"), "column", "threshold"))
-        levels.append(level.frame)
-        descending = lookup(rows, level, NODE).where(F.isnotnull("column"))
-        rows = checkpoint(descending.withColumn("node", _child(layout.n_numbers)).select(*rows.columns))
+    while any(trunk.frontier for trunk in trunks):
+        _grow_level(rows, trunks, layout, pruning, max_patterns)
+    return _per_arrival(rows, trunks, layout, _as_patterns, "x array<double>, n bigint, positives bigint")
 
 
 def descend_trunks(

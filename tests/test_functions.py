@@ -79,8 +79,6 @@ def test_uniform_draws_are_even_and_ignore_partitioning(spark):
     assert np.abs(np.histogram(first, bins=10, range=(0, 1))[0] - 500).max() < 100
 
 
-@pytest.mark.parametrize("mean", [0, 1, 12, 400])
-def test_poisson_draws_have_their_mean_as_variance(spark, mean):
-    counts = spark.range(20_000).select(draws.poisson(F.lit(mean), ["id"], 0)).toArrow()[0].to_numpy()
-    assert counts.mean() == pytest.approx(mean, rel=0.03)
-    assert counts.var() == pytest.approx(mean, rel=0.06)
+def test_keyed_draws_are_uniform(spark):
+    drawn = spark.range(20_000).select(draws.uniform(["id"], 0)).toArrow()[0].to_numpy()
+    assert (drawn.mean(), drawn.var()) == pytest.approx((1 / 2, 1 / 12), rel=0.03)

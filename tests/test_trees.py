@@ -41,6 +41,22 @@ def test_tree_equals_one_grown_on_the_rows(spark, criterion, task_patterns):
     assert values(model.transform(to_spark(spark, coded)), "probability") == pytest.approx(expected)
 
 
+@pytest.mark.parametrize(
+    "settings",
+    [{"n_trees": 1, "bootstrap": False, "max_features": "all"}, {"n_trees": 4}, {"n_trees": 3, "splitter": "random"}],
+    ids=["tree", "forest", "random thresholds"],
+)
+def test_unseen_values_are_predicted_alike_wherever_the_trunks_end(spark, settings):
+    forest = RandomForest(**{"features": ["a", "b"], "categories": ["c"], "label": "y", "max_features": 6} | settings)
+    patterns = forest.condense(to_spark(spark, ROWS.assign(a=10 * ROWS.a, b=10 * ROWS.b)))
+    unseen = noisy_rows(300, seed=1, levels=70)
+    unseen = to_spark(spark, unseen.assign(c=unseen.c % 8))
+    whole, divided = (forest.changed(task_patterns=limit).fit_patterns(patterns) for limit in (1000, 150))
+    assert whole.settings.trunks.n_rows == 0 < divided.settings.trunks.n_rows
+    expected = values(whole.transform(unseen), "probability")
+    assert values(divided.transform(unseen), "probability") == pytest.approx(expected, abs=1e-12)
+
+
 def test_an_unlimited_tree_goes_deep_and_splits_without_gain(spark):
     alternating = spark.range(80).selectExpr("id", "id AS a", "id % 2 AS y")
     crosswise = spark.range(4).selectExpr("id", "id % 2 AS a", "id DIV 2 AS b", "int(id IN (1, 2)) AS y")
