@@ -9,10 +9,12 @@ separate tasks.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from types import SimpleNamespace
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -40,10 +42,11 @@ from purser.operators.splits import FOLD
 from purser.stages import Setting
 
 _SCORING_ROWS = 32
-_MAX_ITERATIONS = 60
-_GAP_TOLERANCE = 1e-6
-# Beyond this summed cost the penalty no longer moves the solution, while rounding errors would.
-_MAX_TOTAL_COST = 1e9
+MAX_ITERATIONS = 200
+# The duality gap at which a machine is solved, as a share of its objective.
+GAP_TOLERANCE = 1e-9
+# A point adds no new direction if less than this share of its squared length lies outside the others' span.
+_RANK_TOLERANCE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -86,62 +89,96 @@ def _decision_values(kernel: Kernel, support: np.ndarray, machines: np.ndarray,
     return np.hstack([[(gram * machine[1:]).sum(axis=1) + machine[0] for machine in machines] for gram in grams])
 
 
-def solve_machine(gram: np.ndarray, positive_cost: np.ndarray, negative_cost: np.ndarray) -> np.ndarray:
-    """The intercept and point weights that minimise half the squared norm plus the costed hinge losses.
+class Coordinates(NamedTuple):
+    """The points as vectors whose dot products are the kernel's, and the points that span their space."""
 
-    A primal-dual interior-point method: unlike coordinate ascent, it needs about the same number of
-    iterations whether a point stands for one row or for a billion.
+    vectors: np.ndarray
+    spanning: list[int]
+
+    @classmethod
+    def of(cls, gram: np.ndarray) -> Coordinates:
+        """Factor a kernel matrix by Cholesky's method with pivoting."""
+        rest, rows, spanning = np.diag(gram).copy(), np.zeros_like(gram), []
+        while (is_new := rest > _RANK_TOLERANCE * np.diag(gram)).any():
+            pivot, rank = int(np.argmax(rest * is_new)), len(spanning)
+            rows[rank] = (gram[pivot] - rows[:rank, pivot] @ rows[:rank]) / np.sqrt(rest[pivot])
+            rows[rank, np.abs(rows[rank]) < 1e-20] = 0
+            rest -= rows[rank] ** 2
+            rest[pivot] = 0
+            spanning.append(pivot)
+        return cls(rows[: len(spanning)].T, spanning)
+
+
+class Solution(NamedTuple):
+    """A ``machine`` (the intercept, then a weight per point), the ``duals`` that prove it, and their relative gap."""
+
+    machine: np.ndarray
+    duals: np.ndarray
+    gap: float
+
+
+def solve_machine(points: Coordinates, positive_cost: np.ndarray, negative_cost: np.ndarray) -> Solution:
+    """Minimise half the squared norm plus the costed hinge losses, for costs of any size.
+
+    A primal-dual interior-point method: unlike coordinate ascent, it needs about the same number of iterations
+    whether a point stands for one row or for a billion. It moves the separating plane itself, whose size does not
+    grow with the costs, where the dual weights would be huge numbers that nearly cancel.
     """
-    size = len(gram)
-    cost = np.r_[positive_cost, negative_cost]
+    size, cost = len(positive_cost), np.r_[positive_cost, negative_cost]
     cases = np.flatnonzero(cost)
-    point, sign = cases % size, np.where(cases < size, 1.0, -1.0)
+    point, sign, cost = cases % size, np.where(cases < size, 1.0, -1.0), cost[cases]
     if len(set(sign)) < 2:
-        return np.r_[sign[:1].sum(), np.zeros(size)]
-    cost = cost[cases] * min(1.0, _MAX_TOTAL_COST / cost.sum())
+        return Solution(np.r_[sign[:1].sum(), np.zeros(size)], np.zeros(size), 0.0)
 
     # Per case: the multipliers of its margin and of its slack, and the surplus and slack that they price.
     prices, amounts = np.tile(cost / 2, (2, 1)), np.outer([1.0, 2.0], np.ones(len(cost)))
-    machine, system, centring = np.zeros(size + 1), gram.copy(), 0.3
-    # A slight pull towards the current weights keeps the system solvable when the kernel has low rank.
-    damping = 1e-12 * np.diag(gram) + 1e-14
-    best, lowest = machine, np.inf
-    for _ in range(_MAX_ITERATIONS):
-        gap, kernel_part = (prices * amounts).sum(), gram @ machine[1:]
-        objective = kernel_part @ machine[1:] / 2 + cost @ np.maximum(1 - sign * (kernel_part[point] + machine[0]), 0)
-        best, lowest = (machine, objective) if objective < lowest else (best, lowest)
-        # An objective further above the lowest than the gap allows means that only rounding noise is left.
-        if gap < max(_GAP_TOLERANCE * min(len(cost), cost.sum()), objective - lowest):
+    design = np.c_[np.ones(size), points.vectors]
+    plane, is_penalised = np.zeros(design.shape[1]), np.arange(design.shape[1]) > 0
+    centring, imbalance = 0.3, 1.0
+    for _ in range(MAX_ITERATIONS):
+        margin, spread = sign * (design @ plane)[point], (prices * amounts).sum()
+        gap = max(spread / (plane[1:] @ plane[1:] / 2 + cost @ np.maximum(1 - margin, 0)), imbalance)
+        if gap <= GAP_TOLERANCE:
             break
-        target = centring * gap / prices.size / prices
+        target = centring * spread / prices.size / prices
         stiffness = 1 / (amounts / prices).sum(axis=0)
-        shortfall = 1 + target[0] - target[1]
-        point_stiffness = np.bincount(point, stiffness, size)
-        np.fill_diagonal(system, np.diag(gram) + damping + 1 / point_stiffness)
-        wanted = np.bincount(point, sign * (prices[0] + stiffness * shortfall), size) / point_stiffness
-        free, per_intercept = np.linalg.solve(system, np.c_[wanted + damping * machine[1:], np.ones(size)]).T
-        intercept = free.sum() / per_intercept.sum()
-        proposal = np.r_[intercept, free - intercept * per_intercept]
-
-        margin = wanted - proposal[1:] / point_stiffness
-        price_step = np.outer([1, -1], stiffness * (shortfall - sign * margin[point]))
+        shortfall = 1 + target[0] - target[1] - margin
+        weighted = design * np.sqrt(np.bincount(point, stiffness, size))[:, None]
+        system = weighted.T @ weighted
+        # The slight damping keeps the system solvable when a few points are far stiffer than the rest.
+        np.fill_diagonal(system, np.diag(system) * (1 + 1e-14) + is_penalised)
+        pull = design.T @ np.bincount(point, sign * (prices[0] + stiffness * shortfall), size) - is_penalised * plane
+        plane_step = np.linalg.solve(system, pull)
+
+        price_step = np.outer([1, -1], stiffness * (shortfall - sign * (design @ plane_step)[point]))
         amount_step = target - amounts * (1 + price_step / prices)
         length = 0.99 / max(0.99, (-price_step / prices).max(), (-amount_step / amounts).max())
-        machine = machine + length * (proposal - machine)
-        prices, amounts = prices + length * price_step, amounts + length * amount_step
-        centring = np.clip((1 - length) ** 2, 0.1, 0.3)
-    return best
+        plane, prices, amounts = plane + length * plane_step, prices + length * price_step, amounts + length * amount_step
+        centring, imbalance = np.clip((1 - length) ** 2, 0.05, 0.3), imbalance * (1 - length)
+
+    weights = np.zeros(size)
+    weights[points.spanning] = np.linalg.solve(points.vectors[points.spanning].T, plane[1:])
+    return Solution(np.r_[plane[0], weights], np.bincount(point, sign * prices[0], size), gap)
 
 
-def _fit_machines(task: tuple[Kernel, int, Sequence[float]], block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """The support points and one machine per value of c, fitted without the held-out fold."""
+def _fit_machines(task: tuple[Kernel, int, Sequence[float]], block: Block) -> tuple[np.ndarray, np.ndarray, float]:
+    """The support points, one machine per value of c and their largest gap, fitted without the held-out fold."""
     kernel, held_out, c_values = task
     fitted = block.without(held_out)
     support, point = np.unique(fitted.x, axis=0, return_inverse=True)
     positives, n = (np.bincount(point.ravel(), counts) for counts in (fitted.positives, fitted.n))
-    gram = kernel(support, support)
-    gram[np.abs(gram) < 1e-20] = 0
-    return support, np.array([solve_machine(gram, c * positives, c * (n - positives)) for c in c_values])
+    points = Coordinates.of(kernel(support, support))
+    machines, _, gaps = zip(*(solve_machine(points, c * positives, c * (n - positives)) for c in c_values))
+    return support, np.array(machines), max(gaps)
+
+
+def _solve_in_tasks(prototypes: DataFrame, tasks: Sequence[tuple]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The support points and machines of every task, with a warning for those that ran out of iterations."""
+    fitted = fit_side_by_side(prototypes, tasks, _fit_machines)
+    for (kernel, _, c_values), (_, _, gap) in zip(tasks, fitted):
+        if not gap <= GAP_TOLERANCE:
+            warnings.warn(f"{kernel} with c in {c_values} did not converge; the gap is {gap:.1e}", stacklevel=2)
+    return [(support, machines) for support, machines, _ in fitted]
 
 
 class KernelSvmModel(ClassifierModel):
@@ -184,7 +221,7 @@ class KernelSvm(Classifier):
         s = self.settings
         patterns.require_both_labels()
         kernel = Kernel.of(s)
-        ((support, machines),) = fit_side_by_side(self._prototypes(patterns), [(kernel, NO_FOLD, [s.c])], _fit_machines)
+        ((support, machines),) = _solve_in_tasks(self._prototypes(patterns), [(kernel, NO_FOLD, [s.c])])
         return KernelSvmModel(
             features=s.features, kernel=asdict(kernel), support=support.tolist(), machine=machines[0].tolist()
         )
@@ -201,7 +238,7 @@ class KernelSvm(Classifier):
             for kernel, numbers in by_kernel.items()
             for fold in folds
         ]
-        fitted = fit_side_by_side(self._prototypes(patterns), tasks, _fit_machines)
+        fitted = _solve_in_tasks(self._prototypes(patterns), tasks)
         scorers = [
             FoldScorer(fold, by_kernel[kernel], partial(_decision_values, kernel, support, machines))
             for (kernel, fold, _), (support, machines) in zip(tasks, fitted)

@@ -5,15 +5,15 @@ from __future__ import annotations
 import math
 import warnings
 from collections.abc import Mapping, Sequence
-from itertools import accumulate, pairwise
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import classification
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purser.functions.columns import array_literal, as_column, quoted
+from purser.functions.columns import quoted
 from purser.functions.numeric import finite, zero_if_negligible
 from purser.models import newton
 from purser.models.base import (
@@ -28,7 +28,9 @@ from purser.models.base import (
     with_margin,
 )
 from purser.operators.encode import assemble_features
+from purser.operators.joins import lookup
 from purser.operators.splits import FOLD
+from purser.runtime import Measured, checkpoint
 from purser.sources.tables import from_records
 from purser.stages import Setting
 
@@ -36,6 +38,7 @@ from purser.stages import Setting
 MAX_NEWTON_FEATURES = 32
 _LBFGS_ITERATIONS = 500
 _NORMAL_97_5 = 1.959964
+_CODE_WEIGHT_BYTES = 16
 
 
 def penalty_shares(penalty: str, l1_ratio: float) -> tuple[float, float]:
@@ -51,16 +54,20 @@ class LinearModel(WithCategories, ClassifierModel):
 
     intercept = Setting("the margin when all features are 0")
     weights = Setting("one weight per numeric feature")
-    code_weights = Setting("for each category column, the weight of every code", ())
+    code_weights = Setting("a table of the weight of every category_no and code", None)
+    code_counts = Setting("the number of codes of each category column", ())
     is_log_odds = Setting("whether the margin also gives a probability", False)
 
     def _transform(self, df: DataFrame) -> DataFrame:
         s = self.settings
         terms = (f"({weight!r}D) * {quoted(name)}" for name, weight in zip(s.features, s.weights))
         margin = finite(F.expr(" + ".join([f"{s.intercept!r}D", *terms])))
-        for name, weights in zip(s.categories, s.code_weights):
-            margin += F.coalesce(F.get(array_literal(weights, "double"), as_column(name).cast("int")), F.lit(0.0))
-        return with_log_odds(df, margin) if s.is_log_odds else with_margin(df, margin)
+        looked_up = [f"_weight_{number}" for number in range(len(s.categories))]
+        for number, (name, output, size) in enumerate(zip(s.categories, looked_up, s.code_counts)):
+            weights = s.code_weights.where(F.col("category_no") == number).select("code", "weight").toDF(name, output)
+            df = lookup(df, Measured(weights, size, size * _CODE_WEIGHT_BYTES), [name])
+            margin += F.coalesce(output, F.lit(0.0))
+        return (with_log_odds if s.is_log_odds else with_margin)(df, margin).drop(*looked_up)
 
     def coefficient_table(self, spark: SparkSession) -> DataFrame:
         """The numeric features with their ``coefficient``, and their ``place`` from the highest down."""
@@ -117,6 +124,8 @@ class _NewtonClassifier(Classifier):
         patterns.require_both_labels()
         trials = {(number, fold): self._problem(settings[number], fold) for number in candidates for fold in folds}
         solutions = newton.minimise(patterns, features, self.loss, list(dict.fromkeys(trials.values())))
+        if stuck := [solution.problem for solution in solutions if not solution.converged]:
+            warnings.warn(f"{len(stuck)} fits of the search did not converge, such as {stuck[0]}", stacklevel=2)
         weights = {solution.problem: solution.weights for solution in solutions}
         scored = held_out_margins(patterns, features, {trial: weights[problem] for trial, problem in trials.items()})
         return (with_log_odds if self.loss is newton.LOG_LOSS else with_margin)(scored, F.col("margin"))
@@ -158,12 +167,14 @@ class Logistic(WithCategories, _NewtonClassifier):
             standardization=False,
             maxIter=_LBFGS_ITERATIONS,
         ).fit(by_label.where("weight > 0"))
-        weights = np.r_[fitted.intercept, fitted.coefficients.toArray()]
-        starts = list(accumulate(sizes, initial=1 + len(s.features)))
-        code_weights = [weights[start:end].tolist() for start, end in pairwise(starts)]
-        return linear_model(
-            s.features, weights[: starts[0]], categories=s.categories, code_weights=code_weights, is_log_odds=True
-        )
+        if fitted.summary.totalIterations >= _LBFGS_ITERATIONS:
+            warnings.warn(f"the fit did not converge within {_LBFGS_ITERATIONS} iterations", stacklevel=2)
+        weights, per_code = np.split(np.r_[fitted.intercept, fitted.coefficients.toArray()], [1 + len(s.features)])
+        category_no = np.repeat(np.arange(len(sizes)), np.array(sizes, int))
+        code = np.arange(len(per_code)) - np.cumsum([0, *sizes])[category_no]
+        table = vectors.sparkSession.createDataFrame(pa.table({"category_no": category_no, "code": code, "weight": per_code}))
+        coded = {"categories": s.categories, "code_weights": checkpoint(table), "code_counts": sizes}
+        return linear_model(s.features, weights, **coded, is_log_odds=True)
 
 
 class LogitModel(LinearModel):

@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 from pyspark.ml import classification
 
+from purser.models import kernel, linear
 from purser.models.bayes import NaiveBayes
 from purser.models.descent import HingeSgd, Perceptron
-from purser.models.kernel import Kernel, KernelSvm, solve_machine
+from purser.models.kernel import Coordinates, Kernel, KernelSvm, solve_machine
 from purser.models.linear import LinearSvm, Logistic, Logit
 from purser.operators.encode import assemble_features
 from purser.stages import fit_transform
@@ -19,6 +20,7 @@ from tests.helpers import (
     mean_log_loss,
     newton_logit,
     noisy_rows,
+    plan_of,
     to_pandas,
     to_spark,
     values,
@@ -113,20 +115,41 @@ def test_naive_bayes_agrees_with_mllib(rows):
 
 
 @pytest.mark.parametrize("name", ["linear", "rbf", "poly"])
-@pytest.mark.parametrize("c", [0.001, 1, 1e4])
+@pytest.mark.parametrize("c", [0.001, 1, 1e4, 100 * 2e9 / len(ROWS)])
 def test_kernel_solution_closes_the_duality_gap(name, c):
     counts = ROWS.groupby(FEATURES, as_index=False).y.agg(["sum", "count"])
     points, ones, zeros = counts[FEATURES].to_numpy(float), c * counts["sum"], c * (counts["count"] - counts["sum"])
     gram = Kernel(name, 0.2, 3)(points, points)
-    intercept, *weights = solve_machine(gram, ones.to_numpy(), zeros.to_numpy())
-    margin, norm = gram @ weights + intercept, weights @ gram @ weights
-    primal = norm / 2 + ones @ np.maximum(0, 1 - margin) + zeros @ np.maximum(0, 1 + margin)
-    dual = np.minimum(2 * ones - weights, 2 * zeros + weights).sum() - norm / 2
-    assert sum(weights) == pytest.approx(0, abs=1e-6 * c)
-    assert ((-zeros - 1e-5 * c <= weights) & (weights <= ones + 1e-5 * c)).all()
+    (intercept, *weights), duals, gap = solve_machine(Coordinates.of(gram), ones.to_numpy(), zeros.to_numpy())
+    margin = gram @ weights + intercept
+    primal = weights @ gram @ weights / 2 + ones @ np.maximum(0, 1 - margin) + zeros @ np.maximum(0, 1 + margin)
+    dual = np.minimum(2 * ones - duals, 2 * zeros + duals).sum() - duals @ gram @ duals / 2
+    assert gap <= kernel.GAP_TOLERANCE
+    assert sum(duals) == pytest.approx(0, abs=1e-6 * c)
+    assert ((-zeros - 1e-5 * c <= duals) & (duals <= ones + 1e-5 * c)).all()
     assert primal == pytest.approx(dual, rel=1e-5)
 
 
+def test_solvers_report_running_out_of_iterations(rows, monkeypatch):
+    monkeypatch.setattr(kernel, "MAX_ITERATIONS", 3)
+    assert solve_machine(Coordinates.of(X @ X.T), 1.0 * Y, 1.0 - Y).gap > kernel.GAP_TOLERANCE
+    monkeypatch.setattr(kernel, "GAP_TOLERANCE", 0)
+    with pytest.warns(UserWarning, match="did not converge"):
+        KernelSvm(**INPUTS).fit(rows)
+    monkeypatch.setattr(linear, "_LBFGS_ITERATIONS", 2)
+    with pytest.warns(UserWarning, match="within 2 iterations"):
+        Logistic(features=["b"], categories=["a"], label="y").fit(rows)
+
+
+def test_a_very_large_vocabulary_stays_out_of_the_plan(spark, large_table_methods):
+    coded = to_spark(spark, ROWS.assign(code=ROWS.a * 50_000))
+    scored = fit_transform(Logistic(features=["b"], categories=["code"], label="y"), coded)
+    expanded = np.c_[ROWS.b, np.eye(5)[ROWS.a]]
+    expected = logit_chance(newton_logit(expanded, Y, l2=1.0), expanded)
+    assert values(scored, "probability") == pytest.approx(expected, abs=2e-3)
+    assert len(plan_of(scored)) < 50_000
+
+
 def test_radial_machine_on_merged_prototypes_separates_crossed_clusters(spark):
     training, fresh = to_spark(spark, crossed_rows()), to_spark(spark, crossed_rows(seed=1))
     curved = to_pandas(KernelSvm(**INPUTS, gamma=2.0, max_prototypes=40).fit(training).transform(fresh))
@@ -143,7 +166,7 @@ def test_hinge_descent_over_several_shards_nears_the_minimum(spark):
         return np.maximum(0, 1 - signs * (weights[0] + x @ weights[1:])).mean() + 1e-4 * weights[1:] @ weights[1:] / 2
 
     cost = 1 / (1e-4 * len(x))
-    exact = solve_machine(x @ x.T, cost * (signs > 0), cost * (signs < 0))
+    exact = solve_machine(Coordinates.of(x @ x.T), cost * (signs > 0), cost * (signs < 0)).machine
     assert objective(weights_of(HingeSgd(**INPUTS).fit(rows))) <= 1.01 * objective(np.r_[exact[0], exact[1:] @ x])
 
 
