@@ -63,8 +63,10 @@ def mean_with_ci(
     """The ``rate`` of a 0/1 column per group, with a percentile bootstrap interval ``ci_low`` to ``ci_high``.
 
     The number of ones in a resample of 0/1 values is binomial, so it is drawn from the group's counts and
-    the rows are read only once.
+    the rows are read only once. Any other value stops the job.
     """
+    value = as_column(target)
+    df = df.withColumn(target, F.when(~value.isin(0, 1), F.raise_error(f"{target} must be 0 or 1")).otherwise(value))
     tails = [(1 - level) / 2, (1 + level) / 2]
 
     @F.pandas_udf("array<double>")

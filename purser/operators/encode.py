@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from itertools import accumulate
+import re
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import accumulate, count
 from typing import Any
 
 from pyspark.ml import Estimator, Model
@@ -36,7 +37,7 @@ class LabelEncoder(Stage, Estimator):
         values = checkpoint(melt(df.where(s.fit_where), list(s.columns), "string").distinct())
         size = F.array(F.count("*"), F.sum(F.octet_length("value") + _ENTRY_BYTES))
         sizes = dict.fromkeys(s.columns, [0, 0]) | dict(values.groupBy("column_name").agg(size).collect())
-        n_values = sum(count for count, _ in sizes.values())
+        n_values = sum(n for n, _ in sizes.values())
         vocabulary = checkpoint(row_index(values, ["value"], ["column_name"], "code", n_values))
         return LabelEncoderModel(columns=s.columns, vocabulary=vocabulary, sizes=sizes)
 
@@ -105,8 +106,25 @@ def sorted_levels(df: DataFrame, column: str) -> list:
     return levels
 
 
+def _dummy_names(levels: Mapping[str, list], taken: Iterable[str]) -> dict[str, list[tuple[str, Any]]]:
+    """Every level with a name of letters, digits and underscores that is unique without regard to case."""
+    used, named = {name.lower() for name in taken}, {column: [] for column in levels}
+    for column, own in levels.items():
+        for level in own:
+            plain = re.sub(r"\W", "_", f"{column}_{level}", flags=re.ASCII)
+            names = (f"{plain}_{number}" if number > 1 else plain for number in count(1))
+            name = next(name for name in names if name.lower() not in used)
+            used.add(name.lower())
+            named[column].append((name, level))
+    return named
+
+
 class OneHot(Stage, Estimator):
-    """Replaces each column by one 0/1 column per level, named ``<column>_<level>``, in sorted order."""
+    """Replaces each column by one 0/1 column per level, named ``<column>_<level>``, in sorted order.
+
+    Characters other than ASCII letters and digits become underscores. Spark ignores case in names, so a name that
+    is then taken gets a number: the ports 'S' and 's' give ``embarked_S`` and ``embarked_s_2``.
+    """
 
     columns = Setting("the columns to expand")
     drop_first = Setting("leave out each column's first level, as the baseline of a regression", False)
@@ -115,28 +133,55 @@ class OneHot(Stage, Estimator):
     def _fit(self, df: DataFrame) -> OneHotModel:
         s = self.settings
         rows, first = df.where(s.fit_where), int(s.drop_first)
-        return OneHotModel(levels={name: sorted_levels(rows, name)[first:] for name in s.columns})
+        levels = {name: sorted_levels(rows, name)[first:] for name in s.columns}
+        return OneHotModel(levels=_dummy_names(levels, df.columns))
 
 
 class OneHotModel(Stage, Model):
     """Expands columns into fitted levels; a null or unseen value sets none."""
 
-    levels = Setting("the levels of each column")
+    levels = Setting("for each column, the name and level of every dummy")
 
     def _transform(self, df: DataFrame) -> DataFrame:
         dummies = {}
         for name, levels in self.settings.levels.items():
-            dummies |= indicators(name, {f"{name}_{level}": level for level in levels})
+            dummies |= indicators(name, dict(levels))
         kept = [as_column(name) for name in df.columns if name not in self.settings.levels]
         return df.select(*kept, *(dummy.alias(name) for name, dummy in dummies.items()))
 
 
+class LabelBinarizer(Stage, Estimator):
+    """Learns the sorted classes of columns that have no more than two."""
+
+    columns = Setting("maps each two-valued column to the name of its flag")
+    fit_where = Setting("a SQL condition that picks the rows to learn from", "true")
+
+    def _fit(self, df: DataFrame) -> LabelBinarizerModel:
+        s = self.settings
+        classes = {name: sorted_levels(df.where(s.fit_where), name) for name in s.columns}
+        for name, own in classes.items():
+            if len(own) > 2:
+                raise ValueError(f"{name} has {len(own)} classes, not 2")
+        return LabelBinarizerModel(columns=s.columns, classes=classes)
+
+
+class LabelBinarizerModel(Stage, Model):
+    """Gives 0 for a column's first class and 1 for its second; a null or unseen value gives null."""
+
+    columns = Setting("maps each two-valued column to the name of its flag")
+    classes = Setting("the classes of each column")
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        s, flags = self.settings, {}
+        for name, output in s.columns.items():
+            value, classes = known(df, name), s.classes[name]
+            flags[output] = F.when(value.isin(classes), value.isin(classes[1:]).cast("int"))
+        return df.withColumns(flags)
+
+
 def label_binarize(df: DataFrame, column: str) -> DataFrame:
     """Turn a column of two classes into 0 for the smaller and 1 for the greater."""
-    classes = sorted_levels(df, column)
-    if len(classes) != 2:
-        raise ValueError(f"{column} has {len(classes)} classes, not 2")
-    return df.withColumn(column, (known(df, column) == classes[1]).cast("int"))
+    return fit_transform(LabelBinarizer(columns={column: column}), df)
 
 
 def design_matrix(

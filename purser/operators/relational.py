@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from purser.functions.columns import ColumnOrName, as_column
 from purser.functions.numeric import finite
-from purser.functions.recode import replace_values
+from purser.functions.recode import map_values, replace_values
 
 _FLOATING = (T.FloatType, T.DoubleType)
 
@@ -24,7 +24,9 @@ def columns_of_type(df: DataFrame, *kinds: type[T.DataType]) -> list[str]:
 
 
 def select_positions(df: DataFrame, positions: Sequence[int]) -> DataFrame:
-    """The columns at the given zero-based positions."""
+    """The columns at the given zero-based positions; one outside the table is an error."""
+    if outside := [position for position in positions if not 0 <= position < len(df.columns)]:
+        raise IndexError(f"the positions {outside} lie outside the {len(df.columns)} columns")
     return df.select(*(as_column(df.columns[position]) for position in positions))
 
 
@@ -68,10 +70,10 @@ def update_where(df: DataFrame, condition: Column, column: str, value: Any) -> D
 
 
 def replace_everywhere(df: DataFrame, mapping: Mapping[str, Any], cast: Mapping[str, str] | None = None) -> DataFrame:
-    """Replace whole cells in every text column, then give the columns in ``cast`` their new types."""
+    """Replace whole cells in every text column. Those in ``cast`` get a new type, with null for unreplaced cells."""
     as_text = {old: str(new) for old, new in mapping.items()}
-    df = df.withColumns({name: replace_values(name, as_text) for name in columns_of_type(df, T.StringType)})
-    return df.withColumns({name: as_column(name).try_cast(kind) for name, kind in (cast or {}).items()})
+    replaced = {name: replace_values(name, as_text) for name in columns_of_type(df, T.StringType)}
+    return df.withColumns(replaced | {name: map_values(name, as_text).try_cast(kind) for name, kind in (cast or {}).items()})
 
 
 def melt(df: DataFrame, columns: Sequence[str], value_type: str, keep: Sequence[str] = ()) -> DataFrame:

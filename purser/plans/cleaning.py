@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purser.operators.binning import BinQuantile
-from purser.operators.encode import LabelEncoder, OneHot
+from purser.operators.encode import LabelBinarizer, LabelEncoder, OneHot
 from purser.operators.impute import FillMean, FillMedian
 from purser.operators.joins import lookup
 from purser.operators.relational import replace_everywhere, update_where
@@ -95,6 +95,16 @@ def class_and_port_dummies(spark: SparkSession, input_dir: str) -> DataFrame:
     return fit_transform(OneHot(columns=["pclass", "embarked"], fit_where=IS_TRAIN), passengers)
 
 
+def binarized_columns(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Survival and travelling alone, each also as a 0/1 flag of the two classes that occur in training."""
+    relatives = F.col("sibsp").cast("bigint") + F.col("parch")
+    alone = F.when(relatives == 0, "Yes").when(relatives > 0, "No")
+    flags = {name: f"{name}_flag" for name in ("survived", "travelled_alone")}
+    passengers = read_manifests(spark, input_dir).withColumn("travelled_alone", alone)
+    flagged = fit_transform(LabelBinarizer(columns=flags, fit_where=IS_TRAIN), passengers)
+    return flagged.select(*ROW_KEY, *(name for pair in flags.items() for name in pair))
+
+
 def approx_fare_bins(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every passenger's fifth of the manifest's fares, from estimated quantiles. Writes ``fare_bin_edges``."""
     folder = output_folder(spark, output_dir, "approx_fare_bins")

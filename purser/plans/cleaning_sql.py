@@ -68,7 +68,22 @@ FROM ({PASSENGERS})
 """
 
 CODED_SEX_AND_PORT_SQL = f"""
-SELECT dataset, passenger_id, coalesce(codes[sex], try_cast(sex AS INT)) AS sex,
-       coalesce(codes[embarked], try_cast(embarked AS INT)) AS embarked
+SELECT dataset, passenger_id, codes[sex] AS sex, codes[embarked] AS embarked
 FROM (SELECT *, map(['male', 'female', 'S', 'C', 'Q'], [0, 1, 0, 1, 2]) AS codes FROM ({PASSENGERS}))
 """
+
+BINARIZED_COLUMNS_SQL = f"""
+WITH passengers AS (
+    SELECT *, CASE sign(sibsp::BIGINT + parch) WHEN 0 THEN 'Yes' WHEN 1 THEN 'No' END AS travelled_alone
+    FROM ({PASSENGERS})
+), classes AS (
+    SELECT min(survived) AS first_label, max(survived) AS second_label,
+           min(travelled_alone) AS first_answer, max(travelled_alone) AS second_answer
+    FROM passengers WHERE dataset = 'train'
+)
+SELECT dataset, passenger_id,
+       survived, CASE survived WHEN first_label THEN 0 WHEN second_label THEN 1 END AS survived_flag,
+       travelled_alone,
+       CASE travelled_alone WHEN first_answer THEN 0 WHEN second_answer THEN 1 END AS travelled_alone_flag
+FROM passengers, classes
+"""

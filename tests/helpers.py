@@ -9,7 +9,6 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import types as T
 
-from purser.sources.schemas import TABLES
 from purser.sources.tables import from_records
 
 
@@ -22,8 +21,14 @@ def to_spark(spark, table: pd.DataFrame):
     return spark.createDataFrame(pa.Table.from_pandas(table, preserve_index=False))
 
 
+def assert_storable(schema: pa.Schema) -> None:
+    """Spark writes a table to Parquet only if its names differ in more than case and its columns have types."""
+    assert len({name.lower() for name in schema.names}) == len(schema) and pa.null() not in schema.types
+
+
 def to_pandas(df, *order) -> pd.DataFrame:
-    return df.toArrow().to_pandas().sort_values(list(order) or df.columns[0]).reset_index(drop=True)
+    assert_storable((table := df.toArrow()).schema)
+    return table.to_pandas().sort_values(list(order) or df.columns[0]).reset_index(drop=True)
 
 
 def values(df, column, order="id"):
@@ -32,10 +37,8 @@ def values(df, column, order="id"):
 
 def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in TABLES:
-            path = Path(folder, f"{name}.parquet")
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
@@ -46,6 +49,7 @@ def nearly(expected: list) -> list:
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert len(actual) == len(expected)
+    assert_storable(actual.schema)
     order = [(field.name, "ascending") for field in actual.schema if not pa.types.is_floating(field.type)]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for field in actual.schema:

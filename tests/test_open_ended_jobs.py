@@ -10,6 +10,7 @@ from purser.plans import cleaning, exploration, features, neighbours, profiling,
 from purser.plans.inputs_sql import TITLED_PASSENGERS
 from purser.recipes.banded import AGE_GROUPS, FARE_GROUPS, ONE_HOT, STANDARDISED
 from purser.sources.schemas import NUMERIC_ATTRIBUTES
+from purser.sources.stored import write_table
 from purser.sources.tables import ROW_KEY
 from tests.helpers import read_csv_folder, run_sql, to_pandas
 
@@ -69,8 +70,8 @@ def test_holdout_split_is_a_shuffle_with_its_last_fifth_marked(spark, odd_tables
     assert split.rank().corr().shuffle_no[["passenger_id", "survived"]].abs().max() < 5 / math.sqrt(len(train))
 
 
-def test_dummy_columns_follow_the_training_levels(spark, odd_tables, passengers, train):
-    dummies = to_pandas(cleaning.class_and_port_dummies(spark, odd_tables), *ROW_KEY)
+def test_dummy_columns_follow_the_training_levels(spark, odd_tables, passengers, train, tmp_path):
+    dummies = to_pandas(write_table(cleaning.class_and_port_dummies(spark, odd_tables), str(tmp_path)), *ROW_KEY)
     assert dummies.shape[1] == 2 + train.pclass.nunique() + train.embarked.nunique()
     assert (dummies.embarked_Q == (passengers.embarked == "Q")).all()
     assert (dummies.filter(like="pclass_").sum(axis=1) == passengers.pclass.isin(train.pclass.dropna())).all()

@@ -89,6 +89,19 @@ def test_too_many_levels_for_dummies(spark):
         encode.OneHot(columns=["id"]).fit(spark.range(encode.MAX_DUMMY_COLUMNS + 1))
 
 
+def test_every_level_gets_a_dummy_that_parquet_can_store(spark, tmp_path):
+    rows = texts(spark, "", " C", "S", "_C", "s")
+    encode.OneHot(columns=["x"]).fit(rows).transform(rows).write.parquet(str(tmp_path / "dummies"))
+    dummies = to_pandas(spark.read.parquet(str(tmp_path / "dummies"))).drop(columns="id")
+    assert list(dummies) == ["x_", "x__C", "x_S", "x__C_2", "x_s_2"]
+    assert dummies.to_numpy().tolist() == [[int(row == column) for column in range(5)] for row in range(5)]
+
+
+def test_a_lone_class_is_0_and_an_unseen_one_null(spark):
+    model = encode.LabelBinarizer(columns={"x": "flag"}).fit(texts(spark, "yes", None))
+    assert values(model.transform(texts(spark, "yes", "no", None)), "flag") == [0, None, None]
+
+
 def test_label_binarize(spark):
     assert values(encode.label_binarize(texts(spark, "no", "yes", None), "x"), "x") == [0, 1, None]
     with pytest.raises(ValueError, match="3 classes"):

@@ -42,6 +42,11 @@ def test_replace_everywhere_changes_whole_cells_of_all_text_columns(rows):
     assert values(coded, "port") == ["5", "0", "Q", None]
 
 
+def test_stray_digits_do_not_become_codes(spark):
+    texts = frame(spark, "id int, sex string", enumerate(["male", "7", " 9 "]))
+    assert values(relational.replace_everywhere(texts, {"male": 0}, cast={"sex": "int"}), "sex") == [0, None, None]
+
+
 def test_stacking_needs_equal_types(rows):
     stacked = relational.stack_datasets(first=rows, second=rows.drop("sex"))
     assert stacked.where("dataset = 'second' AND sex IS NULL").count() == 4
