@@ -10,6 +10,7 @@ from purser.operators.relational import drop_columns, drop_missing, filter_missi
 from purser.runtime import output_folder, stash
 from purser.sources import files
 from purser.sources.csv import write_csv, write_indexed_csv
+from purser.sources.headers import infer_columns, validate_lines_by_header
 from purser.sources.lines import read_lines, store_lines, validate_lines
 from purser.sources.schemas import ATTRIBUTES, TABLES, ddl
 from purser.sources.stored import KeyedTable, append_new, write_table
@@ -30,6 +31,22 @@ def manifest_csv_load(spark: SparkSession, input_dir: str, output_dir: str | Non
     return drop_columns(validated, ["line_text"])
 
 
+def manifest_load_by_header(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load delivered CSV lines by the names in each file's header, whatever the order of its columns.
+
+    Writes ``train``, ``score`` and ``quarantine`` as ``manifest_csv_load`` does. A file whose header cannot be
+    used is set aside as a whole.
+    """
+    validated = stash(validate_lines_by_header(read_lines(spark, input_dir)))
+    store_lines(validated, output_folder(spark, output_dir, "manifest_load_by_header"))
+    return drop_columns(validated, ["line_text"])
+
+
+def csv_inferred_schema(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The columns of every delivered CSV file with their inferred types, and the counts that decided each type."""
+    return infer_columns(read_lines(spark, input_dir))
+
+
 def merge_updates(manifest: DataFrame, updates: DataFrame, folder: str) -> DataFrame:
     """Merge updates into the ``manifest`` table in ``folder``, which starts as a copy of ``manifest``.
 

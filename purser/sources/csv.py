@@ -11,8 +11,8 @@ from pyspark.sql import types as T
 from purser.functions.columns import ColumnOrName, as_column
 from purser.operators.ordering import row_index
 from purser.runtime import checkpoint
-from purser.sources.schemas import ddl
-from purser.sources.stored import replacing
+from purser.sources.schemas import HEADINGS
+from purser.sources.stored import replace_output
 
 # The column headings of a prediction file.
 ID_HEADING = "PassengerId"
@@ -29,21 +29,29 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, *, verba
 
     By default every empty field is null and a record is one line, which lets Spark split large files.
     ``verbatim`` keeps quoted empty text and line breaks within quotes, as :func:`write_csv` stores them.
-    A record that does not fit the schema stops the job.
+
+    Declared columns are found in the header by their names or customary headings, in any order and case. A missing
+    or repeated column, files with different headers, or a record that does not fit the schema stop the job.
     """
-    reader = spark.read.options(header=True, escape='"', mode="FAILFAST")
+    reader = spark.read.options(header=True, escape='"', mode="FAILFAST", enforceSchema=False)
     if verbatim:
         reader = reader.options(nullValue=_NEVER_A_VALUE, multiLine=True, lineSep="\n")
     if schema is None:
         return reader.csv(path, inferSchema=True)
+    texts = reader.csv(path)
     fields = T.DataType.fromDDL(schema)
-    texts = reader.csv(path, schema=ddl(dict.fromkeys(fields.names, "string")))
-    return texts.select(*(_parsed(field).alias(field.name) for field in fields))
+    return texts.select(*(_parsed(_by_heading(texts, field.name, path), field).alias(field.name) for field in fields))
+
+
+def _by_heading(texts: DataFrame, name: str, path: str) -> Column:
+    found = [heading for heading in texts.columns if heading.lower() in (name.lower(), HEADINGS.get(name, name).lower())]
+    if len(found) != 1:
+        raise ValueError(f"the header of {path} must have exactly one column for {name}, but is {texts.columns}")
+    return as_column(found[0])
 
 
-def _parsed(field: T.StructField) -> Column:
+def _parsed(text: Column, field: T.StructField) -> Column:
     """A text field as its declared type. Other tools write words for missing numbers, and 3.0 for 3."""
-    text = as_column(field.name)
     if isinstance(field.dataType, T.NumericType):
         plain = F.regexp_replace(text, r"\.0+$", "") if isinstance(field.dataType, T.IntegralType) else text
         text = F.when(~F.lower(text).isin(_MISSING_NUMBERS), plain)
@@ -53,7 +61,7 @@ def _parsed(field: T.StructField) -> Column:
 def write_csv(df: DataFrame, path: str) -> None:
     """Write one file per partition, replacing an earlier output."""
     options = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    replacing(df, path).csv(path, header=True, escape='"', **options)
+    replace_output(df, path, format="csv", header=True, escape='"', **options)
 
 
 def write_indexed_csv(df: DataFrame, path: str, order: Sequence[ColumnOrName]) -> DataFrame:

@@ -67,44 +67,59 @@ def _typed(text: Column, kind: str) -> Column:
     return finite(number) if kind == "double" else number
 
 
-def validate_lines(lines: DataFrame) -> DataFrame:
-    """Turn lines into typed records; a line with a ``reject_reason`` has null in all record columns.
+def is_training_file() -> Column:
+    """Whether a line's file is a labelled manifest."""
+    return F.col("file_name").startswith("train")
 
-    Headers and empty lines are skipped, and a line that was delivered again counts once. The reason is the
-    first of 'quoting', 'field_count', 'bad_number', 'missing_id' and 'bad_label' that applies.
-    ``lines`` may be a stream.
-    """
-    is_train = F.col("file_name").startswith("train")
-    content, raw, fields = F.col("content"), F.col("raw"), F.col("fields")
-    unquoted = F.transform(raw, _unquote)
-    split = (
-        lines.where((F.col("line_no") != 1) & ~F.col("line_text").isin("", "\r"))
-        .dropDuplicates(LINE_KEY)
-        .withColumn("content", F.regexp_replace("line_text", r"\r\z", ""))
+
+def data_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are neither headers nor empty; one that was delivered again counts once."""
+    return lines.where((F.col("line_no") != 1) & ~F.col("line_text").isin("", "\r")).dropDuplicates(LINE_KEY)
+
+
+def split_fields(lines: DataFrame) -> DataFrame:
+    """Append a line's ``fields``, unquoted and null where empty, and whether it ``is_well_quoted``."""
+    content, raw = F.col("content"), F.col("raw")
+    return (
+        lines.withColumn("content", F.regexp_replace("line_text", r"\r\z", ""))
         .withColumn("raw", F.regexp_extract_all(F.concat(content, F.lit(",")), F.lit(_FIELD), 1))
-        .withColumn("fields", F.when(is_train, unquoted).otherwise(F.array_insert(unquoted, 2, None)))
+        .withColumns({"fields": F.transform(raw, _unquote), "is_well_quoted": F.array_join(raw, ",") == content})
+        .drop("content", "raw")
     )
-    texts = {name: F.get(fields, position) for position, name in enumerate(RECORD)}
+
+
+def validate_fields(split: DataFrame) -> DataFrame:
+    """Type ``fields`` that are in the order of a training record. A line with a ``fault`` is rejected for that."""
+    texts = {name: F.get("fields", position) for position, name in enumerate(RECORD)}
     typed = split.withColumns({name: _typed(texts[name], kind) for name, kind in RECORD.items()})
 
     numbers = [name for name, kind in RECORD.items() if kind != "string"]
     unreadable = reduce(operator.or_, (texts[name].isNotNull() & F.isnull(name) for name in numbers))
     reason = (
-        F.when(F.array_join(raw, ",") != content, "quoting")
-        .when(F.size(fields) != len(RECORD), "field_count")
-        .when(unreadable, "bad_number")
+        F.when(unreadable, "bad_number")
         .when(F.isnull("passenger_id"), "missing_id")
-        .when(is_train & (F.isnull("survived") | (F.col("survived") > 1)), "bad_label")
+        .when(is_training_file() & (F.isnull("survived") | (F.col("survived") > 1)), "bad_label")
     )
-    return typed.withColumn("reject_reason", reason).select(
+    return typed.withColumn("reject_reason", F.coalesce("fault", reason)).select(
         *LINE_KEY,
-        F.when(is_train, "train").otherwise("score").alias("dataset"),
+        F.when(is_training_file(), "train").otherwise("score").alias("dataset"),
         "reject_reason",
         *(F.when(F.isnull("reject_reason"), F.col(name)).alias(name) for name in RECORD),
         "line_text",
     )
 
 
+def validate_lines(lines: DataFrame) -> DataFrame:
+    """Turn lines into typed records; a line with a ``reject_reason`` has null in all record columns.
+
+    Fields are taken by position. The reason is the first of 'quoting', 'field_count', 'bad_number', 'missing_id'
+    and 'bad_label' that applies. ``lines`` may be a stream.
+    """
+    fields = F.when(is_training_file(), F.col("fields")).otherwise(F.array_insert("fields", 2, None))
+    fault = F.when(~F.col("is_well_quoted"), "quoting").when(F.size("fields") != len(RECORD), "field_count")
+    return validate_fields(split_fields(data_lines(lines)).withColumn("fields", fields).withColumn("fault", fault))
+
+
 def accepted_records(validated: DataFrame) -> DataFrame:
     """The typed records of the lines that passed validation."""
     return validated.where(F.isnull("reject_reason")).select(*LINE_KEY, "dataset", *RECORD)

@@ -19,6 +19,22 @@ ATTRIBUTES = {
 }
 NUMERIC_ATTRIBUTES = [name for name, kind in ATTRIBUTES.items() if kind != "string"]
 
+# What delivered files call the columns of a manifest.
+HEADINGS = {
+    "passenger_id": "PassengerId",
+    "survived": "Survived",
+    "pclass": "Pclass",
+    "full_name": "Name",
+    "sex": "Sex",
+    "age": "Age",
+    "sibsp": "SibSp",
+    "parch": "Parch",
+    "ticket": "Ticket",
+    "fare": "Fare",
+    "cabin": "Cabin",
+    "embarked": "Embarked",
+}
+
 TABLES = {
     "train_passengers": {"passenger_id": "bigint", "survived": "int", **ATTRIBUTES},
     "score_passengers": {"passenger_id": "bigint", **ATTRIBUTES},

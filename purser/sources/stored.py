@@ -7,7 +7,8 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from purser.operators.relational import latest_per_key
 from purser.sources import files
@@ -16,23 +17,26 @@ from purser.sources import files
 _SPARK_OUTPUT = ("part-", ".part-", "_", "._", ".spark-staging")
 
 
-def replacing(df: DataFrame, path: str) -> DataFrameWriter:
-    """A writer for an emptied ``path``. Nothing is deleted: an earlier output is kept in ``_superseded`` beside it.
+def replace_output(df: DataFrame, path: str, **options: str | bool) -> None:
+    """Write ``df`` to ``path`` with Spark's writer options. An earlier output stays until the new one is complete.
 
-    A folder that holds anything but Spark's output is left alone and stops the job.
+    It is then kept in ``_superseded`` beside the path. A folder that holds anything but Spark's output is left
+    alone and stops the job.
     """
-    present = files.names_in(df.sparkSession, path)
+    spark, present = df.sparkSession, files.names_in(df.sparkSession, path)
     if foreign := [name for name in present if not name.startswith(_SPARK_OUTPUT)]:
         raise FileExistsError(f"{path} holds {foreign[0]}, which is not the output of an earlier run")
+    target = files.draft_of(path) if present else path
+    df.write.save(target, mode="append", **options)
     if present:
         parent, name = posixpath.split(path.rstrip("/"))
-        files.rename(df.sparkSession, path, files.join(parent, "_superseded", f"{name}-{uuid.uuid4().hex}"))
-    return df.write.mode("append")
+        files.rename(spark, path, files.join(parent, "_superseded", f"{name}-{uuid.uuid4().hex}"))
+        files.rename(spark, target, path)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Store a job's result as Parquet and return the stored rows."""
-    replacing(df, path).parquet(path)
+    replace_output(df, path, format="parquet")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -74,12 +78,18 @@ class KeyedTable:
         return bool(self._current_folders())
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
-        folders = self._current_folders()
+        """The current row of every key. Of the full copy, only the rows whose keys have changes are compared."""
+        folders, reader = self._current_folders(), self.spark.read.schema(self.schema)
         if not folders:
             return self.spark.createDataFrame([], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*folders)
-        return rows if len(folders) == 1 else latest_per_key(rows, self.key, self.newest)
+        base = reader.parquet(folders.pop())
+        if not folders:
+            return base
+        changes = reader.parquet(*folders)
+        changed = changes.select(F.struct(*self.key).alias("_changed")).distinct()
+        same_key = F.struct(*self.key) == F.col("_changed")
+        contested = base.join(changed, same_key, "left_semi").unionByName(changes)
+        return base.join(changed, same_key, "left_anti").unionByName(latest_per_key(contested, self.key, self.newest))
 
     def write_full(self, rows: DataFrame) -> None:
         """Make ``rows``, whose keys must be unique, the whole content of the table."""

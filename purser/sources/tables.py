@@ -29,7 +29,7 @@ _SHORT_NAMES = {"train_passengers": "train", "score_passengers": "test"}
 def read_table(spark: SparkSession, folder: str, name: str, *, stored_types: bool = False) -> DataFrame:
     """Read ``name.parquet`` or else ``name.csv``, each of which may be a file or a folder.
 
-    CSV columns are taken by position. With ``stored_types``, Parquet keeps the schema it was written with.
+    CSV columns are found by heading. With ``stored_types``, Parquet keeps the schema it was written with.
     """
     schema = ddl(TABLES[name])
     path = files.join(folder, f"{name}.parquet")

@@ -15,7 +15,7 @@ from purser.plans.manifests import UPDATE_ORDER
 from purser.plans.networks import restore_small_network
 from purser.recipes.codes import LABEL
 from purser.recipes.minimal import recipe_minimal
-from purser.runtime import output_folder
+from purser.runtime import output_folder, shuffle_partitions
 from purser.sources import files
 from purser.sources.lines import read_stored_records, store_lines, validate_lines
 from purser.sources.stored import KeyedTable
@@ -72,12 +72,16 @@ def stream_run_accuracy(
     # A day's count only ever grows, so the larger count is the newer figure.
     table = KeyedTable(spark, files.join(folder, "daily_accuracy"), schema, day, ["n"])
 
+    # Cached in the partitions and order of the join, the labels are read and shuffled once, not once per batch.
+    labels = read_manifest(spark, input_dir, "train").select("passenger_id", LABEL)
+    labels = labels.repartition(shuffle_partitions(spark), "passenger_id").sortWithinPartitions("passenger_id").persist()
+
     utc_date = F.date_from_unix_date(F.floor(F.unix_seconds("scored_at") / _SECONDS_PER_DAY).cast("int"))
     prediction = binarize("probability")
     daily = (
         thin_copies(usable_scores(drop_missing(read_stream(spark, input_dir, "run_scores"), ["scored_at"])))
         .dropDuplicates(["run_name", "passenger_id"])
-        .join(read_manifest(spark, input_dir, "train").select("passenger_id", LABEL), "passenger_id")
+        .join(labels, "passenger_id")
         .withColumn("scored_on", utc_date)
         .groupBy(*day)
         .agg(
@@ -87,5 +91,8 @@ def stream_run_accuracy(
         )
         .withColumn("accuracy", F.col("n_correct") / F.col("n"))
     )
-    run_stream(daily, lambda batch, _: table.merge(batch), folder, every)
+    try:
+        run_stream(daily, lambda batch, _: table.merge(batch), folder, every)
+    finally:
+        labels.unpersist()
     return table.read()

@@ -8,7 +8,7 @@ from purser import runtime
 from purser.plans import manifests
 from purser.plans.manifests_sql import MANIFEST_UPSERT_SQL
 from purser.sources import csv, lines, stored, tables
-from tests.helpers import assert_same_rows, frame, read_csv_folder, run_sql, to_pandas, values
+from tests.helpers import assert_same_rows, frame, plan_of, read_csv_folder, run_sql, to_pandas, values
 from tests.odd_tables import LINES
 
 
@@ -35,6 +35,32 @@ def test_declared_numbers_accept_words_for_missing_but_nothing_else(spark, tmp_p
         csv.read_csv(spark, str(tmp_path), "a int, b double, c double").collect()
 
 
+def test_declared_columns_are_found_by_heading(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Parch,Other,SibSp\n1,x,2\n")
+    assert tuple(csv.read_csv(spark, str(tmp_path), "sibsp int, parch int").first()) == (2, 1)
+    with pytest.raises(ValueError, match="one column for fare"):
+        csv.read_csv(spark, str(tmp_path), "sibsp int, fare double")
+    (tmp_path / "b.csv").write_text("SibSp,Other,Parch\n2,x,1\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        csv.read_csv(spark, str(tmp_path), "sibsp int, parch int").collect()
+
+
+def test_a_failed_rerun_leaves_the_earlier_output_in_place(spark, tmp_path):
+    path = str(tmp_path / "table")
+    stored.write_table(spark.range(3), path)
+    with pytest.raises(Exception, match="on purpose"):
+        stored.write_table(spark.range(5).selectExpr("if(id < 4, id, raise_error('on purpose')) AS id"), path)
+    assert values(spark.read.parquet(path), "id") == [0, 1, 2]
+
+
+def test_a_few_changes_do_not_shuffle_the_whole_keyed_table(spark, tmp_path):
+    table = stored.KeyedTable(spark, str(tmp_path), "id bigint, version int", ["id"], ["version"])
+    table.write_full(spark.range(1000).selectExpr("id", "1 AS version"))
+    table.merge(frame(spark, table.schema, [(0, 0), (1, 2), (None, 3)]))
+    assert values(table.read().where("id < 3"), "version") == [1, 2, 1] and table.read().count() == 1001
+    assert "SortMergeJoin" not in plan_of(table.read()) and "LeftAnti" in plan_of(table.read())
+
+
 def test_manifests_can_be_csv_files(spark, small_tables, tmp_path):
     csv.write_csv(tables.read_table(spark, small_tables, "train_passengers"), str(tmp_path / "train_passengers.csv"))
     csv.write_csv(tables.read_table(spark, small_tables, "score_passengers"), str(tmp_path / "test.csv"))
