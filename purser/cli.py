@@ -8,6 +8,7 @@ import inspect
 import json
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,23 +17,31 @@ from purser.session import build_session
 from purser.sources import files
 from purser.sources.stored import write_table
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def available_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job packages that takes a session and an ``input_dir``."""
+
+def jobs_in(module: ModuleType) -> Jobs:
+    """Every public function of a module that takes a session and an ``input_dir``."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"] and not name.startswith("_")
+    }
+
+
+def available_jobs() -> Jobs:
+    """The jobs of the job packages."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                takes_folder = list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]
-                if takes_folder and not name.startswith("_"):
-                    jobs[name] = function
+            jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="purser", description=__doc__)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in sorted(available_jobs().items()):
+    for name, job in sorted(jobs.items()):
         description, parameters = inspect.getdoc(job), inspect.signature(job).parameters
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description, argument_default=argparse.SUPPRESS)
@@ -42,6 +51,10 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         if "grid" in parameters:
             command.add_argument("--grid", type=json.loads, help='the settings to try, such as {"c": [0.1, 1]}')
+        if "formulas" in parameters:
+            command.add_argument("--formula", dest="formulas", action="append", help="such as 'survived ~ C(sex) + age'")
+        if "pairs" in parameters:
+            command.add_argument("--pair", dest="pairs", action="append", nargs=2, type=int, help="two column positions")
         if "every" in parameters:
             command.add_argument("--every", help="keep running and look for data at this interval")
         if "model_dir" in parameters:
@@ -49,9 +62,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run the job that the arguments name, store its rows as Parquet and show the first of them."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs or available_jobs()).parse_args(arguments))
     job, output = options.pop("job"), options.pop("output")
     spark = build_session(dict(setting.split("=", 1) for setting in options.pop("conf")))
     if "output_dir" in inspect.signature(job).parameters:

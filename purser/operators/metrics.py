@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from purser.functions import losses
+from purser.operators.joins import lookup
 from purser.operators.ordering import running_total
-from purser.runtime import materialize
+from purser.runtime import materialize, materialize_summary
 
 Metric = Callable[[], Column]
 
@@ -48,6 +49,11 @@ def mean_squared_error() -> Column:
     return _summed(lambda label: losses.squared_error(label, "probability")) / F.sum("n")
 
 
+def hinge_loss() -> Column:
+    """The mean by which ``margin`` falls short of 1 on the side of the label."""
+    return _summed(lambda label: F.greatest(1 - (2 * label - 1) * F.col("margin"), F.lit(0.0))) / F.sum("n")
+
+
 def roc_auc() -> Column:
     """The exact area under the ROC curve, with tied scores counting half; null if a label is absent."""
     positives, negatives = F.col("positives").cast("double"), F.col("_negatives").cast("double")
@@ -63,6 +69,44 @@ def evaluate(scored: DataFrame, metrics: Mapping[str, Metric], by: Sequence[str]
     return scored.groupBy(*by).agg(*sizes, *(metric().alias(name) for name, metric in metrics.items()))
 
 
+def confusion_counts() -> list[Column]:
+    """The aggregates for the four outcomes of ``prediction``, label 1 being positive. A null prediction is in none."""
+    positives, negatives = F.col("positives"), F.col("n") - F.col("positives")
+    cases = {
+        "true_positives": (1, positives),
+        "false_positives": (1, negatives),
+        "true_negatives": (0, negatives),
+        "false_negatives": (0, positives),
+    }
+    return [F.sum(F.when(F.col("prediction") == said, n).otherwise(0)).alias(name) for name, (said, n) in cases.items()]
+
+
+def threshold_curves(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ROC and precision-recall curve of every group: a point per distinct ``probability``, highest first.
+
+    Scores at or above a point's ``threshold`` count as positive. A ratio with nothing to divide by is null.
+    """
+    counts = F.sum("positives").alias("ones"), F.sum(F.col("n") - F.col("positives")).alias("zeros")
+    levels = materialize(scored.groupBy(*by, "probability").agg(*counts).withColumn("point", F.lit(1)))
+    sizes = materialize_summary(levels.frame.groupBy(*by).sum("ones", "zeros").toDF(*by, "all_ones", "all_zeros"))
+    totals = {"point_no": "point", "true_positives": "ones", "false_positives": "zeros"}
+    points = lookup(running_total(levels.frame, [-F.col("probability")], totals, by, levels.n_rows), sizes, by)
+    hits, alarms, ones, zeros = map(F.col, ["true_positives", "false_positives", "all_ones", "all_zeros"])
+    return points.select(
+        *by,
+        "point_no",
+        F.col("probability").alias("threshold"),
+        hits,
+        alarms,
+        (zeros - alarms).alias("true_negatives"),
+        (ones - hits).alias("false_negatives"),
+        F.try_divide(hits, hits + alarms).alias("precision"),
+        F.try_divide(hits, ones).alias("recall"),
+        F.try_divide(alarms, zeros).alias("false_positive_rate"),
+        F.try_divide(2 * hits, hits + alarms + ones).alias("f1"),
+    )
+
+
 def _ranked(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Merge equal scores and count the negative cases up to each."""
     score = "probability" if "probability" in scored.columns else "margin"

@@ -20,11 +20,14 @@ from purser.models.knn import NearestNeighbours
 from purser.models.linear import LinearSvm, Logistic
 from purser.models.trees import DecisionTree, RandomForest
 from purser.models.tuning import leaderboard
+from purser.operators import metrics
 from purser.operators.joins import lookup
-from purser.operators.relational import latest_per_key
+from purser.operators.ordering import place_by_rate
+from purser.operators.relational import latest_per_key, stack_datasets, union_all
+from purser.operators.splits import FOLD, assign_folds
 from purser.recipes.codes import LABEL
 from purser.recipes.ordinal import ORDINAL_FEATURES, recipe_ordinal
-from purser.runtime import measure, output_folder, stash
+from purser.runtime import checkpoint, concurrently, measure, output_folder, stash
 from purser.sources import files
 from purser.sources.csv import read_predictions, write_numbered_predictions, write_predictions
 from purser.sources.lines import LINE_KEY, accepted_records, read_lines, rejected_lines, validate_lines
@@ -45,12 +48,13 @@ CLASSIFIERS = {
     "decision_tree": DecisionTree(**_INPUTS),
     "random_forest": RandomForest(**_INPUTS),
 }
+BACKTEST_FOLDS = 5
 
 
 def ordinal_passengers(spark: SparkSession, folder: str) -> DataFrame:
-    """The key, label and ordinal features of both manifests."""
+    """The key, label and ordinal features of both manifests, stored because fitting and scoring both read them."""
     passengers = fit_transform(recipe_ordinal(per_dataset=True), read_manifests(spark, folder))
-    return passengers.select(*ROW_KEY, LABEL, *ORDINAL_FEATURES)
+    return stash(passengers.select(*ROW_KEY, LABEL, *ORDINAL_FEATURES))
 
 
 def _scored(spark: SparkSession, input_dir: str, name: str, *outputs: str) -> DataFrame:
@@ -150,14 +154,44 @@ def tuned_knn_submission(spark: SparkSession, input_dir: str, output_dir: str |
     return _numbered_submission(spark, input_dir, folder, CLASSIFIERS["knn"].changed(k=5, p=1))
 
 
+def _by_baseline(passengers: DataFrame) -> DataFrame:
+    return passengers.withColumn("prediction", flag(F.col("sex") == "female"))
+
+
 def baseline_submission(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The yardstick for every model, in which exactly the women survive. Writes ``predictions``."""
     path = files.join(output_folder(spark, output_dir, "baseline_submission"), "predictions")
-    passengers = read_manifest(spark, input_dir, "score")
-    write_predictions(passengers.withColumn("prediction", flag(F.col("sex") == "female")), path)
+    write_predictions(_by_baseline(read_manifest(spark, input_dir, "score")), path)
     return read_predictions(spark, path).withColumnRenamed("prediction", LABEL)
 
 
+def submission_backtest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rehearse a submission: the baseline and the nine classifiers, graded on a fifth of the labels that none saw.
+
+    Writes a prediction file per model, under its name, and grades those files.
+    """
+    folder = output_folder(spark, output_dir, "submission_backtest")
+    folded = assign_folds(read_manifest(spark, input_dir, "train"), LABEL, "passenger_id", BACKTEST_FOLDS)
+    is_hidden = F.col(FOLD) == BACKTEST_FOLDS - 1
+    hidden, answers = folded.where(is_hidden).drop(LABEL), folded.where(is_hidden).select("passenger_id", LABEL)
+
+    passengers = fit_transform(recipe_ordinal(per_dataset=True), stack_datasets(train=folded.where(~is_hidden), score=hidden))
+    passengers = stash(passengers.select(*ROW_KEY, LABEL, *ORDINAL_FEATURES))
+    patterns, unlabelled = CLASSIFIERS["knn"].condense(passengers), passengers.where(IS_SCORE)
+
+    def submit(name: str) -> DataFrame:
+        is_model, path = name in CLASSIFIERS, files.join(folder, name)
+        scored = CLASSIFIERS[name].fit_patterns(patterns).transform(unlabelled) if is_model else _by_baseline(hidden)
+        write_predictions(scored, path)
+        return read_predictions(spark, path).withColumn("model_name", F.lit(name))
+
+    submitted = union_all(concurrently(spark, submit, ["baseline", *CLASSIFIERS])).join(answers, "passenger_id")
+    sizes = F.count("*").alias("n_rows"), F.count_if(F.isnull("prediction")).alias("n_missing")
+    graded = metrics.outcomes(submitted, LABEL).groupBy("model_name").agg(*sizes, *metrics.confusion_counts())
+    accuracy = (F.col("true_positives") + F.col("true_negatives")) / F.col("n_rows")
+    return place_by_rate(checkpoint(graded.withColumn("accuracy", accuracy)), "accuracy")
+
+
 def csv_to_predictions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """From delivered CSV lines to the logistic model's ``predictions``, with bad lines put in ``quarantine``.
 

@@ -34,6 +34,11 @@ def run_roc_auc(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def run_threshold_curves(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every run's confusion counts, precision, recall and F1 at each of its probabilities, to choose a cut-off."""
+    return metrics.threshold_curves(metrics.outcomes(_labelled_scores(spark, input_dir), LABEL), ["run_name"])
+
+
 def aligned_runs(spark: SparkSession, input_dir: str) -> DataFrame:
     """The logit and the forest run side by side, with whether they agree where both scored a passenger."""
     scores = usable_scores(read_table(spark, input_dir, "run_scores"))

@@ -22,6 +22,20 @@ SELECT run_name, sum(survived)::BIGINT AS n_positive, sum(1 - survived)::BIGINT
 FROM ranked GROUP BY run_name
 """
 
+RUN_THRESHOLD_CURVES_SQL = f"""
+WITH points AS (
+    SELECT DISTINCT run_name, dense_rank() OVER downwards AS point_no, probability AS threshold,
+           (sum(survived) OVER downwards)::BIGINT AS tp, (sum(1 - survived) OVER downwards)::BIGINT AS fp,
+           (sum(1 - survived) OVER run)::BIGINT - fp AS tn, (sum(survived) OVER run)::BIGINT - tp AS fn
+    FROM ({LABELLED_SCORES})
+    WINDOW run AS (PARTITION BY run_name), downwards AS (PARTITION BY run_name ORDER BY probability DESC)
+)
+SELECT run_name, point_no, threshold, tp AS true_positives, fp AS false_positives, tn AS true_negatives,
+       fn AS false_negatives, tp / (tp + fp) AS "precision", tp / nullif(tp + fn, 0) AS recall,
+       fp / nullif(fp + tn, 0) AS false_positive_rate, 2 * tp / (2 * tp + fp + fn) AS f1
+FROM points
+"""
+
 ALIGNED_RUNS_SQL = f"""
 SELECT passenger_id, logit.probability AS logit_probability, forest.probability AS forest_probability,
        (logit.probability > 0.5) = (forest.probability > 0.5) AS agree

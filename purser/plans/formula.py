@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purser.functions.losses import deviance_residual
+from purser.models.formula import FormulaLogit
 from purser.models.kernel import KernelSvm, KernelSvmModel
 from purser.models.linear import Logit
 from purser.models.trees import RandomForest
 from purser.operators import distributions, metrics
-from purser.operators.relational import union_all
+from purser.operators.ordering import row_index
+from purser.operators.relational import select_positions, union_all
 from purser.operators.splits import split_random
 from purser.recipes.codes import LABEL
-from purser.recipes.formula import DESIGN_COLUMNS, LOGIT_TERMS, recipe_formula
-from purser.runtime import concurrently, output_folder
+from purser.recipes.formula import DESIGN_COLUMNS, LOGIT_TERMS, complete_cases, recipe_formula
+from purser.runtime import concurrently, output_folder, stash
 from purser.sources import files
 from purser.sources.csv import write_csv, write_indexed_csv, write_numbered_predictions
-from purser.sources.tables import IS_SCORE, IS_TRAIN, ROW_KEY, read_manifest, read_manifests
+from purser.sources.saved_models import load_model, save_model
+from purser.sources.tables import IS_SCORE, IS_TRAIN, ROW_KEY, from_records, read_manifest, read_manifests
 from purser.stages import fit_transform
 
 LOGIT = Logit(features=LOGIT_TERMS, label=LABEL)
@@ -25,6 +30,13 @@ PLOTTED_TERMS = ["class_3", "male", "age"]
 MACHINE = KernelSvm(features=["class_3", "male"], label=LABEL, gamma=3.0)
 KERNELS = ["linear", "rbf", "poly"]
 MACHINE_HOLDOUT = 0.1
+FORMULAS = (
+    "survived ~ C(pclass) + C(sex) + age + sibsp + C(embarked)",
+    "survived ~ C(pclass) + C(sex) + age + sibsp + C(embarked) + parch",
+    "survived ~ C(sex) + pclass + fare",
+)
+POSITION_PAIRS = ((2, 3), (3, 1), (7, 3), (3, 6))
+POSITION_BINS = 20
 
 
 def _training_design(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -46,6 +58,45 @@ def logit_residuals(spark: SparkSession, input_dir: str) -> DataFrame:
     return fitted.select("passenger_id", LABEL, "probability", deviance_residual(LABEL, "margin").alias("residual"))
 
 
+def logit_fit_by_position(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The logit's probabilities, outcomes and residuals in 20 stretches of the manifest, to show what it missed."""
+    passengers = read_manifest(spark, input_dir, "train")
+    n_rows, model = passengers.count(), LOGIT.fit(_training_design(spark, input_dir))
+    placed = row_index(passengers, ["passenger_id"], output="position", n_rows=n_rows)
+    fitted = model.transform(recipe_formula(placed, keep=["position", LABEL]))
+    fitted = fitted.withColumn("residual", deviance_residual(LABEL, "margin"))
+    statistics = {"min": F.min, "mean": F.avg, "max": F.max}
+    return fitted.groupBy(F.expr(f"int({POSITION_BINS} * position div {n_rows})").alias("position_bin")).agg(
+        F.min("position").alias("first_position"),
+        F.max("position").alias("last_position"),
+        F.count("*").alias("n"),
+        F.sum(LABEL).alias("survivors"),
+        *(of(column).alias(f"{name}_{column}") for column in ("probability", "residual") for name, of in statistics.items()),
+    )
+
+
+def formula_driven_logit(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, formulas: Sequence[str] = FORMULAS
+) -> DataFrame:
+    """The terms of a logit per formula, all fitted on the same complete cases so that their likelihoods compare.
+
+    Saves each fit as ``model_<number>``, and writes the scoring manifest's ``probabilities_<number>`` from it.
+    """
+    folder = output_folder(spark, output_dir, "formula_driven_logit")
+    complete = complete_cases(read_manifest(spark, input_dir, "train"))
+
+    def fit_and_score(number: int) -> DataFrame:
+        model, path = FormulaLogit(formula=formulas[number - 1]).fit(complete), files.join(folder, f"model_{number}")
+        save_model(spark, model, path)
+        scored = load_model(spark, path).transform(read_manifest(spark, input_dir, "score"))
+        chances = scored.select("passenger_id", "probability")
+        write_indexed_csv(chances, files.join(folder, f"probabilities_{number}"), ["passenger_id"])
+        return model.summary(spark).withColumn("formula_no", F.lit(number))
+
+    summaries = union_all(concurrently(spark, fit_and_score, range(1, len(formulas) + 1)))
+    return summaries.select("formula_no", "term", "coefficient", "std_error", "n_rows", "log_likelihood")
+
+
 def logit_probability_density(spark: SparkSession, input_dir: str) -> DataFrame:
     """A smooth distribution of the logit's fitted probabilities, which shows how decided the model is."""
     return distributions.score_density(fit_transform(LOGIT, _training_design(spark, input_dir)), "probability")
@@ -113,6 +164,51 @@ def svm_decision_surface(spark: SparkSession, input_dir: str) -> DataFrame:
     return surfaces.withColumnsRenamed({x: "x", y: "y"})
 
 
+def _machine_quality(machine: KernelSvmModel, patterns: DataFrame) -> dict[str, float | None]:
+    """Sizes and accuracy on both sides of the split, and the hinge loss of the fitted side."""
+    wanted = {"accuracy": metrics.accuracy, "hinge_loss": metrics.hinge_loss}
+    sides = {row.held_out: row for row in metrics.evaluate(machine.transform(patterns), wanted, ["held_out"]).collect()}
+    fitted, held_out = sides[False], sides.get(True, {"n": 0, "accuracy": None})
+    return {
+        "n_fitted": fitted["n"],
+        "n_held_out": held_out["n"],
+        "train_accuracy": fitted["accuracy"],
+        "holdout_accuracy": held_out["accuracy"],
+        "hinge_loss": fitted["hinge_loss"],
+    }
+
+
+def svm_feature_pair_comparison(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, pairs: Sequence[Sequence[int]] = POSITION_PAIRS
+) -> DataFrame:
+    """The three machines' accuracy and hinge loss on pairs of design columns, which are chosen by position.
+
+    Writes each pair's numbered polynomial ``predictions_<number>``.
+    """
+    folder = output_folder(spark, output_dir, "svm_feature_pair_comparison")
+    design = _stacked_design(spark, input_dir)
+    chosen = [select_positions(design.select(*DESIGN_COLUMNS), pair).columns for pair in pairs]
+    split = stash(_with_holdout(design))
+
+    def compare(number: int) -> list[dict]:
+        first, second = chosen[number - 1]
+        rows = split.select(*ROW_KEY, LABEL, "held_out", F.col(first).alias("first"), F.col(second).alias("second"))
+        machine = MACHINE.changed(features=["first", "second"])
+        both_sides, fitted = machine.condense(rows, ["held_out"]).frame, machine.condense(rows.where("NOT held_out"))
+        machines = {kernel: machine.changed(kernel=kernel).fit_patterns(fitted) for kernel in KERNELS}
+        scored = machines["poly"].transform(rows.where(IS_SCORE))
+        write_numbered_predictions(scored, files.join(folder, f"predictions_{number}"))
+        pair = {"pair_no": number, "first_feature": first, "second_feature": second}
+        return [pair | {"kernel": kernel} | _machine_quality(model, both_sides) for kernel, model in machines.items()]
+
+    schema = (
+        "pair_no int, kernel string, first_feature string, second_feature string, n_fitted bigint, n_held_out bigint, "
+        "train_accuracy double, holdout_accuracy double, hinge_loss double"
+    )
+    compared = concurrently(spark, compare, range(1, len(chosen) + 1))
+    return from_records(spark, (record for records in compared for record in records), schema)
+
+
 def formula_forest_accuracy(spark: SparkSession, input_dir: str) -> DataFrame:
     """A 100-tree forest's predictions for the complete cases it was fitted on, with its training accuracy."""
     scored = fit_transform(RandomForest(features=DESIGN_COLUMNS, label=LABEL), _training_design(spark, input_dir))

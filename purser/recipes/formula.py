@@ -31,3 +31,8 @@ def recipe_formula(passengers: DataFrame, keep: Sequence[str]) -> DataFrame:
     """
     complete = passengers.where(F.isnull(LABEL) | all_known(passengers, ["full_name", "fare"]))
     return design_matrix(complete, FACTORS, NUMBERS, keep)
+
+
+def complete_cases(passengers: DataFrame) -> DataFrame:
+    """The passengers that :func:`recipe_formula` keeps, with their own columns."""
+    return recipe_formula(passengers, [name for name in passengers.columns if name not in NUMBERS]).select(*passengers.columns)

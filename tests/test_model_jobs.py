@@ -1,6 +1,7 @@
 """The training jobs from folder to folder, on tables with awkward rows, against a logistic yardstick."""
 
 import math
+from functools import partial
 from types import SimpleNamespace
 
 import numpy as np
@@ -8,6 +9,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from purser.models.kernel import Coordinates, Kernel, solve_machine
 from purser.models.tuning import expand_grids
 from purser.plans import classifiers, ensembles, formula, networks, tuning
 from purser.plans.features_sql import FORMULA_DESIGN_MATRIX_SQL, ORDINAL_FEATURES_SQL
@@ -18,7 +20,16 @@ from purser.recipes.ordinal import ORDINAL_FEATURES
 from purser.sources.saved_models import load_model
 from purser.sources.schemas import TABLES
 from purser.sources.tables import ROW_KEY, read_manifest
-from tests.helpers import logit_chance, mean_log_loss, newton_logit, read_csv_folder, run_sql, to_pandas
+from purser.stages import fit_transform
+from tests.helpers import (
+    logit_chance,
+    mean_log_loss,
+    newton_logit,
+    read_csv_folder,
+    run_sql,
+    stratified_folds,
+    to_pandas,
+)
 
 
 def logistic_by_hand(folder):
@@ -118,14 +129,59 @@ def test_leaderboard(spark, odd_tables, yardstick, tmp_path):
     assert_submission(tmp_path / "predictions", yardstick.scoring)
 
 
-@pytest.mark.parametrize("job", [classifiers.tuned_svm_submission, classifiers.tuned_knn_submission])
-def test_tuned_submissions(spark, odd_tables, yardstick, tmp_path, job):
+def exact_radial_margins(fitted, scored, gamma):
+    counts = fitted.groupby(ORDINAL_FEATURES, as_index=False).survived.agg(["sum", "count"])
+    points, kernel = counts[ORDINAL_FEATURES].to_numpy(), Kernel("rbf", gamma, 3)
+    ones, zeros = counts["sum"].to_numpy(), (counts["count"] - counts["sum"]).to_numpy()
+    machine = solve_machine(Coordinates.of(kernel(points, points)), ones, zeros).machine
+    return machine[0] + kernel(scored[ORDINAL_FEATURES].to_numpy(), points) @ machine[1:]
+
+
+def neighbour_margins(fitted, scored, k, p):
+    differences = scored[ORDINAL_FEATURES].to_numpy()[:, None] - fitted[ORDINAL_FEATURES].to_numpy()
+    distances = (np.abs(differences) ** p).sum(axis=2)
+    votes = fitted.survived.to_numpy()[np.argsort(distances, axis=1, kind="stable")[:, :k]]
+    return np.where(np.isnan(distances[:, 0]), np.nan, votes.mean(axis=1) - 0.5)
+
+
+@pytest.mark.parametrize(
+    ("job", "by_hand"),
+    [
+        (classifiers.tuned_svm_submission, partial(exact_radial_margins, gamma=0.1)),
+        (classifiers.tuned_knn_submission, partial(neighbour_margins, k=5, p=1)),
+    ],
+)
+def test_tuned_submissions(spark, odd_tables, yardstick, tmp_path, job, by_hand):
     submitted = to_pandas(job(spark, odd_tables, str(tmp_path)))
     assert submitted.passenger_id.tolist() == yardstick.scoring.passenger_id.tolist()
-    assert (submitted.prediction == (yardstick.scoring.chance > 0.5)).mean() > 0.85
+    margins = by_hand(yardstick.rows.dropna(), yardstick.scoring)
+    np.testing.assert_array_equal(submitted.prediction, np.heaviside(margins, 0))
     assert_submission(tmp_path / "predictions", submitted, numbered=True)
 
 
+def test_merged_prototypes_agree_with_the_exact_machine(spark, odd_tables, yardstick):
+    fitted = yardstick.rows.dropna()
+    machine = classifiers.CLASSIFIERS["rbf_svm"].changed(max_prototypes=fitted.groupby(ORDINAL_FEATURES).ngroups // 2)
+    scored = with_labels(fit_transform(machine, classifiers.ordinal_passengers(spark, odd_tables)), yardstick)
+    exact = np.heaviside(exact_radial_margins(fitted, yardstick.rows, 1 / 8), 0)
+    assert (scored.prediction == exact)[~np.isnan(exact)].mean() >= 0.97
+
+
+def test_backtest_grades_the_written_files_on_the_hidden_fifth(spark, odd_tables, yardstick, tmp_path):
+    graded = to_pandas(classifiers.submission_backtest(spark, odd_tables, str(tmp_path))).set_index("model_name")
+    labelled = yardstick.rows[yardstick.rows.dataset == "train"]
+    hidden = labelled[stratified_folds(labelled.survived.to_numpy(), 5) == 4]
+    assert set(graded.index) == {"baseline", *classifiers.CLASSIFIERS}
+    for name, row in graded.iterrows():
+        assert_submission(tmp_path / name, hidden)
+        said = read_csv_folder(tmp_path / name).set_index("PassengerId").Survived[hidden.passenger_id].to_numpy()
+        cases = [((said == s) & (hidden.survived == label)).sum() for s, label in [(1, 1), (1, 0), (0, 0), (0, 1)]]
+        assert row.tolist()[:7] == [len(hidden), np.isnan(said).sum(), *cases, (said == hidden.survived).mean()]
+    assert graded.accuracy["baseline"] == ((hidden.sex == "female") == hidden.survived).mean()
+    assert graded.accuracy[["perceptron", "sgd", "decision_tree", "random_forest"]].min() >= graded.accuracy.logistic - 0.1
+    assert (graded.place == graded.accuracy.rank(method="min", ascending=False)).all()
+
+
 def test_csv_lines_give_the_predictions_of_their_winning_records(spark, odd_tables, tmp_path):
     for dataset in ("train", "score"):
         winners = f"""
@@ -171,6 +227,53 @@ def test_logit_diagnostics_account_for_every_fitted_passenger(spark, odd_tables,
     assert doomed_men.n.sum() == len(fitted.query("male == 1 and chance < 0.1"))
 
 
+def test_logit_fit_by_position(spark, odd_tables, yardstick, design):
+    ids, fitted = yardstick.rows.query("dataset == 'train'").passenger_id.to_numpy(), design.dropna()
+    likelihood = np.where(fitted.survived == 1, fitted.chance, 1 - fitted.chance)
+    residual = np.sign(fitted.survived - 0.5) * np.sqrt(-2 * np.log(likelihood))
+    fitted = fitted.assign(position=np.searchsorted(ids, fitted.passenger_id), residual=residual)
+    spread = ["min", "mean", "max"]
+    summaries = {"position": ["min", "max", "count"], "survived": "sum", "chance": spread, "residual": spread}
+    expected = fitted.groupby((20 * fitted.position // len(ids)).rename("bin")).agg(summaries).reset_index()
+    np.testing.assert_allclose(to_pandas(formula.logit_fit_by_position(spark, odd_tables)), expected, atol=1e-8)
+
+
+def test_formulas_name_their_terms_and_score_raw_passengers(spark, odd_tables, yardstick, design, tmp_path):
+    texts = ["survived~age+C( embarked )+sibsp + C(sex)+C(pclass)", formula.FORMULAS[2]]
+    terms = to_pandas(formula.formula_driven_logit(spark, odd_tables, str(tmp_path), texts))
+    fitted = design.dropna().merge(run_sql(odd_tables, PASSENGERS).to_pandas()[[*ROW_KEY, "pclass", "fare"]])
+    dummies = ["C(pclass)[T.2]", "C(pclass)[T.3]", "C(sex)[T.male]", "C(embarked)[T.Q]", "C(embarked)[T.S]"]
+    layouts = [([*dummies, "age", "sibsp"], LOGIT_TERMS), ([dummies[2], "pclass", "fare"], ["male", "pclass", "fare"])]
+    for (_, own), (names, columns) in zip(terms.groupby("formula_no"), layouts, strict=True):
+        weights = newton_logit(fitted[columns].to_numpy(), fitted.survived.to_numpy())
+        assert dict(zip(own.term, own.coefficient)) == pytest.approx(dict(zip(["Intercept", *names], weights)))
+    assert set(terms.n_rows) == {len(fitted)}
+    expected = design.set_index(ROW_KEY).chance["score"].reindex(yardstick.scoring.passenger_id)
+    np.testing.assert_allclose(read_csv_folder(tmp_path / "probabilities_1").probability, expected, atol=1e-10)
+    for wrong, message in [("survived ~ height", "unknown columns"), ("survived ~ log(age)", "not of the form")]:
+        with pytest.raises((KeyError, ValueError), match=message):
+            formula.formula_driven_logit(spark, odd_tables, formulas=[wrong])
+
+
+def test_machines_on_columns_chosen_by_position(spark, odd_tables, design, tmp_path):
+    compared = to_pandas(formula.svm_feature_pair_comparison(spark, odd_tables, str(tmp_path), [(7, 3)]))
+    rows = to_pandas(formula.formula_svm_submission(spark, odd_tables)).query("kernel == 'rbf'").merge(design)
+    fitted, columns = rows[~rows.held_out].dropna(), ["sibsp", "male"]
+    x, y = fitted[columns].to_numpy(float), fitted.survived.to_numpy()
+    assert compared.kernel.tolist() == formula.KERNELS
+    for row in compared.itertuples():
+        kernel = Kernel(row.kernel, 3.0, 3)
+        machine = solve_machine(Coordinates.of(kernel(x, x)), y, 1 - y).machine
+        rows["margin"] = machine[0] + kernel(rows[columns].to_numpy(float), x) @ machine[1:]
+        rows["prediction"] = (rows.margin > 0).astype(int)
+        assert [row.first_feature, row.second_feature, row.n_fitted] == [*columns, len(fitted)]
+        assert row.holdout_accuracy == pytest.approx(accuracy(rows[rows.held_out]))
+        assert row.hinge_loss == pytest.approx((1 - (2 * y - 1) * rows.margin[fitted.index]).clip(0).mean(), abs=1e-5)
+    assert_submission(tmp_path / "predictions_1", rows.query("dataset == 'score'"), numbered=True)
+    with pytest.raises(IndexError, match="outside the 9 columns"):
+        formula.svm_feature_pair_comparison(spark, odd_tables, pairs=[(-1, 9)])
+
+
 def test_three_machines_and_their_surfaces(spark, odd_tables, design, tmp_path):
     scored = to_pandas(formula.formula_svm_submission(spark, odd_tables, str(tmp_path))).merge(design)
     assert scored.groupby("kernel").held_out.sum().tolist() == [math.ceil(len(design.dropna()) / 10)] * 3
@@ -245,6 +348,12 @@ def test_search_finds_a_good_candidate_and_submits_it(spark, odd_tables, yardsti
     assert_submission(tmp_path / "predictions", yardstick.scoring, numbered=job is tuning.svm_grid_search)
 
 
+def test_the_best_forest_keeps_up_with_the_cross_validated_logistic_model(spark, odd_tables):
+    logistic = to_pandas(tuning.logistic_cross_validation(spark, odd_tables)).accuracy.mean()
+    forests = to_pandas(tuning.forest_grid_search(spark, odd_tables, None, {"max_depth": [4, 6], "n_trees": [50]}))
+    assert forests.mean_accuracy.max() >= logistic - 0.01
+
+
 def test_boosting_search_keeps_both_metrics_and_saves_the_winner(spark, odd_tables, yardstick, tmp_path):
     table = to_pandas(tuning.boosting_grid_search(spark, odd_tables, str(tmp_path), {"min_gain": [0.0, 0.4]}))
     assert (table.mean_accuracy > yardstick.accuracy - 0.04).all() and (table.mean_auc > 0.85).all()
