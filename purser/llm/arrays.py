@@ -5,19 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-# The increment and the two multipliers of the SplitMix64 generator.
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MIX_FIRST = np.uint64(0xBF58476D1CE4E5B9)
-_MIX_SECOND = np.uint64(0x94D049BB133111EB)
-
-
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit numbers one to one."""
-    values = (values ^ (values >> 30)) * _MIX_FIRST
-    values ^= values >> 27
-    values *= _MIX_SECOND
-    values ^= values >> 31
-    return values
+from purser.models.keyed import GOLDEN
 
 
 def gram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:

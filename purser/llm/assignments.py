@@ -19,7 +19,7 @@ _HEAD = re.compile(
       <(?P<element>{_NAME})>(?=[^<>]++</)
     | \([ \t]*+["'](?P<argument>{_NAME})["'][ \t]*+,
     | (?<![\w.-])(?P<name>{_NAME})
-      (?: \((?=["'])
+      (?: \((?=["'](?!{_NAME}["'][ \t]*+,))
         | ["']?\]?[ \t]*+ (?P<operator> :[ \t]*+&?\w++[ \t]++=(?!=) | := | => | \+= | =(?!=) | :(?=[ \t"']) ) )
     | --(?P<option>{_NAME})=
     """,

@@ -22,10 +22,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from purser.llm.arrays import GOLDEN, mix, owners, run_bounds
+from purser.llm.arrays import owners, run_bounds
 from purser.llm.components import connected_components, merge_labels
 from purser.llm.rows import boxed, drop_unkept, id_of, lookup_table, stash_numbered, text_of, unboxed
 from purser.llm.texts import map_chunks
+from purser.models.keyed import GOLDEN, mix
 from purser.operators.joins import lookup
 from purser.runtime import ship_package, stash
 

@@ -26,10 +26,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from purser.llm.arrays import gram_hashes, mix, owners, ranges, run_bounds, to_binary, to_lists, to_structs, true_runs
+from purser.llm.arrays import gram_hashes, owners, ranges, run_bounds, to_binary, to_lists, to_structs, true_runs
 from purser.llm.factors import ReferenceBlock
 from purser.llm.rows import boxed, id_of, text_of, unboxed
 from purser.llm.texts import Words, chunks, map_chunks
+from purser.models.keyed import mix
 from purser.runtime import ship_package, stash
 
 BLOCK_BYTES = 4 << 20

@@ -13,7 +13,8 @@ import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from purser.llm.arrays import GOLDEN, bounds_of, from_binary, mix, ranges, run_bounds, true_runs
+from purser.llm.arrays import bounds_of, from_binary, ranges, run_bounds, true_runs
+from purser.models.keyed import GOLDEN, mix
 from purser.runtime import ship_package
 
 CHUNK_BYTES = 1 << 20

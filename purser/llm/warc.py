@@ -9,7 +9,6 @@ PyArrow reach, such as a shared mount, HDFS or S3.
 from __future__ import annotations
 
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -19,7 +18,6 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 import zstandard
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,13 +53,6 @@ _PAGES = pa.schema(
 )
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """PyArrow's file system and path for a path as Spark writes it."""
-    if uri.startswith("file:") or "://" not in uri:
-        return fs.LocalFileSystem(), re.sub("^file:/+", "/", uri)
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
-
-
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Append ``original``, the id and address of the first page with the same payload; null for that page itself."""
     digest = F.when(F.length("payload") >= min_revisit_bytes, F.unhex(F.sha2("payload", 256)))
@@ -84,7 +75,7 @@ def _write_drafts(
     batches: Iterator[pa.RecordBatch], folder: str, dictionary: bytes, date: str, level: int, file_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """Write a task's pages to files under names of its own, and list them."""
-    system, path = _locate(files.join(folder, _DRAFTS))
+    system, path = files.for_tasks(files.join(folder, _DRAFTS))
     compress = zstandard.ZstdCompressor(level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True).compress
     pages = (page for batch in batches for part in chunks(batch["payload"]) for page in batch[part].to_pylist())
     for first in pages:
@@ -101,7 +92,7 @@ def _write_drafts(
 
 def _publish(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     """Move listed drafts into the folder. Running this again for the same drafts does nothing."""
-    system, path = _locate(folder)
+    system, path = files.for_tasks(folder)
     for batch in batches:
         for name in batch["name"].to_pylist():
             if not system.get_file_info(files.join(path, name)).is_file:
@@ -153,7 +144,7 @@ def write_warc(
 
 
 def _read_files(batches: Iterator[pa.RecordBatch], folder: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    system, path = _locate(folder)
+    system, path = files.for_tasks(folder)
     for listed in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
         with system.open_input_file(files.join(path, unquote(posixpath.basename(listed)))) as file:
             pages, n_bytes = [], 0
