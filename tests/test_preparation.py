@@ -78,10 +78,10 @@ def test_equal_quantile_edges_leave_bins_empty(spark):
 def test_dummies_agree_with_pandas_and_ignore_unseen_levels(spark):
     seen = ["S", "C", None, "Q.1", "S"]
     dummies = to_pandas(encode.OneHot(columns=["x"]).fit(texts(spark, *seen)).transform(texts(spark, *seen, "new")))
-    expected = pd.get_dummies(pd.DataFrame({"x": [*seen, None]}), dtype="int32")
+    expected = pd.get_dummies(pd.DataFrame({"x": [*seen, None]}), dtype="int32").rename(columns={"x_Q.1": "x_Q_1"})
     pd.testing.assert_frame_equal(dummies.drop(columns="id"), expected)
     baseline_dropped = encode.OneHot(columns=["x"], drop_first=True)
-    assert fit_transform(baseline_dropped, texts(spark, *seen)).columns == ["id", "x_Q.1", "x_S"]
+    assert fit_transform(baseline_dropped, texts(spark, *seen)).columns == ["id", "x_Q_1", "x_S"]
 
 
 def test_too_many_levels_for_dummies(spark):
