@@ -36,7 +36,8 @@ _TERM = re.compile(
     re.VERBOSE | re.ASCII,
 )
 _PLUS = re.compile(r"""[ \t]*+(?:\+|\|\||\.(?=\s))\s*+|(?<=["'])[ \t]++(?=["'])""")
-_VARIABLE = re.compile(r"\$\{([\w.]++)\}|\$([A-Za-z_]\w*+)|%\((\w++)\)s|\{\{ *+([\w.]++) *+\}\}|\{([\w.]++)\}", re.ASCII)
+# The ways to name a variable inside a literal: ${a}, $a, %(a)s, {{ a }} and {a}.
+_VARIABLE = re.compile(r"\$\{([\w.]++)\}|\$([A-Za-z_]\w*+)|%\((\w++)\)s|\{\{ *+([\w.]++) *+\}\}|\{([\w.]++)\}", re.A)
 
 
 @dataclass

@@ -87,9 +87,9 @@ def closest_stretch(passage: np.ndarray, words: np.ndarray) -> tuple[int, int, i
     # A cell holds the cost times this unit plus the start, so that one minimum chooses both.
     unit = len(words) + 1
     cells, ramp = np.arange(unit), np.arange(unit) * unit
-    for replacing in (passage[:, None] != words) * unit:
+    for word in passage:
         below = cells + unit
-        np.minimum(below[1:], cells[:-1] + replacing, out=below[1:])
+        np.minimum(below[1:], cells[:-1] + (words != word) * unit, out=below[1:])
         cells = np.minimum.accumulate(below - ramp) + ramp
     return *divmod(int(cells.min()), unit), int(cells.argmin())
 
@@ -126,7 +126,8 @@ class _SizeClass:
         for first in range(0, len(starts), _WINDOWS_AT_ONCE):
             block = slice(first, first + _WINDOWS_AT_ONCE)
             places = starts[block, None] + np.arange(self.width)
-            keys = self._keys(np.where(places < ends[block, None], words.take(places, mode="clip"), _PAST_THE_END)).ravel()
+            windows = np.where(places < ends[block, None], words.take(places, mode="clip"), _PAST_THE_END)
+            keys = self._keys(windows).ravel()
             low = np.searchsorted(self.keys, keys)
             hits = np.flatnonzero(self.keys.take(low, mode="clip") == keys)
             counts = np.searchsorted(self.keys, keys[hits], "right") - low[hits]

@@ -38,7 +38,7 @@ def exact_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
 
 
 def secret_scan(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -74,8 +74,8 @@ def quality_classifier(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score every document for quality with boosted trees that learn from two thirds of the labels."""
     docs, held_out = read_documents(spark, input_dir), is_held_out(QUALITY_FOLDS)
     model = fit_quality_model(docs, read_corpus_table(spark, input_dir, "labels").where(~held_out))
-    predicted = (F.col("score") >= 0.5).cast("int")
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def shuffled_shards(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -101,7 +101,7 @@ def sequence_packing(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score every document by a self-attention model and by word frequencies, both learnt from four fifths of them."""
-    docs = read_documents(spark, input_dir).select("doc_id", "text", is_held_out(LANGUAGE_MODEL_FOLDS).alias("held_out"))
+    docs = read_documents(spark, input_dir).withColumn("held_out", is_held_out(LANGUAGE_MODEL_FOLDS))
     training = docs.where(~F.col("held_out"))
     model, counts = train_language_model(training), count_words(training)
     scored = score_words(score_texts(docs, model), counts, keep=["doc_id", "held_out", "score", "n_subwords"])

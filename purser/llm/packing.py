@@ -109,7 +109,8 @@ def _pack_pool(pool: pa.Table, capacity: int) -> pa.Table:
         raise ValueError(f"the length of a piece must be from 1 to {capacity}")
     packings = [sum_of_squares(lengths, capacity, opens_freely) for opens_freely in (True, False)]
     sequences, offsets = min(packings, key=lambda packing: packing[:, 0].max()).T
-    return pa.table({"row_no": pool["row_no"], "sequence_id": (pool["pool"][0].as_py() << 32) + sequences, "offset": offsets})
+    first_id = pool["pool"][0].as_py() << 32
+    return pa.table({"row_no": pool["piece_no"], "sequence_id": first_id + sequences, "offset": offsets})
 
 
 def pack_pieces(pieces: DataFrame, *, capacity: int = SEQUENCE_TOKENS, pool_pieces: int = POOL_PIECES) -> DataFrame:
@@ -120,7 +121,7 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = SEQUENCE_TOKENS, pool_piec
     rows = stash_numbered(boxed(pieces, None, length=F.col("length"), key=F.xxhash64("doc_id", "piece", "length")))
     n_pools = max(math.ceil(rows.count() / pool_pieces), 1)
     sizes = separate_equal_keys(rows.select(F.col("row_no").alias("piece_no"), "length", "key"))
-    sizes = sizes.withColumnRenamed("piece_no", "row_no").withColumn("pool", F.pmod("key", F.lit(n_pools)).cast("int"))
+    sizes = sizes.withColumn("pool", F.pmod("key", F.lit(n_pools)).cast("int"))
     ship_package(pieces.sparkSession)
     pools = sizes.repartitionById(n_pools, "pool").groupBy("pool")
     places = pools.applyInArrow(lambda pool: _pack_pool(pool, capacity), "row_no long, sequence_id long, offset long")

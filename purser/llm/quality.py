@@ -66,7 +66,9 @@ def score_quality(docs: DataFrame, model: FlatTrees, *, text_column: str = "text
     return docs.withColumn("score", map_chunks(docs.sparkSession, score, "double", text_of(text_column)))
 
 
-def drop_low_quality(docs: DataFrame, model: FlatTrees, *, text_column: str = "text", min_score: float = 0.5) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: FlatTrees, *, text_column: str = "text", min_score: float = 0.5
+) -> DataFrame:
     """The rows that score at least ``min_score``, with all their columns unchanged."""
     scored = score_quality(boxed(docs, None, text=text_of(text_column)), model)
     return unboxed(scored.where(F.col("score") >= min_score))

@@ -143,7 +143,8 @@ def _parse_chunks(batches: Iterator[pa.RecordBatch], window: int, crowded: Broad
         is_listed[(words.bounds[rows] + offsets)[offsets < words.counts[rows]]] = True
         is_shared = np.repeat(is_listed[windows.starts[windows.passages[:-1]]], np.diff(windows.passages))
 
-        block = ReferenceBlock(windows.hashes, words.bounds, docs["doc_id"].to_numpy(), windows.starts[is_shared], window)
+        doc_ids = docs["doc_id"].to_numpy()
+        block = ReferenceBlock(windows.hashes, words.bounds, doc_ids, windows.starts[is_shared], window)
         factors = _factor_columns(block, docs)
         anywhere = mix((factors["doc_id"] ^ factors["text_hash"]).view(np.uint64)).view(np.int64)
         yield pa.record_batch(factors | {"block": anywhere, "words": pa.nulls(len(anywhere), pa.binary())}, _ROUTED)
@@ -230,8 +231,8 @@ def remove_repeated_spans(
     """
     if window < 2:
         raise ValueError("a window needs at least two words")
-    text = text_of(text_column)
-    rows = boxed(docs, None, doc_id=F.coalesce(id_of(id_column), F.lit(_LAST_ID)), text_hash=F.xxhash64(text), text=text)
+    doc_id, text = F.coalesce(id_of(id_column), F.lit(_LAST_ID)), text_of(text_column)
+    rows = boxed(docs, None, doc_id=doc_id, text_hash=F.xxhash64(text), text=text)
     per_document = _find_factors(rows, window).repartition("doc_id", "text_hash").groupBy("doc_id", "text_hash")
     factors = stash(
         per_document.agg(

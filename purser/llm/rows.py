@@ -65,9 +65,9 @@ def separate_equal_keys(rows: DataFrame, order: Sequence[Column] = ()) -> DataFr
     if not repeated.n_rows:
         return rows
     counted = lookup(rows, repeated, ["key"])
-    copies = stash_numbered(counted.where(F.col("n_equal").isNotNull()).withColumn("copy", F.struct(*rows.columns)))
+    copies = stash_numbered(counted.where(F.col("n_equal").isNotNull()))
     copies = row_index(copies, [*order, "row_no"], by=["key"], output="copy_no")
-    copies = copies.select(F.col("copy").withField("key", F.xxhash64("key", "copy_no")).alias("copy")).select("copy.*")
+    copies = copies.withColumn("key", F.xxhash64("key", "copy_no")).select(*rows.columns)
     return counted.where(F.col("n_equal").isNull()).drop("n_equal").unionByName(copies)
 
 

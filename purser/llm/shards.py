@@ -34,7 +34,8 @@ def fisher_yates(buckets: DataFrame, seed: int) -> DataFrame:
     # A step visits two places; the next visit to either takes away the element that this one left there.
     visits = steps.select("*", F.explode(F.array_distinct(F.array("step", "target"))).alias("place"))
     visits = visits.withColumn("taken_to", F.lead("step").over(Window.partitionBy("bucket", "place").orderBy("step")))
-    own, drawn = (F.when(F.col("place") == F.col(side), F.struct("step", "place", "taken_to")) for side in ("step", "target"))
+    record = F.struct("step", "place", "taken_to")
+    own, drawn = (F.when(F.col("place") == F.col(side), record) for side in ("step", "target"))
     chains = visits.groupBy("bucket").agg(
         F.sort_array(F.collect_list(own)).alias("own"), F.sort_array(F.collect_list(drawn)).alias("drawn")
     )

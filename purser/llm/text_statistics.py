@@ -43,7 +43,8 @@ def _repetition(hashes: np.ndarray, rows: np.ndarray, n_texts: int) -> tuple[np.
     keys = np.sort(rows << 40 | (hashes >> 24).view(np.int64))
     runs, limits = run_bounds(keys), np.arange(n_texts + 1) << 40
     totals, distinct = np.diff(np.searchsorted(keys, limits)), np.searchsorted(keys[runs[:-1]], limits)
-    return (totals - np.diff(distinct)) / np.maximum(totals, 1), _largest(np.diff(runs), distinct) / np.maximum(totals, 1)
+    repeated, most_frequent = totals - np.diff(distinct), _largest(np.diff(runs), distinct)
+    return repeated / np.maximum(totals, 1), most_frequent / np.maximum(totals, 1)
 
 
 def _byte_statistics(words: Words, content: np.ndarray) -> dict[str, np.ndarray]:
@@ -51,7 +52,8 @@ def _byte_statistics(words: Words, content: np.ndarray) -> dict[str, np.ndarray]
     counts = np.array([np.bincount(content[start:end], minlength=256) for start, end in spans])
     sizes = np.maximum(counts.sum(axis=1, keepdims=True), 1)
     entropy = -(counts / sizes * np.log2(np.maximum(counts, 1) / sizes)).sum(axis=1)
-    return {"bytes": counts.sum(axis=1), "byte_entropy": entropy, **dict(zip(BYTE_CLASSES, (counts @ _MEMBERS / sizes).T))}
+    shares = dict(zip(BYTE_CLASSES, (counts @ _MEMBERS / sizes).T))
+    return {"bytes": counts.sum(axis=1), "byte_entropy": entropy, **shares}
 
 
 def _word_statistics(words: Words, content: np.ndarray) -> dict[str, np.ndarray]:

@@ -58,8 +58,9 @@ def kept_words(docs, n=13):
 
 
 def base_secrets(text):
+    assignment = r"""(?ia)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [
-        ("assign", r"""(?ia)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+        ("assign", assignment, 2, 12),
         ("access", r"AKIA[A-Z0-9]+", 0, 18),
         ("hex", r"[0-9a-f]+", 0, 16),
     ]

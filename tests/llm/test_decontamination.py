@@ -13,8 +13,8 @@ from tests.helpers import frame
 from tests.llm import plain
 from tests.llm.corpus import documents, has_clashing_columns, prose, with_word_replaced
 
-ITEMS = [(1, prose(101, 30)), (2, prose(102, 200)), (3, "Just three words"), (4, None), (5, " ?! "), (None, prose(103, 20))]
-ITEMS += [ITEMS[0], (6, ITEMS[0][1])]
+ITEMS = [(1, prose(101, 30)), (2, prose(102, 200)), (3, "Just three words"), (4, None), (5, " ?! ")]
+ITEMS += [(None, prose(103, 20)), ITEMS[0], (6, ITEMS[0][1])]
 
 
 def hashed(numbers):

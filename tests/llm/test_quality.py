@@ -35,7 +35,8 @@ def test_statistics_of_a_small_text_do_not_depend_on_its_neighbours():
     texts = pa.array(["", "to be\nto be\nOR 12!", " \n", "other words"])
     found = {name: values[1] for name, values in text_statistics(texts).items()}
     expected = {"bytes": 18, "words": 6, "lines": 3, "upper_case": 2 / 18, "digits": 2 / 18, "longest_word": 3}
-    expected |= {"repeated_1_grams": 2 / 6, "top_2_gram": 2 / 5, "repeated_lines": 1 / 3, "lines_ending_sentence": 1 / 3}
+    expected |= {"repeated_1_grams": 2 / 6, "top_2_gram": 2 / 5}
+    expected |= {"repeated_lines": 1 / 3, "lines_ending_sentence": 1 / 3}
     assert {name: found[name] for name in expected} == pytest.approx(expected)
     assert not statistics_matrix(texts)[0].any()
     assert np.array_equal(statistics_matrix(texts), np.vstack([statistics_matrix(texts[i : i + 1]) for i in range(4)]))

@@ -27,7 +27,8 @@ def test_resolved_swaps_equal_swaps_made_one_by_one(spark):
 
 
 def test_awkward_rows_are_written_once_in_slot_order(docs, rows, tmp_path):
-    placed = write_shards(docs.withColumn("slot", F.lit("old")), str(tmp_path / "shards"), 4, bucket_bytes=200_000).collect()
+    clashing = docs.withColumn("slot", F.lit("old"))
+    placed = write_shards(clashing, str(tmp_path / "shards"), 4, bucket_bytes=200_000).collect()
     assert Counter((row.doc_id, row.text) for row in placed) == Counter(rows) and has_clashing_columns(placed)
     assert_even_and_gapless(placed, 4)
     for folder in (tmp_path / "shards").glob("shard=*"):

@@ -84,7 +84,8 @@ def test_a_cut_record_is_an_error():
 def test_small_payloads_can_be_left_as_responses(spark, tmp_path, large_table_methods):
     rows = [(1, None, "ab"), (2, None, "ab"), (3, None, "abc"), (4, None, "abc")]
     write_warc(pages_of(spark, rows), str(tmp_path), min_revisit_bytes=3)
-    assert dict(read_warc(spark, str(tmp_path)).select("page_id", "refers_to").collect()) == {1: None, 2: None, 3: None, 4: 3}
+    revisited = dict(read_warc(spark, str(tmp_path)).select("page_id", "refers_to").collect())
+    assert revisited == {1: None, 2: None, 3: None, 4: 3}
 
 
 def test_no_pages_give_an_empty_archive_that_is_not_written_over(spark, tmp_path):
