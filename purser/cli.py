@@ -52,9 +52,9 @@ def _parser(jobs: Jobs) -> argparse.ArgumentParser:
         if "grid" in parameters:
             command.add_argument("--grid", type=json.loads, help='the settings to try, such as {"c": [0.1, 1]}')
         if "formulas" in parameters:
-            command.add_argument("--formula", dest="formulas", action="append", help="such as 'survived ~ C(sex) + age'")
+            command.add_argument("--formula", dest="formulas", action="append", help="as 'survived ~ C(sex) + age'")
         if "pairs" in parameters:
-            command.add_argument("--pair", dest="pairs", action="append", nargs=2, type=int, help="two column positions")
+            command.add_argument("--pair", dest="pairs", action="append", nargs=2, type=int, help="column positions")
         if "every" in parameters:
             command.add_argument("--every", help="keep running and look for data at this interval")
         if "model_dir" in parameters:

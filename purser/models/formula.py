@@ -57,8 +57,8 @@ class FormulaLogit(Stage, Estimator):
         complete = drop_missing(df, [label, *factors, *numbers])
         levels = {name: sorted_levels(complete, name) for name in factors}
         inputs = {f"_term_{number}": term for number, term in enumerate(_terms(levels, numbers).values())}
-        logit = Logit(features=list(inputs), label=label).fit(complete.withColumns(inputs))
-        return FormulaLogitModel(formula=self.settings.formula, levels=levels, numbers=numbers, logit=vars(logit.settings))
+        logit = Logit(features=list(inputs), label=label).fit(complete.withColumns(inputs)).settings
+        return FormulaLogitModel(formula=self.settings.formula, levels=levels, numbers=numbers, logit=vars(logit))
 
 
 class FormulaLogitModel(Stage, Model):

@@ -153,7 +153,8 @@ def solve_machine(points: Coordinates, positive_cost: np.ndarray, negative_cost:
         price_step = np.outer([1, -1], stiffness * (shortfall - sign * (design @ plane_step)[point]))
         amount_step = target - amounts * (1 + price_step / prices)
         length = 0.99 / max(0.99, (-price_step / prices).max(), (-amount_step / amounts).max())
-        plane, prices, amounts = plane + length * plane_step, prices + length * price_step, amounts + length * amount_step
+        plane = plane + length * plane_step
+        prices, amounts = prices + length * price_step, amounts + length * amount_step
         centring, imbalance = np.clip((1 - length) ** 2, 0.05, 0.3), imbalance * (1 - length)
 
     weights = np.zeros(size)

@@ -172,8 +172,9 @@ class Logistic(WithCategories, _NewtonClassifier):
         weights, per_code = np.split(np.r_[fitted.intercept, fitted.coefficients.toArray()], [1 + len(s.features)])
         category_no = np.repeat(np.arange(len(sizes)), np.array(sizes, int))
         code = np.arange(len(per_code)) - np.cumsum([0, *sizes])[category_no]
-        table = vectors.sparkSession.createDataFrame(pa.table({"category_no": category_no, "code": code, "weight": per_code}))
-        coded = {"categories": s.categories, "code_weights": checkpoint(table), "code_counts": sizes}
+        table = pa.table({"category_no": category_no, "code": code, "weight": per_code})
+        stored = checkpoint(vectors.sparkSession.createDataFrame(table))
+        coded = {"categories": s.categories, "code_weights": stored, "code_counts": sizes}
         return linear_model(s.features, weights, **coded, is_log_odds=True)
 
 

@@ -103,7 +103,8 @@ def _grow_branches(
         keys = node_keys(growth.seed, range(last_tree - n_trees, last_tree), node)
         n, positives = (node_rows[name].to_numpy() for name in ("n", "positives"))
         below = pruning._replace(max_depth=pruning.max_depth - len(node))
-        grown = Grower(as_matrix(node_rows["x"]), layout, growth, below).grow(n, positives, keys, at_roots and growth.bootstrap)
+        grower = Grower(as_matrix(node_rows["x"]), layout, growth, below)
+        grown = grower.grow(n, positives, keys, resample=at_roots and growth.bootstrap)
         arrays = {name: as_list_array(values, [len(values)]) for name, values in grown._asdict().items()}
         return pa.table({name: node_rows[name][:1] for name in NODE} | arrays)
 
@@ -141,7 +142,8 @@ class ForestModel(WithCategories, ClassifierModel):
 
     def _transform(self, df: DataFrame) -> DataFrame:
         s = self.settings
-        if s.trunks.n_rows or s.branches.agg(F.sum(F.size("column"))).first()[0] * _NODE_BYTES > joins.MAX_BROADCAST_BYTES:
+        n_nodes = s.branches.agg(F.sum(F.size("column"))).first()[0]
+        if s.trunks.n_rows or n_nodes * _NODE_BYTES > joins.MAX_BROADCAST_BYTES:
             return self._join_leaves(df)
         table, n_numbers, n_trees = s.branches.toArrow().sort_by("grove"), len(s.features), s.n_trees
         columns = ([cell.values.to_numpy() for cell in table[name]] for name in Branches._fields)

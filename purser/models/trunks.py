@@ -67,7 +67,9 @@ class Trunk:
                 pending += [(f"{node}L", rows[~right]), (f"{node}R", rows[right])]
 
 
-def _per_arrival(rows: DataFrame, trunks: Sequence[Trunk], layout: Layout, describe: Callable, schema: str) -> DataFrame:
+def _per_arrival(
+    rows: DataFrame, trunks: Sequence[Trunk], layout: Layout, describe: Callable, schema: str
+) -> DataFrame:
     """The columns that ``describe`` makes of a batch's drawn patterns at a node, for all trees and nodes."""
     ship_package(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(trunks)
@@ -130,7 +132,8 @@ def _at_random_cuts(cells: DataFrame, is_drawn: Column) -> Measured:
 def _best_splits(cells: Measured, nodes: Measured, trunks: Sequence[Trunk], n_numbers: int) -> DataFrame:
     """The ``column`` and ``threshold`` of those of the nodes that can be split."""
     rules = array_literal([trunk.growth._asdict() for trunk in trunks], _RULE_TYPE)
-    rule, is_number, weight = F.get(rules, F.col("grove") - trunks[0].grove), F.col("column") < n_numbers, F.col("weight")
+    rule = F.get(rules, F.col("grove") - trunks[0].grove)
+    is_number, weight = F.col("column") < n_numbers, F.col("weight")
     is_drawn = is_number & (rule["splitter"] == "random")
     if any(trunk.growth.splitter == "random" for trunk in trunks):
         cells = _at_random_cuts(cells.frame, is_drawn)
@@ -189,7 +192,9 @@ def _grow_level(rows: DataFrame, trunks: Sequence[Trunk], layout: Layout, prunin
         by_grove[grove].frontier |= {f"{node}L", f"{node}R"}
 
 
-def grow_trunks(rows: DataFrame, trunks: Sequence[Trunk], layout: Layout, pruning: Pruning, max_patterns: int) -> DataFrame:
+def grow_trunks(
+    rows: DataFrame, trunks: Sequence[Trunk], layout: Layout, pruning: Pruning, max_patterns: int
+) -> DataFrame:
     """Extend the trunks of consecutive groves until no node below them has more than ``max_patterns``.
 
     ``rows`` has the patterns for every ``held_out`` fold. Returns each tree's drawn patterns at those nodes.

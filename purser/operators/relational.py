@@ -73,7 +73,8 @@ def replace_everywhere(df: DataFrame, mapping: Mapping[str, Any], cast: Mapping[
     """Replace whole cells in every text column. Those in ``cast`` get a new type, with null for unreplaced cells."""
     as_text = {old: str(new) for old, new in mapping.items()}
     replaced = {name: replace_values(name, as_text) for name in columns_of_type(df, T.StringType)}
-    return df.withColumns(replaced | {name: map_values(name, as_text).try_cast(kind) for name, kind in (cast or {}).items()})
+    typed = {name: map_values(name, as_text).try_cast(kind) for name, kind in (cast or {}).items()}
+    return df.withColumns(replaced | typed)
 
 
 def melt(df: DataFrame, columns: Sequence[str], value_type: str, keep: Sequence[str] = ()) -> DataFrame:

@@ -175,7 +175,8 @@ def submission_backtest(spark: SparkSession, input_dir: str, output_dir: str | N
     is_hidden = F.col(FOLD) == BACKTEST_FOLDS - 1
     hidden, answers = folded.where(is_hidden).drop(LABEL), folded.where(is_hidden).select("passenger_id", LABEL)
 
-    passengers = fit_transform(recipe_ordinal(per_dataset=True), stack_datasets(train=folded.where(~is_hidden), score=hidden))
+    manifests = stack_datasets(train=folded.where(~is_hidden), score=hidden)
+    passengers = fit_transform(recipe_ordinal(per_dataset=True), manifests)
     passengers = stash(passengers.select(*ROW_KEY, LABEL, *ORDINAL_FEATURES))
     patterns, unlabelled = CLASSIFIERS["knn"].condense(passengers), passengers.where(IS_SCORE)
 

@@ -65,13 +65,17 @@ def logit_fit_by_position(spark: SparkSession, input_dir: str) -> DataFrame:
     placed = row_index(passengers, ["passenger_id"], output="position", n_rows=n_rows)
     fitted = model.transform(recipe_formula(placed, keep=["position", LABEL]))
     fitted = fitted.withColumn("residual", deviance_residual(LABEL, "margin"))
-    statistics = {"min": F.min, "mean": F.avg, "max": F.max}
+    summaries = [
+        statistic(column).alias(f"{name}_{column}")
+        for column in ("probability", "residual")
+        for name, statistic in {"min": F.min, "mean": F.avg, "max": F.max}.items()
+    ]
     return fitted.groupBy(F.expr(f"int({POSITION_BINS} * position div {n_rows})").alias("position_bin")).agg(
         F.min("position").alias("first_position"),
         F.max("position").alias("last_position"),
         F.count("*").alias("n"),
         F.sum(LABEL).alias("survivors"),
-        *(of(column).alias(f"{name}_{column}") for column in ("probability", "residual") for name, of in statistics.items()),
+        *summaries,
     )
 
 

@@ -35,4 +35,5 @@ def recipe_formula(passengers: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def complete_cases(passengers: DataFrame) -> DataFrame:
     """The passengers that :func:`recipe_formula` keeps, with their own columns."""
-    return recipe_formula(passengers, [name for name in passengers.columns if name not in NUMBERS]).select(*passengers.columns)
+    others = [name for name in passengers.columns if name not in NUMBERS]
+    return recipe_formula(passengers, others).select(*passengers.columns)

@@ -44,7 +44,8 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, *, verba
 
 
 def _by_heading(texts: DataFrame, name: str, path: str) -> Column:
-    found = [heading for heading in texts.columns if heading.lower() in (name.lower(), HEADINGS.get(name, name).lower())]
+    spellings = {name.lower(), HEADINGS.get(name, name).lower()}
+    found = [heading for heading in texts.columns if heading.lower() in spellings]
     if len(found) != 1:
         raise ValueError(f"the header of {path} must have exactly one column for {name}, but is {texts.columns}")
     return as_column(found[0])

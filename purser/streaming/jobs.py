@@ -74,7 +74,7 @@ def stream_run_accuracy(
 
     # Cached in the partitions and order of the join, the labels are read and shuffled once, not once per batch.
     labels = read_manifest(spark, input_dir, "train").select("passenger_id", LABEL)
-    labels = labels.repartition(shuffle_partitions(spark), "passenger_id").sortWithinPartitions("passenger_id").persist()
+    labels = labels.repartition(shuffle_partitions(spark), "passenger_id").sortWithinPartitions("passenger_id").cache()
 
     utc_date = F.date_from_unix_date(F.floor(F.unix_seconds("scored_at") / _SECONDS_PER_DAY).cast("int"))
     prediction = binarize("probability")

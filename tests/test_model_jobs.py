@@ -178,7 +178,8 @@ def test_backtest_grades_the_written_files_on_the_hidden_fifth(spark, odd_tables
         cases = [((said == s) & (hidden.survived == label)).sum() for s, label in [(1, 1), (1, 0), (0, 0), (0, 1)]]
         assert row.tolist()[:7] == [len(hidden), np.isnan(said).sum(), *cases, (said == hidden.survived).mean()]
     assert graded.accuracy["baseline"] == ((hidden.sex == "female") == hidden.survived).mean()
-    assert graded.accuracy[["perceptron", "sgd", "decision_tree", "random_forest"]].min() >= graded.accuracy.logistic - 0.1
+    weakest = graded.accuracy[["perceptron", "sgd", "decision_tree", "random_forest"]].min()
+    assert weakest >= graded.accuracy["logistic"] - 0.1
     assert (graded.place == graded.accuracy.rank(method="min", ascending=False)).all()
 
 
