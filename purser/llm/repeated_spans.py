@@ -109,7 +109,7 @@ def _shared_passages(rows: DataFrame, window: int) -> DataFrame:
     passages = rows.select("doc_id", "text").mapInArrow(partial(_list_anchors, window=window), schema)
     passages = passages.withColumn("total", F.sum("count").over(Window.partitionBy("anchor")))
     slot = F.when(F.col("total") > MAX_ANCHOR_PASSAGES, F.pmod("anchor", F.lit(CROWDED_SLOTS)).cast("int"))
-    shared = passages.where("total > 1 OR count = 0").repartition("doc_id").groupBy("doc_id")
+    shared = passages.where("total > 1 OR count = 0").groupBy("doc_id")
     return shared.agg(F.collect_set(F.col("start").cast("int")).alias("starts"), F.collect_set(slot).alias("crowded"))
 
 
@@ -233,7 +233,7 @@ def remove_repeated_spans(
         raise ValueError("a window needs at least two words")
     doc_id, text = F.coalesce(id_of(id_column), F.lit(_LAST_ID)), text_of(text_column)
     rows = boxed(docs, None, doc_id=doc_id, text_hash=F.xxhash64(text), text=text)
-    per_document = _find_factors(rows, window).repartition("doc_id", "text_hash").groupBy("doc_id", "text_hash")
+    per_document = _find_factors(rows, window).groupBy("doc_id", "text_hash")
     factors = stash(
         per_document.agg(
             F.sort_array(F.collect_set(F.struct("start", "length"))).alias("factors"),
