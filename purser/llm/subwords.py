@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -14,12 +15,15 @@ from purser.llm.arrays import bounds_of, ranges
 from purser.llm.texts import Words
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
-# Together these bound a worker's word cache at about 64 MB.
-CACHE_SLOTS = 1 << 21
-CACHE_IDS = 1 << 23
+# Together these bound a worker's word cache at about 128 MB.
+CACHE_SLOTS = 1 << 22
+CACHE_IDS = 1 << 24
 
 _ENTRY = np.dtype([("hash", np.uint64), ("start", np.int32), ("count", np.int32)])
-_PROBE = "It's 42  wörds,\n\nand\t(more) of them. "
+_PROBE = "It's 42  Wörds,\n\nAnd\t(more) of them, e.g. THESE. "
+# New words are handed to the tokenizer so many at a time, each followed by this word.
+_WORDS_PER_CALL = 64
+_SEPARATOR = "~"
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -27,11 +31,26 @@ def read_vocabulary(path: str | None = None) -> str:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text(encoding="utf-8")
 
 
+def _plain_words(texts: pa.Array) -> Words:
+    """The words without a leading ASCII capital, and with a final comma or full stop as a word of its own."""
+    words = Words.of(texts)
+    content, starts, ends = np.frombuffer(words.buffer, np.uint8).copy(), words.starts, words.ends
+    capitals = starts[content.take(starts) - ord("A") < 26]
+    # Before a combining mark, the case of a letter decides whether the two are composed.
+    content[capitals[content[capitals + 1] < 0x80]] += ord("a") - ord("A")
+    last = content.take(ends - 1)
+    cut = np.flatnonzero((last == ord(".")) | (last == ord(",")))
+    cut = cut[content[ends[cut] - 2] - ord("a") < 26]
+    starts, ends = np.insert(starts, cut + 1, ends[cut] - 1), np.insert(ends, cut, ends[cut] - 1)
+    return Words(content.tobytes(), words.text_bounds, starts, ends, np.searchsorted(starts, words.text_bounds))
+
+
 class SubwordEncoder:
     """Gives the ids that the tokenizer gives for whole texts, without added special tokens.
 
-    A tokenizer that drops white space encodes each word on its own. The ids of its recent words are then kept in
-    a table of fixed size, which makes encoding about ten times faster. Other tokenizers get the whole texts.
+    A tokenizer that ignores case and white space and splits off punctuation, as a probe shows, encodes each plain
+    word on its own. The ids of its recent words are then kept in a table of fixed size, which makes encoding about
+    ten times faster. Other tokenizers get the whole texts.
     """
 
     def __init__(self, vocabulary: str):
@@ -39,24 +58,34 @@ class SubwordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.n_ids = self.tokenizer.get_vocab_size()
-        self.is_wordwise = np.array_equal(self._tokenize([_PROBE])[0], self._tokenize(_PROBE.split())[0])
+        probe = _PROBE + " ".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        words = _plain_words(pa.array([probe]))
+        one_by_one = self._tokenize([word.decode() for word in words.passages(slice(None), slice(None))])
+        self.is_wordwise = np.array_equal(self._tokenize([probe])[0], one_by_one[0])
+        self.separator = self._tokenize([_SEPARATOR])[0]
         self._forget()
 
     def _forget(self) -> None:
         self.entries, self.ids, self.n_cached = np.zeros(CACHE_SLOTS, _ENTRY), np.empty(CACHE_IDS, np.uint32), 0
 
     def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [], []
-        for text in texts:
-            encoding = self.tokenizer.encode(text, add_special_tokens=False)
-            ids += encoding.ids
-            counts.append(len(encoding))
-        return np.array(ids, np.uint32), bounds_of(counts)
+        ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of(list(map(len, ids)))
+
+    def _tokenize_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_tokenize``, but faster for single words, unless one of them has the separator's id itself."""
+        gap = f" {_SEPARATOR} "
+        ids, _ = self._tokenize([gap.join(group) + gap for group in batched(words, _WORDS_PER_CALL)])
+        ends = np.flatnonzero(np.isin(ids, self.separator))
+        if len(ends) != len(words):
+            return self._tokenize(words)
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
 
     def _learn(self, words: Words, positions: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """Tokenize words that the cache lacks, enter them, and return their entries."""
         distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        ids, bounds = self._tokenize([word.decode() for word in words.passages(positions[first], positions[first])])
+        new_words = words.passages(positions[first], positions[first])
+        ids, bounds = self._tokenize_words([word.decode() for word in new_words])
         start, self.n_cached = self.n_cached, self.n_cached + len(ids)
         if self.n_cached > len(self.ids):
             self.ids = np.resize(self.ids, self.n_cached)
@@ -68,7 +97,7 @@ class SubwordEncoder:
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self.n_cached > 0.9 * CACHE_IDS:
             self._forget()
-        words = Words.of(texts)
+        words = _plain_words(texts)
         hashes = words.hashes()
         entries = self.entries.take((hashes % CACHE_SLOTS).view(np.int64))
         missing = np.flatnonzero(entries["hash"] != hashes)
@@ -84,4 +113,6 @@ class SubwordEncoder:
 @lru_cache(maxsize=1)
 def shared_encoder(vocabulary: str) -> SubwordEncoder:
     """The encoder of this process, so that its word cache serves one task after the other."""
+    # A task owns one core, so the library must not start a thread for every core of the machine.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return SubwordEncoder(vocabulary)

@@ -15,7 +15,8 @@ from purser.llm.subwords import SubwordEncoder, read_vocabulary
 from tests.helpers import frame
 from tests.llm.corpus import prose
 
-SNIPPETS = ["it's", "'", "s", "ΟΔΟΣ", "İ", "12", "!?", "<|endoftext|>", *" \n\x0b\x1c\x85\0́"]
+SNIPPETS = ["it's", "ΟΔΟΣ", "İ", "J\u030c", "12", "!?", "<|endoftext|>", *"'sS.,~"]
+SNIPPETS += [*" \n\x0b\x1c\x85\0́"]
 
 
 def assert_gapless(pieces, capacity):
