@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from purser.llm.decontamination import find_leaks
 from purser.llm.exact_copies import mark_exact_copies
-from purser.llm.language_model import score_texts, train_language_model
+from purser.llm.language_model import encode_corpus, score_corpus, train_language_model
 from purser.llm.near_copies import mark_near_copies
 from purser.llm.packing import pack_pieces, tokenize_pieces
 from purser.llm.quality import fit_quality_model, score_quality
 from purser.llm.repeated_spans import remove_repeated_spans
-from purser.llm.rows import text_of
+from purser.llm.rows import content_key, text_of
 from purser.llm.secret_spans import BASE_PATTERNS, find_secrets
 from purser.llm.shards import write_shards
 from purser.llm.tables import LANGUAGE_MODEL_FOLDS, QUALITY_FOLDS, is_held_out, read_corpus_table, read_documents
@@ -101,10 +101,12 @@ def sequence_packing(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score every document by a self-attention model and by word frequencies, both learnt from four fifths of them."""
-    docs = read_documents(spark, input_dir).withColumn("held_out", is_held_out(LANGUAGE_MODEL_FOLDS))
-    training = docs.where(~F.col("held_out"))
-    model, counts = train_language_model(training), count_words(training)
-    scored = score_words(score_texts(docs, model), counts, keep=["doc_id", "held_out", "score", "n_subwords"])
+    identity = {"held_out": is_held_out(LANGUAGE_MODEL_FOLDS), "key": content_key("doc_id", "text")}
+    docs = read_documents(spark, input_dir).withColumns(identity)
+    corpus, counts = encode_corpus(docs, keep=list(identity)), count_words(docs.where(~F.col("held_out")))
+    by_model = score_corpus(corpus, train_language_model(corpus.without("held_out")))
+    by_model = by_model.groupBy("key").agg(F.max("score").alias("score"), F.max("n_subwords").alias("n_subwords"))
+    scored = score_words(docs, counts, keep=["doc_id", *identity]).join(by_model, "key")
     train_tokens = F.lit(counts.n_tokens).cast("long").alias("train_tokens")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "n_subwords")
 

@@ -25,6 +25,11 @@ def id_of(name: str) -> Column:
     return as_column(name).cast("long")
 
 
+def content_key(id_column: str, text_column: str) -> Column:
+    """A short key, never null, that only rows with the same id and the same text share."""
+    return F.struct(id_of(id_column).alias("doc_id"), F.xxhash64(text_of(text_column)).alias("text_hash"))
+
+
 def boxed(df: DataFrame, keep: Sequence[str] | None, /, **working: Column) -> DataFrame:
     """Working columns beside a struct ``row`` of the columns to keep (default: all), so that no names clash."""
     row = F.struct(*map(as_column, keep or df.columns)).alias("row")
@@ -77,9 +82,8 @@ def drop_unkept(docs: DataFrame, mark: Callable[..., DataFrame], id_column: str,
     ``mark`` carries only a key of id and text hash, and only the keys of rows that go are joined back.
     Of rows that are equal in both id and text, any one stays.
     """
-    doc_id, text = id_of(id_column), text_of(text_column)
-    key = F.struct(doc_id.alias("doc_id"), F.xxhash64(text).alias("text_hash"))
-    rows = boxed(docs, None, doc_id=doc_id, text=text, key=key)
+    key = content_key(id_column, text_column)
+    rows = boxed(docs, None, doc_id=id_of(id_column), text=text_of(text_column), key=key)
     verdicts = mark(rows, keep=["key"]).groupBy("key").agg(F.max("kept").alias("one_stays"), F.min("kept").alias("all"))
     losses = lookup_table(verdicts.where(~F.col("all")).drop("all"))
     judged = lookup(rows.select("row", "key"), losses, ["key"])
