@@ -32,9 +32,9 @@ from purser.runtime import ship_package, stash
 
 SHINGLE_SEED = 42
 PIVOTS = mix(np.arange(1, 33, dtype=np.uint64) * GOLDEN)
-# Cells are made fine enough to hold about this many unrelated fingerprints, with at most so many blocks each.
+# Cells agree in the first of these numbers of blocks that leaves only about so many unrelated fingerprints in each.
+AGREEING_BLOCKS = (2, 3, 4)
 CELL_ROWS = 16
-MAX_AGREEING_BLOCKS = 4
 # A fuller cell, such as that of a large family of near copies, is cut into slices of about this size.
 SLICE_ROWS = 1024
 _VOTES_AT_ONCE = 1 << 15
@@ -58,7 +58,7 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
 
 def cell_masks(n_fingerprints: int, max_distance: int) -> list[int]:
     """Bit masks, as signed numbers, such that any two close fingerprints agree under at least one."""
-    for agreeing in range(1, MAX_AGREEING_BLOCKS + 1):
+    for agreeing in AGREEING_BLOCKS:
         n_blocks = max_distance + agreeing
         if n_fingerprints <= CELL_ROWS << (64 * agreeing // n_blocks):
             break
