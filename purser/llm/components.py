@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from purser.llm.rows import lookup_table
 from purser.operators.joins import lookup
-from purser.runtime import Measured, stash
+from purser.runtime import Measured, ship_package
+
+# Once contraction has left no more links than this, one task resolves them, which saves a long tail of tiny rounds.
+LAST_ROUND_LINKS = 100_000
 
 
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -27,9 +31,23 @@ def _relabel(table: DataFrame, column: str, leaders: Measured) -> DataFrame:
     return lookup(table, renamed, [column]).withColumn(column, F.coalesce("replacement", column)).drop("replacement")
 
 
-def _distinct_links(links: DataFrame) -> DataFrame:
+def _distinct_links(links: DataFrame) -> Measured:
     ordered = links.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
-    return stash(ordered.where(F.col("left") != F.col("right")).distinct())
+    return lookup_table(ordered.where(F.col("left") != F.col("right")).distinct())
+
+
+def _follow_lowest(links: DataFrame, salt: int) -> DataFrame:
+    def rank(name: str) -> Column:
+        return F.xxhash64(F.lit(salt), name)
+
+    lower = F.when(rank("left") < rank("right"), F.col("left")).otherwise(F.col("right"))
+    offers = links.select(F.explode(F.array("left", "right")).alias("node"), lower.alias("offer"))
+    return offers.groupBy("node").agg(F.min_by("offer", rank("offer")).alias("leader"))
+
+
+def _resolve(links: pa.Table) -> pa.Table:
+    nodes, ends = np.unique([links["left"], links["right"]], return_inverse=True)
+    return pa.table({"node": nodes, "leader": nodes[merge_labels(np.arange(len(nodes)), *ends.reshape(2, -1))]})
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -40,17 +58,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     round in expectation (Łącki, Mirrokni and Włodarczyk 2018). A node with very many links is no bottleneck:
     minima are aggregated before the shuffle and frequent keys are salted in the joins.
     """
-    links, rounds = _distinct_links(links), []
-    while not links.isEmpty():
-        salt = F.lit(len(rounds))
-        lower = F.when(F.xxhash64(salt, "left") < F.xxhash64(salt, "right"), F.col("left")).otherwise(F.col("right"))
-        offers = links.select(F.explode(F.array("left", "right")).alias("node"), lower.alias("offer"))
-        leaders = lookup_table(offers.groupBy("node").agg(F.min_by("offer", F.xxhash64(salt, "offer")).alias("leader")))
-        links = _distinct_links(_relabel(_relabel(links, "left", leaders), "right", leaders))
-        rounds.append(leaders)
-    if not rounds:
-        return links.toDF("node", "leader")
-    final = rounds.pop()
-    while rounds:
-        final = lookup_table(_relabel(rounds.pop().frame, "leader", final))
-    return final.frame
+    ship_package(links.sparkSession)
+    remaining, rounds = _distinct_links(links), []
+    while not rounds or remaining.n_rows > LAST_ROUND_LINKS:
+        rounds.append(leaders := lookup_table(_follow_lowest(remaining.frame, len(rounds))))
+        remaining = _distinct_links(_relabel(_relabel(remaining.frame, "left", leaders), "right", leaders))
+    resolved = remaining.frame.groupBy().applyInArrow(_resolve, "node long, leader long")
+    for leaders in reversed(rounds):
+        resolved = _relabel(leaders.frame, "leader", lookup_table(resolved))
+    return resolved

@@ -3,7 +3,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from purser.llm import exact_copies, near_copies
+from purser.llm import components, exact_copies, near_copies
 from purser.llm.components import connected_components
 from purser.llm.exact_copies import drop_exact_copies, mark_exact_copies
 from purser.llm.near_copies import cell_masks, drop_near_copies, link_fingerprints, mark_near_copies
@@ -81,7 +81,9 @@ def test_four_differing_bits_always_leave_a_mask_untouched(n_fingerprints):
     assert (differences[:, None] & masks == 0).any(axis=1).all()
 
 
-def test_components_of_a_sorted_chain_and_a_star(spark):
+@pytest.mark.parametrize("last_round_links", [0, 1000])
+def test_components_of_a_sorted_chain_and_a_star(spark, monkeypatch, last_round_links):
+    monkeypatch.setattr(components, "LAST_ROUND_LINKS", last_round_links)
     links = [(node, node + 1) for node in range(60)] + [(100, node) for node in range(101, 300)] + [(500, 501)] * 2
     found = connected_components(frame(spark, "left long, right long", links)).collect()
     nodes = {node for link in links for node in link}
