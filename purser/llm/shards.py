@@ -87,7 +87,7 @@ def write_shards(docs: DataFrame, folder: str, n_shards: int, **settings: str |
     """Write the result of :func:`shuffle_into_shards` to a new folder, and return the written table.
 
     Every shard with rows gets a folder ``shard=N`` of Parquet files, which follow the slots in the order of
-    their names.
+    their part numbers.
     """
     shuffled = shuffle_into_shards(docs, n_shards, **settings)
     shuffled.write.parquet(folder, partitionBy="shard", compression="zstd")
