@@ -16,7 +16,7 @@ from purser.functions.numeric import bin_in_range, zero_if_negligible
 from purser.operators.joins import lookup
 from purser.operators.profile import target_rate
 from purser.operators.quantiles import quantiles, value_counts
-from purser.operators.relational import drop_missing, known
+from purser.operators.relational import drop_missing, known, known
 from purser.runtime import materialize_summary, shuffle_partitions
 
 # Twelve bandwidths away, a normal kernel is below 1e-31 of its peak and cannot change a reported density.
@@ -65,7 +65,7 @@ def mean_with_ci(
     The number of ones in a resample of 0/1 values is binomial, so it is drawn from the group's counts and
     the rows are read only once. Any other value stops the job.
     """
-    value = as_column(target)
+    value = known(df, target)
     df = df.withColumn(target, F.when(~value.isin(0, 1), F.raise_error(f"{target} must be 0 or 1")).otherwise(value))
     tails = [(1 - level) / 2, (1 + level) / 2]
 

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from purser.operators.distributions import mean_with_ci
 from purser.plans import cleaning, exploration, features, neighbours, profiling, sampling
 from purser.plans.inputs_sql import TITLED_PASSENGERS
 from purser.recipes.banded import AGE_GROUPS, FARE_GROUPS, ONE_HOT, STANDARDISED
@@ -135,3 +136,8 @@ def test_approximate_neighbours_have_true_distances_and_good_recall(spark, odd_t
     assert pairs.neighbour_no.tolist() == [1, 2, 3, 4, 5] * len(score)
     assert pairs.distance.tolist() == pytest.approx(true, abs=1e-9)
     assert (true <= np.repeat(fifth, 5) + 1e-9).mean() > 0.95
+
+
+def test_bootstrap_intervals_refuse_a_column_that_is_not_0_or_1(spark):
+    with pytest.raises(Exception, match="chance must be 0 or 1"):
+        mean_with_ci(spark.range(4).selectExpr("id % 2 AS side", "id / 4 AS chance"), "chance", ["side"]).collect()
