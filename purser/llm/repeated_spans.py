@@ -28,10 +28,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from purser.llm.arrays import gram_hashes, owners, ranges, run_bounds, to_binary, to_lists, to_structs, true_runs
 from purser.llm.factors import ReferenceBlock
-from purser.llm.rows import boxed, id_of, text_of, unboxed
+from purser.llm.rows import boxed, id_of, stash_and_release, text_of, unboxed
 from purser.llm.texts import Words, chunks, map_chunks
 from purser.models.keyed import mix
-from purser.runtime import ship_package, stash
+from purser.runtime import ship_package
 
 BLOCK_BYTES = 4 << 20
 # An anchor with more passages is crowded. Tasks learn of these through a table with a fixed number of slots;
@@ -181,7 +181,7 @@ def _find_factors(rows: DataFrame, window: int) -> DataFrame:
     """The factors of all documents: ``doc_id``, ``text_hash``, ``start``, ``length`` and ``source_id``."""
     spark = rows.sparkSession
     ship_package(spark)
-    shared = stash(_shared_passages(rows, window))
+    shared = stash_and_release(_shared_passages(rows, window))
     slots = shared.select(F.explode("crowded")).distinct().toArrow().column(0).to_numpy()
     parse_chunks = partial(_parse_chunks, window=window, crowded=spark.sparkContext.broadcast(slots))
     suspects = rows.select("doc_id", "text_hash", "text").join(shared.drop("crowded").hint("shuffle_hash"), "doc_id")
@@ -234,7 +234,7 @@ def remove_repeated_spans(
     doc_id, text = F.coalesce(id_of(id_column), F.lit(_LAST_ID)), text_of(text_column)
     rows = boxed(docs, None, doc_id=doc_id, text_hash=F.xxhash64(text), text=text)
     per_document = _find_factors(rows, window).groupBy("doc_id", "text_hash")
-    factors = stash(
+    factors = stash_and_release(
         per_document.agg(
             F.sort_array(F.collect_set(F.struct("start", "length"))).alias("factors"),
             F.sort_array(F.collect_set("source_id")).alias("source_ids"),

@@ -13,6 +13,7 @@ from purser.operators.ordering import row_index
 from purser.runtime import Measured, measure, stash
 
 _DRAW_STEPS = 1 << 52
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def text_of(name: str) -> Column:
@@ -48,6 +49,17 @@ def stash_numbered(df: DataFrame) -> DataFrame:
     return stash(df.withColumn("row_no", F.monotonically_increasing_id()))
 
 
+def stash_and_release(df: DataFrame) -> DataFrame:
+    """Store the rows and have Spark free the shuffles behind them at once, not at some later garbage collection."""
+    conf = df.sparkSession.conf
+    before = conf.get(_SHUFFLE_CLEANUP)
+    conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        return stash(df)
+    finally:
+        conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def lookup_table(df: DataFrame) -> Measured:
     """Store and measure a table, ready for :func:`purser.operators.joins.lookup`."""
     return measure(stash(df))

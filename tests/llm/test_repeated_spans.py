@@ -1,5 +1,7 @@
 import random
+import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +12,7 @@ from hypothesis import strategies as st
 from purser.llm import repeated_spans
 from purser.llm.factors import ReferenceBlock
 from purser.llm.repeated_spans import remove_repeated_spans
+from purser.llm.rows import stash_and_release
 from purser.llm.texts import Words
 from tests.llm import plain
 from tests.llm.corpus import documents, has_clashing_columns
@@ -70,3 +73,15 @@ def test_texts_of_very_few_words_with_a_passage_in_a_third_of_them(spark, monkey
 def test_an_empty_table_and_one_without_words(spark, no_docs):
     assert remove_repeated_spans(no_docs).collect() == []
     assert remove_repeated_spans(documents(spark, [(1, None)])).select("n_words", "kept_text").collect() == [(0, "")]
+
+
+def test_a_finished_phase_leaves_no_shuffle_files(spark):
+    def shuffle_files():
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    before, shuffled = shuffle_files(), spark.range(1000).repartition("id").selectExpr("id % 10 AS digit").distinct()
+    stored, deadline = stash_and_release(shuffled), time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files() - before and stored.count() == 10
