@@ -16,8 +16,13 @@ DEFAULTS = {
     # Spark drops a checkpoint of this application once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+# Python workers reuse the memory of NumPy's temporary arrays instead of returning it and faulting it in again.
+WORKER_ENVIRONMENT = {"MALLOC_MMAP_THRESHOLD_": str(32 << 20), "MALLOC_TRIM_THRESHOLD_": str(128 << 20)}
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one; ``settings`` go on top of :data:`DEFAULTS`."""
-    return SparkSession.builder.appName("purser").config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName("purser").config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+    for name, value in WORKER_ENVIRONMENT.items():
+        spark.sparkContext.environment.setdefault(name, value)
+    return spark
