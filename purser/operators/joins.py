@@ -63,6 +63,11 @@ def align_values(df: DataFrame, key: Sequence[str], source: str, value: str, nam
     return df.where(F.col(source).isin(*names)).groupBy(*key).agg(*columns)
 
 
+def key_sizes(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The number of rows of every key, as ``_size``."""
+    return df.groupBy(*key).agg(F.count("*").alias("_size"))
+
+
 def cogroup_in_tiles(
     left: DataFrame,
     right: DataFrame,
@@ -70,19 +75,22 @@ def cogroup_in_tiles(
     work: Callable[[pa.Table, pa.Table], pa.Table],
     schema: T.StructType,
     tile_rows: int,
+    right_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Call ``work`` on the left and right rows of every key that both sides have, a tile at a time.
 
     A side with more than ``tile_rows`` rows for a key is cut into slices by a hash of its rows, which should
-    therefore be distinct, and every slice meets every slice of the other side. Both sides are read twice.
+    therefore be distinct, and every slice meets every slice of the other side. Both sides are read twice,
+    unless ``right_sizes`` brings the :func:`key_sizes` of a right side that serves several calls.
     """
     spark = left.sparkSession
     ship_package(spark)
 
-    def slice_counts(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy(*key).agg(F.ceil(F.count("*") / tile_rows).alias(f"_n_{name}"))
+    def slice_counts(sizes: DataFrame, name: str) -> DataFrame:
+        return sizes.select(*key, F.ceil(F.col("_size") / tile_rows).alias(f"_n_{name}"))
 
-    counts = materialize_summary(slice_counts(left, "left").join(slice_counts(right, "right"), list(key)))
+    right_slices = slice_counts(key_sizes(right, key) if right_sizes is None else right_sizes, "right")
+    counts = materialize_summary(slice_counts(key_sizes(left, key), "left").join(right_slices, list(key)))
     n_tiles = counts.frame.selectExpr("sum(_n_left * _n_right)").first()[0] or 0
 
     def tiles(side: DataFrame, own: str, other: str) -> GroupedData:

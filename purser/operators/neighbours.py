@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,9 @@ from pyspark.sql import types as T
 
 from purser.functions.arrays import as_list_array, as_matrix
 from purser.functions.columns import as_column, quoted
-from purser.operators.joins import cogroup_in_tiles, lookup
+from purser.operators.joins import cogroup_in_tiles, key_sizes, lookup
 from purser.operators.relational import drop_missing
-from purser.runtime import Measured, checkpoint, materialize, ship_package
+from purser.runtime import Measured, checkpoint, materialize, materialize_summary, ship_package
 
 CELL_POINTS = 512
 SAMPLES_PER_CELL = 32
@@ -174,11 +175,13 @@ def nearest(queries: DataFrame, points: Measured, search: Search) -> DataFrame:
         pairs = sought.select(identity).take(query).append_column("distance", pa.array(distance))
         return pairs.append_column("point", held["_point"].take(point))
 
-    bounds = cogroup_in_tiles(at_home, placed, ["_cell"], bound_radius, at_home.drop("_cell").schema, TILE_ROWS)
+    sizes = materialize_summary(key_sizes(placed, ["_cell"])).frame
+    search_cells = partial(cogroup_in_tiles, right=placed, key=["_cell"], tile_rows=TILE_ROWS, right_sizes=sizes)
+    bounds = search_cells(at_home, work=bound_radius, schema=at_home.drop("_cell").schema)
     bounded = bounds.groupBy(*identity).agg(F.min("_radius").alias("_radius"))
     visits = checkpoint(bounded.withColumn("_cell", F.explode(cells.within(F.col("_radius"), search))))
     pair = T.StructType(list(queries.schema)).add("distance", "double").add("point", placed.schema["_point"].dataType)
-    pairs = cogroup_in_tiles(visits, placed, ["_cell"], best_in_tile, pair, TILE_ROWS)
+    pairs = search_cells(visits, work=best_in_tile, schema=pair)
     closest = F.slice(F.sort_array(F.collect_list(F.struct("distance", "point"))), 1, search.k)
     return pairs.groupBy(*identity).agg(closest.alias("neighbours"))
 
