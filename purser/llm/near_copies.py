@@ -8,6 +8,10 @@ them, and only the survivors are compared bit by bit.
 One table over all fingerprints would make that sweep quadratic, so there is one per cell. The 64 bits are dealt
 into ``d + k`` blocks, and a cell holds the fingerprints that agree in some ``k`` of them. As ``d`` differing bits
 leave ``k`` blocks untouched, every close pair meets in a cell, and the search is exact.
+
+A large family of near copies crowds its cells. Such a cell is first searched in separate slices, which takes linear
+work and already connects most of the family. Its largest component needs no further look at itself, so only the
+strays outside it are then compared with the whole cell, and no link between components is lost.
 """
 
 from __future__ import annotations
@@ -66,20 +70,29 @@ def cell_masks(n_fingerprints: int, max_distance: int) -> list[int]:
     return np.array([sum(chosen) for chosen in combinations(blocks, agreeing)], np.uint64).view(np.int64).tolist()
 
 
-def _tiles(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """Every fingerprint once per ``tile``: a cell, or a pair of slices of a crowded cell."""
+def _cells(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """Every fingerprint once per ``cell`` that it lies in."""
     masks = F.lit(cell_masks(fingerprints.count(), max_distance)).cast("array<long>")
     cell = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("cell")
-    cells = fingerprints.select("fingerprint", F.explode(masks).alias("mask")).select("fingerprint", cell)
-    crowded = cells.groupBy("cell").agg(F.ceil(F.count("*") / SLICE_ROWS).alias("n_slices")).where("n_slices > 2")
-    n_slices = F.coalesce("n_slices", F.lit(1))
-    sliced = lookup(cells, lookup_table(crowded), ["cell"]).select(
-        "*",
-        F.pmod(F.xxhash64("fingerprint"), n_slices).alias("own"),
-        F.explode(F.sequence(F.lit(0), n_slices - 1)).alias("other"),
+    return fingerprints.select("fingerprint", F.explode(masks).alias("mask")).select("fingerprint", cell)
+
+
+def _stray_tiles(members: DataFrame) -> DataFrame:
+    """Tiles of two slices each, in which the strays of a cell meet each other and its largest component, the core."""
+    largest = F.max(F.struct("count", "leader"))
+    plans = members.groupBy("cell", "leader").count().groupBy("cell").agg(
+        largest["leader"].alias("core"),
+        F.ceil(largest["count"] / SLICE_ROWS).alias("core_slices"),
+        F.ceil((F.sum("count") - largest["count"]) / SLICE_ROWS).alias("stray_slices"),
     )
+    # The slices of the strays are numbered first, and they are the only partners of the core's.
+    is_stray, draw = F.col("leader") != F.col("core"), F.xxhash64("fingerprint")
+    own = F.when(is_stray, F.pmod(draw, "stray_slices")).otherwise(F.col("stray_slices") + F.pmod(draw, "core_slices"))
+    n_partners = F.col("stray_slices") + F.when(is_stray, F.col("core_slices")).otherwise(0)
+    planned = lookup(members, lookup_table(plans), ["cell"]).where("stray_slices > 0")
+    sliced = planned.select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("other"))
     tile = F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other")).alias("tile")
-    return sliced.where((F.col("own") != F.col("other")) | (n_slices == 1)).select(tile, "fingerprint")
+    return sliced.where(F.col("own") != F.col("other")).select(tile, "fingerprint")
 
 
 def _sweep(tiles: np.ndarray, fingerprints: np.ndarray, max_distance: int) -> pa.RecordBatch:
@@ -91,8 +104,9 @@ def _sweep(tiles: np.ndarray, fingerprints: np.ndarray, max_distance: int) -> pa
     axis = np.append(tiles * 256 + table[0], np.iinfo(np.int64).max)
     labels, left, gap = np.arange(len(bits)), np.arange(len(bits)), 1
     while len(left := left[axis[left + gap] - axis[left] <= max_distance]):
-        lower_bounds = np.abs(table.take(left, axis=1) - table.take(left + gap, axis=1)).max(axis=0)
-        survivors = left[lower_bounds <= max_distance]
+        apart = left[labels[left] != labels[left + gap]]
+        lower_bounds = np.abs(table.take(apart, axis=1) - table.take(apart + gap, axis=1)).max(axis=0)
+        survivors = apart[lower_bounds <= max_distance]
         close = survivors[np.bitwise_count(bits[survivors] ^ bits[survivors + gap]) <= max_distance]
         labels, gap = merge_labels(labels, close, close + gap), gap + 1
     linked = np.flatnonzero(labels != np.arange(len(bits)))
@@ -109,13 +123,29 @@ def _search_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Itera
     yield _sweep(*waiting, max_distance)
 
 
+def _link_tiles(tiles: DataFrame, max_distance: int) -> DataFrame:
+    in_order = tiles.repartition("tile").sortWithinPartitions("tile")
+    return in_order.mapInArrow(partial(_search_tiles, max_distance=max_distance), "left long, right long")
+
+
 def link_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Links ``left`` and ``right`` that connect distinct fingerprints exactly as all close pairs of them would."""
     if not 0 <= max_distance <= 16:
         raise ValueError("max_distance must be from 0 to 16 bits")
     ship_package(fingerprints.sparkSession)
-    tiles = _tiles(fingerprints, max_distance).repartition("tile").sortWithinPartitions("tile")
-    return tiles.mapInArrow(partial(_search_tiles, max_distance=max_distance), "left long, right long")
+    cells = _cells(fingerprints, max_distance)
+    sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / SLICE_ROWS).alias("n_slices"))
+    crowded = lookup_table(sizes.where("n_slices > 2"))
+    cells = lookup(cells, crowded, ["cell"])
+    own_slice = F.pmod(F.xxhash64("fingerprint", "cell"), F.coalesce("n_slices", F.lit(1)))
+    links = _link_tiles(cells.select(F.xxhash64("cell", own_slice).alias("tile"), "fingerprint"), max_distance)
+    if not crowded.n_rows:
+        return links
+
+    leaders = stash(connected_components(links).toDF("fingerprint", "leader"))
+    members = cells.where(F.col("n_slices").isNotNull()).join(leaders.hint("merge"), "fingerprint", "left")
+    members = stash(members.select("cell", "fingerprint", F.coalesce("leader", "fingerprint").alias("leader")))
+    return leaders.toDF("left", "right").union(_link_tiles(_stray_tiles(members), max_distance))
 
 
 def mark_near_copies(

@@ -1,4 +1,4 @@
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -74,6 +74,19 @@ def test_no_link_is_lost_in_a_large_family_or_a_chain(spark, monkeypatch, slice_
     assert plain.components(nodes, links) == plain.close_groups(nodes)
 
 
+def test_strays_meet_their_whole_cell_and_a_connected_family_is_not_paired_with_itself(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "SLICE_ROWS", 10)
+    strays, family = range(25), range(100, 1100)
+    members = [(1, node, node) for node in strays] + [(cell, node, family[0]) for cell in (1, 2) for node in family]
+    rows = near_copies._stray_tiles(frame(spark, "cell long, fingerprint long, leader long", members)).collect()
+    tiles = defaultdict(set)
+    for tile, node in rows:
+        tiles[tile].add(node)
+    for stray in strays:
+        assert set().union(*(tile for tile in tiles.values() if stray in tile)) == {*strays, *family}
+    assert Counter(node for _, node in rows if node in family) == dict.fromkeys(family, 3)
+
+
 @pytest.mark.parametrize("n_fingerprints", [10, 10**6, 10**9, 10**12])
 def test_four_differing_bits_always_leave_a_mask_untouched(n_fingerprints):
     masks, random = np.array(cell_masks(n_fingerprints, 4)), np.random.default_rng(0)
