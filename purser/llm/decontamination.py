@@ -2,14 +2,14 @@
 
 The items are indexed by :mod:`purser.llm.edit_search` and the index is sent to the documents, which are scanned
 without a shuffle. A benchmark is measured first, and one that is too large for a single index is searched a block
-at a time.
+at a time; only the findings of each block are stored, never the documents.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,13 +17,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from purser.llm.edit_search import PassageIndex
 from purser.llm.rows import boxed, id_of, lookup_table, text_of, unboxed
 from purser.llm.texts import LETTER_OR_DIGIT, Words, map_chunks
+from purser.operators.joins import lookup
+from purser.operators.relational import union_all
 from purser.runtime import stash
 
 # A longer item is cut into equal parts, each of which is a leak by itself. If the whole item is within the allowed
@@ -32,6 +34,7 @@ MAX_PASSAGE_WORDS = 64
 
 _LEAK_FIELDS = ["item_id", "item_start", "n_words", "distance", "start", "end"]
 _LEAKS = pa.list_(pa.struct(dict.fromkeys(_LEAK_FIELDS, pa.int64())))
+_LEAKS_TYPE = from_arrow_type(_LEAKS).simpleString()
 _OTHER_PUNCTUATION = r"[^\x00-\x7f\pL\pM\pN]"
 
 
@@ -74,11 +77,26 @@ def _find(texts: pa.Array, index: Broadcast) -> pa.Array:
     return pa.array(leaks, _LEAKS)
 
 
-def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+def _leaks_in_text(items: DataFrame, search: LeakSearch) -> Column:
+    """The leaks of one block of items in the column ``text``."""
+    spark = items.sparkSession
+    index = spark.sparkContext.broadcast(_ItemIndex(items.toArrow(), search))
+    return map_chunks(spark, partial(_find, index=index), _LEAKS_TYPE, F.col("text"))
+
+
+def _item_blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     items = lookup_table(benchmark.select(id_of("item_id").alias("item_id"), text_of("text").alias("text")).distinct())
-    n_blocks = math.ceil(items.n_bytes / block_bytes)
-    for block in range(n_blocks):
-        yield items.frame.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).toArrow()
+    n_blocks = max(math.ceil(items.n_bytes / block_bytes), 1)
+    block_no = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
+    return [items.frame.where(block_no == number) for number in range(n_blocks)]
+
+
+def _search_in_turn(rows: DataFrame, blocks: Sequence[DataFrame], search: LeakSearch) -> DataFrame:
+    """Append ``leaks`` from a scan per block, so that a worker holds a single index at any time."""
+    rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    found = [stash(rows.select("digest", F.explode(_leaks_in_text(block, search)).alias("leak"))) for block in blocks]
+    by_text = union_all(found).groupBy("digest").agg(F.collect_set("leak").alias("leaks"))
+    return lookup(rows, lookup_table(by_text), ["digest"]).withColumn("leaks", F.coalesce("leaks", F.array()))
 
 
 def find_leaks(
@@ -98,13 +116,11 @@ def find_leaks(
 
     Items without words are ignored, and repeated ones count once. Null texts, or no items, give empty lists.
     """
-    spark, leaks_type = docs.sparkSession, from_arrow_type(_LEAKS).simpleString()
-    rows = boxed(docs, keep, text=text_of(text_column), leaks=F.array().cast(leaks_type))
-    for number, items in enumerate(_item_blocks(benchmark, search.block_bytes)):
-        # Storing the rows between two blocks keeps a single index in a worker's memory at any time.
-        rows = stash(rows) if number else rows
-        find = partial(_find, index=spark.sparkContext.broadcast(_ItemIndex(items, search)))
-        rows = rows.withColumn("leaks", F.concat("leaks", map_chunks(spark, find, leaks_type, F.col("text"))))
+    rows, blocks = boxed(docs, keep, text=text_of(text_column)), _item_blocks(benchmark, search.block_bytes)
+    if len(blocks) == 1:
+        rows = rows.withColumn("leaks", _leaks_in_text(blocks[0], search))
+    else:
+        rows = _search_in_turn(rows, blocks, search)
     return unboxed(rows, leaks=F.sort_array("leaks"))
 
 
