@@ -5,6 +5,9 @@ current word, and a random bit of word and step says whether to move on. Walks a
 of step at an edit and soon meet again, so a small edit distance becomes a small Hamming distance. Sampling a few
 places of the embedding then gives a key that similar sequences are likely to share (Zhang and Zhang 2017), and
 enough independent walks make that nearly certain.
+
+Walks seldom meet again after a long run of dropped or added words. So a passage is keyed by its head and by its
+tail, one of which has at most half of the edits, and a text that shares a key is compared with the whole passage.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ GRAM_SIZES = (2, 3)
 _CALIBRATION_TRIALS = 2000
 _WINDOWS_AT_ONCE = 1024
 _PAST_THE_END = np.uint64(0)
+_BEFORE_THE_START = np.uint64(1)
 
 
 class Match(NamedTuple):
@@ -64,22 +68,35 @@ def walk_keys(windows: np.ndarray, group: int, seed: int) -> np.ndarray:
     return keys
 
 
+def _edited(words: np.ndarray, place: np.ndarray, shift: np.ndarray | int, random: np.random.Generator) -> np.ndarray:
+    """One edit per row: a shift of 1 deletes the word at the place, 0 replaces it and -1 inserts one before it."""
+    columns = np.arange(words.shape[1])
+    moved = np.take_along_axis(words, (columns + shift * (columns >= place)).clip(0, columns[-1]), axis=1)
+    return np.where((columns == place) & (shift < 1), random.integers(1, 1 << 64, place.shape, np.uint64), moved)
+
+
 @lru_cache(maxsize=1024)
 def walk_groups_needed(width: int, n_edits: int, recall: float, seed: int) -> int:
-    """How many groups of walks find a share ``recall`` of the windows with this many edits, found by trying them."""
-    random = np.random.default_rng([seed, width, n_edits, _CALIBRATION_TRIALS])
-    originals = random.integers(1, 1 << 64, (_CALIBRATION_TRIALS, width + n_edits), np.uint64)
-    edited, columns = originals, np.arange(width + n_edits)
-    for _ in range(n_edits):
-        # A shift of 1 deletes the word at the place, 0 replaces it and -1 inserts one before it.
-        place, shift = (random.integers(*span, (_CALIBRATION_TRIALS, 1)) for span in ((0, width), (-1, 2)))
-        edited = np.take_along_axis(edited, (columns + shift * (columns >= place)).clip(0, columns[-1]), axis=1)
-        edited = np.where((columns == place) & (shift < 1), random.integers(1, 1 << 64, place.shape, np.uint64), edited)
-    missed, n_groups = np.arange(_CALIBRATION_TRIALS), 0
-    while len(missed) > (1 - recall) * _CALIBRATION_TRIALS:
-        ours, theirs = (walk_keys(side[missed, :width], n_groups, seed) for side in (originals, edited))
-        missed, n_groups = missed[(ours != theirs).all(axis=0)], n_groups + 1
-    return n_groups
+    """How many groups of walks find a share ``recall`` of the windows with this many edits, found by trying them.
+
+    The share must be reached for scattered edits, for a deleted run and for an inserted run. As a text has a window
+    at every word, a run is tried with the window that fits the words before it and with that for the words after it.
+    """
+    random, shape = np.random.default_rng([seed, width, n_edits, _CALIBRATION_TRIALS]), (_CALIBRATION_TRIALS, 1)
+    originals = random.integers(1, 1 << 64, (_CALIBRATION_TRIALS, width + 2 * n_edits), np.uint64)
+    run_place, *places = n_edits + random.integers(0, width, (n_edits + 1, *shape))
+    trials = [([(place, random.integers(-1, 2, shape)) for place in places], [n_edits])]
+    trials += [([(run_place, shift)] * n_edits, [n_edits, n_edits - shift * n_edits]) for shift in (1, -1)]
+    needed = []
+    for edits, starts in trials:
+        edited = reduce(lambda words, edit: _edited(words, *edit, random), edits, originals)
+        missed, n_groups = np.arange(_CALIBRATION_TRIALS), 0
+        while len(missed) > (1 - recall) * _CALIBRATION_TRIALS:
+            ours = walk_keys(originals[missed, n_edits : n_edits + width], n_groups, seed)
+            theirs = np.stack([walk_keys(edited[missed, start : start + width], n_groups, seed) for start in starts])
+            missed, n_groups = missed[(ours != theirs).all(axis=(0, 1))], n_groups + 1
+        needed.append(n_groups)
+    return max(needed)
 
 
 def closest_stretch(passage: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
@@ -105,28 +122,35 @@ def _starts_reaching(marks: np.ndarray, least: int, reach: int, n_words: int) ->
 
 
 class _SizeClass:
-    """The sorted keys of the passages that are searched with windows of one width."""
+    """The sorted keys of the heads and tails of the passages that are searched with windows of one width."""
 
     def __init__(self, index: PassageIndex, members: np.ndarray, recall: float):
         lengths, edits = index.lengths[members], index.max_edits[members]
-        self.width, self.reach, self.seed = int(lengths.min()), int((lengths + edits).max()), index.seed
+        shortest, self.reach, self.seed = int(lengths.min()), int((lengths + edits).max()), index.seed
+        self.width, self.n_edits = shortest // 2 if edits.any() else shortest, int(edits.max()) // 2
         # An edit spoils at most n of a passage's n-grams, so a match has at least this many known ones.
-        gram_sizes = {min(n, self.width) for n in GRAM_SIZES}
+        gram_sizes = {min(n, shortest) for n in GRAM_SIZES}
         self.least_grams = {n: int((lengths - n + 1 - n * edits).min()) for n in gram_sizes}
-        self.n_groups = walk_groups_needed(self.width, int(edits.max()), recall, self.seed)
-        keys = self._keys(np.stack([index.passages[member][: self.width] for member in members]))
+        self.n_groups = walk_groups_needed(self.width, self.n_edits, recall, self.seed)
+        sides = slice(self.width), slice(-self.width, None)
+        keys = self._keys(np.stack([index.passages[member][side] for side in sides for member in members]))
         order = np.argsort(keys, axis=None)
         self.keys, self.owners = keys.ravel()[order], members.astype(np.int32)[order % len(members)]
 
     def _keys(self, windows: np.ndarray) -> np.ndarray:
         return np.vstack([walk_keys(windows, group, self.seed) for group in range(self.n_groups)])
 
-    def collisions(self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
+    def collisions(self, words: np.ndarray, starts: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
         """The passages that share a key with the window at one of the starts, as ``passage << 32 | start``."""
+        rows = np.searchsorted(bounds, starts, "right") - 1
+        # A text may begin inside a passage, so its first word also gets the windows that start before it.
+        leads = np.where(starts == bounds[rows], self.n_edits, 0)
+        starts, rows = ranges(starts - leads, leads + 1), np.repeat(rows, leads + 1)
         for first in range(0, len(starts), _WINDOWS_AT_ONCE):
             block = slice(first, first + _WINDOWS_AT_ONCE)
-            places = starts[block, None] + np.arange(self.width)
-            windows = np.where(places < ends[block, None], words.take(places, mode="clip"), _PAST_THE_END)
+            places, begins = starts[block, None] + np.arange(self.width), bounds[rows[block], None]
+            windows = np.where(places < bounds[rows[block] + 1, None], words.take(places, mode="clip"), _PAST_THE_END)
+            windows, places = np.where(places < begins, _BEFORE_THE_START, windows), np.maximum(places, begins)
             keys = self._keys(windows).ravel()
             low = np.searchsorted(self.keys, keys)
             hits = np.flatnonzero(self.keys.take(low, mode="clip") == keys)
@@ -164,8 +188,10 @@ class PassageIndex:
                 _starts_reaching(np.flatnonzero(known[n] & 1 << number != 0), least, size.reach, len(words))
                 for n, least in size.least_grams.items()
             ]
-            starts = reduce(np.intersect1d, possible)
-            found += size.collisions(words, starts, bounds[np.searchsorted(bounds, starts, "right")])
+            heads = reduce(np.intersect1d, possible)
+            # A tail starts at most ``reach - width`` words after its head.
+            starts = ranges(heads, np.minimum(np.diff(heads, append=len(words)), size.reach - size.width + 1))
+            found += size.collisions(words, starts, bounds)
         return np.sort(np.concatenate(found))
 
     def search(self, words: np.ndarray, bounds: np.ndarray) -> list[Match]:
@@ -176,7 +202,7 @@ class PassageIndex:
         regions, verified = run_bounds(passages, rows, is_far.cumsum()), defaultdict(list)
         for first, last in zip(regions[:-1], regions[1:] - 1):
             row, passage, length = int(rows[first]), int(passages[first]), self.lengths[passages[first]]
-            low, high = max(starts[first] - length, bounds[row]), min(starts[last] + 2 * length, bounds[row + 1])
+            low, high = max(starts[first] - 2 * length, bounds[row]), min(starts[last] + 2 * length, bounds[row + 1])
             distance, start, end = closest_stretch(self.passages[passage], words[low:high])
             if distance <= self.max_edits[passage]:
                 offset = int(low - bounds[row])

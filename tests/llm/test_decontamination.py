@@ -55,6 +55,42 @@ def test_recall_at_the_most_edits_allowed_and_no_false_match():
     assert len(true & {match[:2] for match in matches}) >= 0.99 * len(true) > 390
 
 
+def without(words, start, count):
+    return words[:start] + words[start + count :]
+
+
+# Made-up damage to a passage: ``n`` edits in one or two runs, at a drawn place ``at`` unless the name gives another.
+RUNS_OF_EDITS = {
+    "deleted": lambda words, n, at: without(words, at, n),
+    "deleted in the middle": lambda words, n, at: without(words, (len(words) - n) // 2, n),
+    "deleted at the start": lambda words, n, at: words[n:],
+    "deleted at both ends": lambda words, n, at: words[n // 2 :][: len(words) - n],
+    "deleted in both halves": lambda words, n, at: without(without(words, 3 * n, n - n // 2), n, n // 2),
+    "inserted": lambda words, n, at: words[:at] + list(range(5000, 5000 + n)) + words[at:],
+    "replaced": lambda words, n, at: words[:at] + list(range(5000, 5000 + n)) + words[at + n :],
+}
+
+
+@pytest.mark.parametrize("margin", [0, 12], ids=["whole text", "inside a text"])
+@pytest.mark.parametrize("damage", RUNS_OF_EDITS)
+def test_recall_when_the_most_edits_allowed_come_in_runs(damage, margin):
+    draw = random.Random(0)
+
+    def words(n):
+        return [draw.randrange(5000) for _ in range(n)]
+
+    passages, texts = [words(n) for n in [*range(5, 65), *[40, 50] * 20]], []
+    for passage in passages:
+        n_edits = len(passage) // 5
+        copy = RUNS_OF_EDITS[damage](passage, n_edits, draw.randint(0, len(passage) - n_edits))
+        texts.append(words(margin) + copy + words(margin))
+    index = PassageIndex(list(map(hashed, passages)), edit_share=0.2, recall=0.99, seed=0)
+    matches = index.search(hashed([word for text in texts for word in text]), bounds_of(list(map(len, texts))))
+
+    true = {(row, row, plain.stretch_distance(passages[row], text)) for row, text in enumerate(texts)}
+    assert {match[:3] for match in matches} <= true and len(matches) >= 0.99 * len(true)
+
+
 @pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(block_bytes=500)], ids=["one block", "several blocks"])
 def test_leaks_are_found_whatever_their_layout(spark, docs, rows, search):
     item, long_item = ITEMS[0][1], ITEMS[1][1].split()
