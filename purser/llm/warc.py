@@ -32,8 +32,8 @@ from purser.runtime import ship_package, stash
 from purser.sources import files
 
 SUFFIX = ".warc.zst"
-# The dictionary learns from this much of a sampled page, and its trainer needs at least so many samples.
-SAMPLED_PAGE_BYTES = 16 << 10
+# The dictionary learns from whole pages of up to this size in all, and its trainer needs at least so many samples.
+SAMPLE_BYTES = 32 << 20
 _MIN_SAMPLES = 32
 
 _DRAFTS = "_drafts"
@@ -63,10 +63,22 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     return joined.select(*pages.columns, F.when(F.col("first") != rank, F.col("first")).alias("original"))
 
 
+def _sample_pages(pages: DataFrame, max_samples: int) -> list[dict]:
+    """Whole pages in random order, as many as fit into ``SAMPLE_BYTES``. They are chosen before any is fetched."""
+    keyed = pages.withColumn("key", F.xxhash64("page_id", "url", "payload"))
+    sizes = bounded_sample(keyed.select("key", F.length("payload")), F.col("key"), max_samples)
+    chosen, room = [], SAMPLE_BYTES
+    for key, size in dict(sizes.collect()).items():
+        if size <= room:
+            chosen.append(key)
+            room -= size
+    keys = pages.sparkSession.createDataFrame(pa.table({"key": pa.array(chosen, pa.int64())}))
+    sample = keyed.join(F.broadcast(keys), "key").dropDuplicates(["key"]).toArrow()
+    return sample.sort_by("key").drop_columns("key").to_pylist()
+
+
 def _train_dictionary(pages: DataFrame, date: str, n_bytes: int, max_samples: int) -> bytes:
-    beginnings = pages.withColumn("payload", F.substring("payload", 1, SAMPLED_PAGE_BYTES))
-    sample = bounded_sample(beginnings, F.struct("page_id", "url"), max_samples).toArrow().to_pylist()
-    records = [page_record(**page, original=None, date=date) for page in sample]
+    records = [page_record(**page, original=None, date=date) for page in _sample_pages(pages, max_samples)]
     records += [page_record(number, None, b"", None, date) for number in range(_MIN_SAMPLES - len(records))]
     return zstandard.train_dictionary(n_bytes, records, k=512, d=8).as_bytes()
 

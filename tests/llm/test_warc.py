@@ -8,6 +8,7 @@ import pytest
 import zstandard
 from pyspark.sql import functions as F
 
+from purser.llm import warc
 from purser.llm.warc import read_warc, write_warc
 from purser.llm.warc_format import page_record, read_pages
 from tests.helpers import frame
@@ -74,6 +75,21 @@ def test_a_file_is_a_dictionary_frame_and_then_a_frame_per_record(archive):
     assert n_bytes - size < 0.6 * sum(len(zstandard.compress(record)) for record in records)
 
 
+def test_the_dictionary_learns_the_footer_of_long_pages(spark, tmp_path):
+    footer = f"<footer>{hashlib.sha512(b'footer').hexdigest()}</footer>"
+    rows = [(number, None, f"<p>{number}</p>{'<br>' * 5000}{footer}") for number in range(60)]
+    name = write_warc(pages_of(spark, rows), str(tmp_path), dictionary_bytes=16_384).first().name
+    content = (tmp_path / name).read_bytes()
+    _, size = struct.unpack("<II", content[:8])
+    assert footer.encode() in content[8 : 8 + size]
+
+
+def test_sampled_pages_are_whole_and_within_the_byte_budget(spark, monkeypatch):
+    monkeypatch.setattr(warc, "SAMPLE_BYTES", 100_000)
+    pages = spark.range(20).selectExpr("id page_id", "'' url", "binary(repeat('x', if(id < 9, 200000, 30000))) payload")
+    assert [len(page["payload"]) for page in warc._sample_pages(pages.union(pages), 2000)] == [30_000] * 3
+
+
 def test_a_cut_record_is_an_error():
     record = page_record(1, None, b"payload", None, "2020-01-01T00:00:00Z")
     assert [page["payload"] for page in read_pages(io.BytesIO(zstandard.compress(record)))] == [b"payload"]
