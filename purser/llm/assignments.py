@@ -10,8 +10,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 
-# A folded constant is only used for scoring, and this much of it says enough.
-FOLDED_CHARS = 256
+from purser.llm.constants import EMPTY, Constant
 
 _NAME = r"[A-Za-z_][\w.-]*+"
 _HEAD = re.compile(
@@ -47,7 +46,7 @@ class Assignment:
     name: str
     literals: list[tuple[int, int]] = field(default_factory=list)
     uses: list[int] = field(default_factory=list)
-    value: str = ""
+    value: Constant = EMPTY
     is_quoted: bool = False
 
 
@@ -62,14 +61,18 @@ class _Scope:
     def find(self, name: str) -> int | None:
         return self.latest.get(name, self.latest.get(name.rpartition(".")[2]))
 
+    def entry_name(self, entry: Assignment) -> str:
+        """The name as it is written. One joined from variables can outgrow any memory, and goes by its beginning."""
+        return entry.value.head if entry.uses else "".join(self.text[start:end] for start, end in entry.literals)
+
     def add_literal(self, target: Assignment, start: int, end: int) -> None:
         if start < end:
             target.literals.append((start, end))
-            target.value = (target.value + self.text[start:end])[:FOLDED_CHARS]
+            target.value += Constant.of(self.text[start:end])
 
     def add_reference(self, target: Assignment, number: int) -> None:
         target.uses.append(number)
-        target.value = (target.value + self.assignments[number].value)[:FOLDED_CHARS]
+        target.value += self.assignments[number].value
         target.is_quoted |= self.assignments[number].is_quoted
 
     def add_term(self, target: Assignment, term: re.Match) -> None:
@@ -93,7 +96,7 @@ class _Scope:
         variable = head["name"] or head["element"] or head["argument"] or head["option"]
         target, aliases = Assignment(variable), [variable, variable.rpartition(".")[2]]
         if variable.lower() == "value" and self.assignments and self.assignments[-1].name.lower() in ("name", "key"):
-            target.name = self.assignments[-1].value
+            target.name = self.entry_name(self.assignments[-1])
         if head["operator"] == "+=" and (number := self.find(variable)) is not None:
             self.add_reference(target, number)
         position = head
