@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -16,3 +18,25 @@ def as_matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def as_list_array(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     """Consecutive runs of ``values`` as a column of arrays."""
     return pa.ListArray.from_arrays(np.r_[0, np.cumsum(lengths)].astype(np.int32), values.ravel())
+
+
+def packed(values: np.ndarray) -> pa.Array:
+    """An array as a column of one binary cell, which Spark shuffles far faster than a row per entry."""
+    return pa.array([values.tobytes()], pa.binary())
+
+
+def unpacked(cells: pa.Array | pa.ChunkedArray, dtype: type = float) -> np.ndarray:
+    """The entries of all :func:`packed` cells, one after the other."""
+    return np.frombuffer(b"".join(cell.as_buffer() for cell in cells), dtype)
+
+
+def merged_batches(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """Consecutive batches, joined until they have ``n_rows`` rows."""
+    held, n_held = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (n_held := n_held + len(batch)) >= n_rows:
+            yield pa.Table.from_batches(held)
+            held, n_held = [], 0
+    if n_held:
+        yield pa.Table.from_batches(held)

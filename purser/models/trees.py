@@ -11,7 +11,7 @@ MLlib's trees stop at depth 30, lack a minimum split size and cannot resample co
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import batched, pairwise
 from types import SimpleNamespace
 from typing import NamedTuple
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from purser.functions.arrays import as_list_array, as_matrix
+from purser.functions.arrays import as_list_array, as_matrix, merged_batches, packed, unpacked
 from purser.functions.columns import array_literal
 from purser.models.base import (
     NO_FOLD,
@@ -38,8 +38,9 @@ from purser.models.base import (
     with_probability,
 )
 from purser.models.branches import UNLIMITED, Branches, Grower, Growth, Layout, Pruning, node_keys, summed_shares
+from purser.models.leaves import sum_leaf_shares
 from purser.models.shards import MAX_TASK_PATTERNS, block_columns
-from purser.models.trunks import NODE, TRUNK_SCHEMA, Trunk, descend_trunks, grow_trunks
+from purser.models.trunks import BUNDLE_PATTERNS, BUNDLE_SCHEMA, NODE, TRUNK_SCHEMA, Trunk, descend_trunks, grow_trunks
 from purser.operators import joins
 from purser.operators.joins import cogroup_in_tiles, lookup
 from purser.operators.relational import drop_missing, union_all
@@ -91,19 +92,28 @@ def _groves_holding_out(groves: Sequence[_Grove], fold: Column) -> Column:
     return F.explode(F.get(array_literal(numbers, "array<int>"), fold - NO_FOLD))
 
 
+def _bundle_by_fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in merged_batches(batches, BUNDLE_PATTERNS):
+        folds = rows["held_out"].to_numpy()
+        for own in (rows.filter(folds == fold) for fold in np.unique(folds)):
+            counts = {name: packed(own[name].to_numpy()) for name in ("n", "positives")}
+            bundle = {"held_out": own["held_out"][:1], "x": packed(as_matrix(own["x"]))} | counts
+            yield from pa.table(bundle).to_batches()
+
+
 def _grow_branches(
     rows: DataFrame, n_tasks: int, groves: Sequence[_Grove], layout: Layout, pruning: Pruning, at_roots: bool
 ) -> DataFrame:
-    """Finish every node in the task that its patterns are shuffled to. Rows ``at_roots`` are not yet resampled."""
+    """Finish every node in the task that its bundles are shuffled to. Those ``at_roots`` are not yet resampled."""
     ship_package(rows.sparkSession)
 
     def finish(node_rows: pa.Table) -> pa.Table:
         grove_no, node = (node_rows[name][0].as_py() for name in NODE)
         growth, _, n_trees, last_tree = groves[grove_no]
         keys = node_keys(growth.seed, range(last_tree - n_trees, last_tree), node)
-        n, positives = (node_rows[name].to_numpy() for name in ("n", "positives"))
+        n, positives = (unpacked(node_rows[name], np.int64) for name in ("n", "positives"))
         below = pruning._replace(max_depth=pruning.max_depth - len(node))
-        grower = Grower(as_matrix(node_rows["x"]), layout, growth, below)
+        grower = Grower(unpacked(node_rows["x"]).reshape(len(n), -1), layout, growth, below)
         grown = grower.grow(n, positives, keys, resample=at_roots and growth.bootstrap)
         arrays = {name: as_list_array(values, [len(values)]) for name, values in grown._asdict().items()}
         return pa.table({name: node_rows[name][:1] for name in NODE} | arrays)
@@ -156,10 +166,14 @@ class ForestModel(WithCategories, ClassifierModel):
 
     def _join_leaves(self, df: DataFrame) -> DataFrame:
         s = self.settings
-        distinct = checkpoint(drop_missing(df, s.features).select(self.input_array().alias("x")).distinct())
-        rows = distinct.withColumn("grove", F.explode(F.sequence(F.lit(0), F.lit(s.n_groves - 1))))
-        shares = _leaf_shares(rows, s.trunks, s.branches, len(s.features), [_UNPRUNED])
-        means = shares.groupBy("x").agg(F.sum(F.get("shares", 0)) / s.n_trees).toDF("_x", "_share")
+        distinct = drop_missing(df, s.features).select(self.input_array().alias("x")).distinct()
+        if s.trunks.n_bytes <= joins.MAX_BROADCAST_BYTES:
+            totals = sum_leaf_shares(distinct, s.trunks.frame, s.branches, s.n_groves, len(s.features))
+        else:
+            rows = checkpoint(distinct).withColumn("grove", F.explode(F.sequence(F.lit(0), F.lit(s.n_groves - 1))))
+            shares = _leaf_shares(rows, s.trunks, s.branches, len(s.features), [_UNPRUNED])
+            totals = shares.groupBy("x").agg(F.sum(F.get("shares", 0)).alias("total"))
+        means = totals.select("x", F.col("total") / s.n_trees).toDF("_x", "_share")
         scored = lookup(df.withColumn("_x", self.input_array()), materialize(means), ["_x"])
         return with_probability(scored, F.col("_share")).drop("_x", "_share")
 
@@ -200,7 +214,9 @@ class RandomForest(WithCategories, Classifier):
         growths = list(dict.fromkeys(self._growth(s, layout.n_features) for s in forests))
         depths, splits = zip(*map(self._pruning, forests))
         loosest, work = Pruning(max(depths), min(splits)), patterns.n_patterns * len(growths) * len(folds) * max(sizes)
-        limit = min(self.settings.task_patterns, max(work // shuffle_partitions(spark), MIN_BRANCH_PATTERNS))
+        # Every level of the trunks is a pass over all patterns, so they end as soon as each core has a branch.
+        n_cores = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        limit = min(self.settings.task_patterns, max(work // n_cores, MIN_BRANCH_PATTERNS))
         groves = _plan_groves(growths, folds, sizes, self.settings.task_patterns // patterns.n_patterns)
         n_tasks = max(min(len(groves), MIN_GROVES), min(work // max(limit, MIN_BRANCH_PATTERNS), MAX_GROWING_TASKS))
 
@@ -213,6 +229,8 @@ class RandomForest(WithCategories, Classifier):
             .agg(*merged_counts())
         )
         if patterns.n_patterns <= limit or any(grove.n_trees > 1 for grove in groves):
+            ship_package(spark)
+            rows = rows.mapInArrow(_bundle_by_fold, f"held_out int, {BUNDLE_SCHEMA}")
             rows = rows.withColumns({"grove": _groves_holding_out(groves, F.col("held_out")), "node": F.lit("")})
             branches = checkpoint(_grow_branches(rows, n_tasks, groves, layout, loosest, at_roots=True))
             return groves, Measured(from_records(spark, [], TRUNK_SCHEMA), 0, 0), branches

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from purser.functions.arrays import as_list_array, as_matrix
+from purser.functions.arrays import as_matrix, merged_batches, packed
 from purser.functions.columns import array_literal
 from purser.models import keyed
 from purser.models.base import merged_counts
@@ -37,6 +37,9 @@ from purser.runtime import Measured, checkpoint, materialize, materialize_summar
 
 NODE = ["grove", "node"]
 TRUNK_SCHEMA = "grove int, node string, weight bigint, share double, column int, threshold double"
+# Patterns are routed and shuffled in bundles of about this many.
+BUNDLE_PATTERNS = 50_000
+BUNDLE_SCHEMA = "x binary, n binary, positives binary"
 _RULE_TYPE = "struct<criterion: string, splitter: string, min_leaf: bigint, n_tried: int>"
 _CELLS = "column bigint, value double, turn bigint, draw double, size bigint, n bigint, positives bigint"
 
@@ -55,16 +58,19 @@ class Trunk:
     def key(self, node: str) -> np.ndarray:
         return node_keys(self.growth.seed, [self.tree_no], node)
 
-    def arrivals(self, x: np.ndarray, rows: np.ndarray, n_numbers: int) -> Iterator[tuple[str, np.ndarray]]:
-        """The nodes just below the trunk, each with those of the rows that reach it."""
-        pending = [("", rows)]
-        while pending:
-            node, rows = pending.pop()
-            if len(rows) and node not in self.nodes:
-                yield node, rows
-            elif len(rows) and "column" in (split := self.nodes[node]):
-                right = goes_right(x, rows, split["column"], split["threshold"], n_numbers)
-                pending += [(f"{node}L", rows[~right]), (f"{node}R", rows[right])]
+
+def arrivals(
+    nodes: dict[str, dict], x: np.ndarray, rows: np.ndarray, n_numbers: int
+) -> Iterator[tuple[str, np.ndarray]]:
+    """The nodes just below a trunk's ``nodes``, each with those of the rows that reach it."""
+    pending = [("", rows)]
+    while pending:
+        node, rows = pending.pop()
+        if len(rows) and node not in nodes:
+            yield node, rows
+        elif len(rows) and "column" in (split := nodes[node]):
+            right = goes_right(x, rows, split["column"], split["threshold"], n_numbers)
+            pending += [(f"{node}L", rows[~right]), (f"{node}R", rows[right])]
 
 
 def _per_arrival(
@@ -75,13 +81,13 @@ def _per_arrival(
     shared = rows.sparkSession.sparkContext.broadcast(trunks)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x, whole = as_matrix(batch["x"]), np.array([batch["n"], batch["positives"]])
+        for batch in merged_batches(batches, BUNDLE_PATTERNS):
+            x, whole = as_matrix(batch["x"]), np.array([batch["n"].to_numpy(), batch["positives"].to_numpy()])
             keys, held_out = keyed.row_keys(x), batch["held_out"].to_numpy()
             for trunk in shared.value:
                 counts = resampled(trunk.key(""), keys, *whole)[:, 0] if trunk.growth.bootstrap else whole
                 drawn = np.flatnonzero((held_out == trunk.held_out) & (counts[0] > 0))
-                for node, own in trunk.arrivals(x, drawn, layout.n_numbers):
+                for node, own in arrivals(trunk.nodes, x, drawn, layout.n_numbers):
                     if columns := describe(trunk, node, x[own], counts[:, own], layout):
                         place = {"grove": pa.scalar(trunk.grove, pa.int32()), "node": node}
                         yield pa.record_batch({k: pa.repeat(v, len(columns["n"])) for k, v in place.items()} | columns)
@@ -89,8 +95,8 @@ def _per_arrival(
     return rows.mapInArrow(route, f"grove int, node string, {schema}")
 
 
-def _as_patterns(trunk: Trunk, node: str, x: np.ndarray, counts: np.ndarray, layout: Layout) -> dict:
-    return {"x": as_list_array(x, np.full(len(x), x.shape[1])), "n": counts[0], "positives": counts[1]}
+def _as_bundle(trunk: Trunk, node: str, x: np.ndarray, counts: np.ndarray, layout: Layout) -> dict:
+    return {"x": packed(x), "n": packed(counts[0]), "positives": packed(counts[1])}
 
 
 def _as_cells(trunk: Trunk, node: str, x: np.ndarray, counts: np.ndarray, layout: Layout) -> dict | None:
@@ -197,11 +203,11 @@ def grow_trunks(
 ) -> DataFrame:
     """Extend the trunks of consecutive groves until no node below them has more than ``max_patterns``.
 
-    ``rows`` has the patterns for every ``held_out`` fold. Returns each tree's drawn patterns at those nodes.
+    ``rows`` has the patterns for every ``held_out`` fold. Returns each tree's drawn patterns, bundled by those nodes.
     """
     while any(trunk.frontier for trunk in trunks):
         _grow_level(rows, trunks, layout, pruning, max_patterns)
-    return _per_arrival(rows, trunks, layout, _as_patterns, "x array<double>, n bigint, positives bigint")
+    return _per_arrival(rows, trunks, layout, _as_bundle, BUNDLE_SCHEMA)
 
 
 def descend_trunks(

@@ -1,9 +1,11 @@
 import numpy as np
 import pytest
 
+from purser.models import leaves, trees
 from purser.models.base import Classifier
 from purser.models.trees import Bagging, DecisionTree, RandomForest
 from purser.models.tuning import expand_grids
+from purser.operators import joins
 from purser.operators.splits import assign_folds
 from purser.sources.saved_models import load_model, save_model
 from purser.stages import fit_transform
@@ -57,6 +59,19 @@ def test_unseen_values_are_predicted_alike_wherever_the_trunks_end(spark, settin
     assert values(divided.transform(unseen), "probability") == pytest.approx(expected, abs=1e-12)
 
 
+def test_scoring_takes_no_more_jobs_when_trunks_are_deeper(spark):
+    rows = spark.range(12).selectExpr("id", "id AS a", "int(id IN (1, 3)) AS y")
+    context, n_jobs = spark.sparkContext, []
+    for limit in (11, 4):
+        model, group = DecisionTree(features=["a"], label="y", task_patterns=limit).fit(rows), f"scoring-{limit}"
+        context.setLocalProperty("spark.jobGroup.id", group)
+        scored = values(model.transform(rows), "probability")
+        context.setLocalProperty("spark.jobGroup.id", None)
+        assert scored == values(rows, "y")
+        n_jobs.append(len(context.statusTracker().getJobIdsForGroup(group)))
+    assert 0 < n_jobs[1] <= n_jobs[0]
+
+
 def test_an_unlimited_tree_goes_deep_and_splits_without_gain(spark):
     alternating = spark.range(80).selectExpr("id", "id AS a", "id % 2 AS y")
     crosswise = spark.range(4).selectExpr("id", "id % 2 AS a", "id DIV 2 AS b", "int(id IN (1, 2)) AS y")
@@ -107,3 +122,19 @@ def test_pruning_shared_trees_equals_growing_each_candidate(spark, task_patterns
 
     shared = tree.changed(task_patterns=task_patterns).held_out_scores(patterns, candidates, range(2))
     assert totals(shared) == pytest.approx(totals(Classifier.held_out_scores(tree, patterns, candidates, range(2))))
+
+
+def test_rows_reach_the_trees_in_bundles_and_score_as_with_broadcast_trees(spark, monkeypatch):
+    rows, forest, sent = to_spark(spark, ROWS), RandomForest(**INPUTS, n_trees=4), []
+    patterns, grow = forest.condense(rows), trees._grow_branches
+    expected = values(forest.fit_patterns(patterns).transform(rows), "probability")
+
+    def count_and_grow(bundles, *others, **named):
+        sent.append(bundles.count())
+        return grow(bundles, *others, **named)
+
+    monkeypatch.setattr(trees, "_grow_branches", count_and_grow)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    monkeypatch.setattr(leaves, "TILE_ROWS", 30)
+    assert values(forest.fit_patterns(patterns).transform(rows), "probability") == pytest.approx(expected, abs=1e-12)
+    assert sent == [4]
