@@ -1,8 +1,9 @@
 import numpy as np
 import pytest
 
-from purser.models import leaves, trees
+from purser.models import branches, leaves, trees
 from purser.models.base import Classifier
+from purser.models.branches import UNLIMITED, Grower, Growth, Layout, Pruning, node_keys, summed_shares
 from purser.models.trees import Bagging, DecisionTree, RandomForest
 from purser.models.tuning import expand_grids
 from purser.operators import joins
@@ -138,3 +139,22 @@ def test_rows_reach_the_trees_in_bundles_and_score_as_with_broadcast_trees(spark
     monkeypatch.setattr(leaves, "TILE_ROWS", 30)
     assert values(forest.fit_patterns(patterns).transform(rows), "probability") == pytest.approx(expected, abs=1e-12)
     assert sent == [4]
+
+
+@pytest.mark.parametrize("tabled_cells", [0, 1 << 20], ids=["searched", "tabled"])
+def test_a_long_chain_of_splits_does_not_count_every_pattern_at_every_level(monkeypatch, tabled_cells):
+    x = np.array([(number, code) for number in range(20) for code in range(300)], float)
+    y, counted, bincount = x[:, 1].astype(int) % 2, [], np.bincount
+
+    def count(values, *others):
+        counted.append(len(values))
+        return bincount(values, *others)
+
+    monkeypatch.setattr(np, "bincount", count)
+    monkeypatch.setattr(branches, "_MAX_TABLED_CELLS", tabled_cells, raising=False)
+    grower = Grower(x, Layout(1, [300]), Growth("gini", "best", 1, 301, False, 0), Pruning(UNLIMITED, 2))
+    tree = grower.grow(np.ones_like(y), y, node_keys(0, [0]), resample=False)
+    assert len(tree.column) == 301
+    for depth in (UNLIMITED, 150):
+        assert summed_shares(tree, x, 1, [Pruning(depth, 0)])[:, 0].tolist() == y.tolist()
+    assert sum(counted) <= 4 * x.size
